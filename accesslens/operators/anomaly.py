@@ -31,6 +31,8 @@ DEFAULT_THRESHOLD = 2.0
 # Models are small by nature; a larger centre table is a mistake upstream.
 MAX_CENTRES = 1024
 FEATURE_COLUMNS = ("request_count", "avg_response_time")
+# Event times in exported anomaly records: UTC, microseconds.
+EXPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 @dataclass(frozen=True)

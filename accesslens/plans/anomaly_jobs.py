@@ -18,8 +18,7 @@ from accesslens.plans.reports import resolve_as_of
 from accesslens.session import scratch_path, use_utc
 from accesslens.sources.tables import read_access_logs, read_centres, read_log_messages
 
-# Event times in exported anomaly files: UTC, microseconds.
-EXPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+EXPORT_TIME_FORMAT = anomaly.EXPORT_TIME_FORMAT
 EXPORT_SCHEMA = (
     "window STRUCT<start: TIMESTAMP, end: TIMESTAMP>, ip STRING, request_count BIGINT, "
     "avg_response_time DOUBLE, distance DOUBLE, run_id STRING"

@@ -39,6 +39,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a directory on its (Hadoop) file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream one named table's Parquet files, existing ones first.
+
+    A table stored as a directory is streamed as a folder of files; a table
+    stored as one file is streamed from ``folder`` with a file-name filter.
+    """
+    reader = spark.readStream.schema(_SCHEMAS[name]).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = table_path(folder, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
 def read_access_logs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ACCESS_LOGS)
 

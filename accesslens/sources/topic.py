@@ -46,14 +46,20 @@ def read_topic_stream(
 
 
 def read_message_folder_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet message files that land in ``path``.
+    """Stream the Parquet message files that land in folder ``path``.
 
     Files already present are read first (the folder's earliest offsets),
-    then new files as they arrive.
+    then new files as they arrive. ``file_glob`` restricts the file names
+    read, e.g. to one table's file in a folder holding several.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
