@@ -17,25 +17,26 @@ from pyspark.sql import functions as F
 EVENT_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"
 )
-_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# Characters trimmed from both ends of event-time text.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def trim_white_space(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 def parse_event_time(text: Column) -> Column:
-    """The UTC instant named by ``text``, or NULL when it is not accepted."""
+    """The UTC instant named by ``text``, or NULL when it is not accepted.
+
+    The strict pattern decides what is accepted; Spark's native string to
+    timestamp conversion then reads it, with ``Z`` appended when the text
+    has no zone so that the session time zone never applies. Impossible
+    dates and times convert to NULL.
+    """
     trimmed = trim_white_space(text)
-    date_part = F.regexp_extract(trimmed, EVENT_TIME_PATTERN, 1)
-    time_part = F.regexp_extract(trimmed, EVENT_TIME_PATTERN, 2)
-    zone_part = F.regexp_extract(trimmed, EVENT_TIME_PATTERN, 3)
-    zone = F.when(zone_part == "", F.lit("Z")).otherwise(zone_part)
-    canonical = F.concat(date_part, F.lit("T"), time_part, zone)
-    return F.when(
-        trimmed.rlike(EVENT_TIME_PATTERN),
-        F.try_to_timestamp(canonical, F.lit(_FORMAT)),
-    )
+    has_zone = trimmed.endswith("Z") | F.substring(trimmed, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
+    return F.when(trimmed.rlike(EVENT_TIME_PATTERN), zoned.try_cast("timestamp"))
 
 
 def utc_date(ts: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Column expressions that read one log record out of a JSON payload.
+"""Read one log record out of a JSON payload, with explicit JSON typing.
 
 The payload is parsed once into a VARIANT, then each field is taken with
 its JSON type checked explicitly, so that the typing rules do not depend on
@@ -13,100 +13,128 @@ a JSON reader's leniency:
 
 A payload that is not a JSON object gives seven NULLs and is malformed,
 unless it is NULL or empty. Keys match exactly, case included.
-Everything runs as built-in JVM expressions; no Python executes per row.
+
+The work is laid out as successive projections (parse, look up each field,
+classify its JSON type, convert) so that each lookup runs once per row;
+Catalyst keeps the steps apart because their results are used several
+times. Everything is built-in JVM expressions; no Python runs per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.schemas import LOG_FIELDS
+
 TEXT_FIELDS = ("timestamp", "ip", "endpoint", "user_agent")
 INT_FIELDS = ("status_code", "bytes_sent")
 NUMBER_FIELDS = ("response_time",)
 
-# JSON value types, as the variant reports them, that each field accepts.
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_INT32_MIN, _INT32_MAX = -(2**31), 2**31 - 1
-
 REASON_NOT_OBJECT = "not_json_object"
 REASON_BAD_FIELD = "bad_field"
 
+# JSON value types as the variant reports them.
+_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_INT32_MIN, _INT32_MAX = -(2**31), 2**31 - 1
 
-def payload_text(value: Column) -> Column:
-    """Decode a binary message value as UTF-8 text."""
-    return value.cast("string")
-
-
-def parse_payload(text: Column) -> Column:
-    """The payload as a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
-
-
-def is_json_object(variant: Column) -> Column:
-    """True when the parsed payload is a JSON object."""
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT<"), F.lit(False))
-
+# Short codes for the JSON type of one field.
+KIND_STRING = "s"
+KIND_INTEGER = "i"
+KIND_FRACTION = "f"
+KIND_NULL = "n"
+KIND_OTHER = "o"
 
-def _field(variant: Column, name: str) -> Column:
-    return F.try_variant_get(variant, f"$.{name}", "variant")
+_TEXT = "_payload_text"
+_VARIANT = "_payload"
+_OBJECT = "_payload_is_object"
 
 
-def _json_type(field: Column) -> Column:
-    # VOID is a JSON null; a missing key makes the field itself NULL.
-    return F.schema_of_variant(field)
+def _tmp(prefix: str, name: str) -> str:
+    return f"_{prefix}_{name}"
 
 
-def _is_number(jtype: Column) -> Column:
+def _kind(json_type: Column) -> Column:
+    """Classify a variant type name; NULL when the key is missing."""
     return (
-        jtype.isin(*_INTEGER_TYPES)
-        | jtype.startswith("DECIMAL")
-        | jtype.isin("DOUBLE", "FLOAT")
+        F.when(json_type == "STRING", F.lit(KIND_STRING))
+        .when(json_type.isin(*_INTEGER_TYPES), F.lit(KIND_INTEGER))
+        .when(
+            json_type.startswith("DECIMAL") | json_type.isin("DOUBLE", "FLOAT"),
+            F.lit(KIND_FRACTION),
+        )
+        .when(json_type == "VOID", F.lit(KIND_NULL))
+        .when(json_type.isNotNull(), F.lit(KIND_OTHER))
     )
 
 
-def field_value(variant: Column, name: str) -> Column:
-    """The typed value of one log field, NULL when absent or rejected."""
-    field = _field(variant, name)
-    jtype = _json_type(field)
+def _converted(field: Column, kind: Column, name: str) -> Column:
     if name in TEXT_FIELDS:
-        accepted = (jtype == "STRING") | _is_number(jtype)
+        accepted = kind.isin(KIND_STRING, KIND_INTEGER, KIND_FRACTION)
         return F.when(accepted, F.try_variant_get(field, "$", "string"))
     if name in INT_FIELDS:
         wide = F.try_variant_get(field, "$", "bigint")
-        accepted = jtype.isin(*_INTEGER_TYPES) & wide.between(_INT32_MIN, _INT32_MAX)
+        accepted = (kind == KIND_INTEGER) & wide.between(_INT32_MIN, _INT32_MAX)
         return F.when(accepted, wide.cast("int"))
     if name in NUMBER_FIELDS:
-        return F.when(_is_number(jtype), F.try_variant_get(field, "$", "double"))
+        accepted = kind.isin(KIND_INTEGER, KIND_FRACTION)
+        return F.when(accepted, F.try_variant_get(field, "$", "double"))
     raise ValueError(f"unknown log field {name!r}")
 
 
-def field_rejected(variant: Column, name: str) -> Column:
-    """True when the field is present, not null, and of a rejected type."""
-    field = _field(variant, name)
-    jtype = _json_type(field)
-    present = field.isNotNull() & (jtype != "VOID")
-    return present & field_value(variant, name).isNull()
+def with_log_fields(df: DataFrame, value: str = "value", reason: bool = False) -> DataFrame:
+    """Add the parsed log fields of binary payload column ``value``.
 
-
-def any_field_rejected(variant: Column) -> Column:
-    """True when any of the seven fields holds a value its type rejects."""
-    names = TEXT_FIELDS + INT_FIELDS + NUMBER_FIELDS
-    checks = [field_rejected(variant, n) for n in names]
-    result = checks[0]
-    for check in checks[1:]:
-        result = result | check
-    return F.coalesce(result, F.lit(False))
-
-
-def malformed_reason(text: Column, variant: Column) -> Column:
-    """Why a payload is malformed, or NULL when it is fine.
-
-    NULL and empty payloads are not malformed: they carry no record at all.
+    The fields are added as ``field_<name>`` columns (so they cannot clash
+    with broker columns such as the message ``timestamp``); with ``reason``
+    also ``payload_text`` and ``malformed_reason`` (NULL when the payload is
+    fine). Intermediate columns are dropped.
     """
-    non_empty = text.isNotNull() & (F.length(text) > 0)
-    return (
-        F.when(~non_empty, F.lit(None).cast("string"))
-        .when(~is_json_object(variant), F.lit(REASON_NOT_OBJECT))
-        .when(any_field_rejected(variant), F.lit(REASON_BAD_FIELD))
+    parsed = df.withColumn(_TEXT, F.col(value).cast("string")).withColumn(
+        _VARIANT, F.try_parse_json(F.col(_TEXT))
+    )
+    looked_up = parsed.select(
+        "*",
+        F.coalesce(F.schema_of_variant(F.col(_VARIANT)).startswith("OBJECT<"), F.lit(False)).alias(
+            _OBJECT
+        ),
+        *[F.try_variant_get(F.col(_VARIANT), f"$.{n}", "variant").alias(_tmp("f", n)) for n in LOG_FIELDS],
     )
+    typed = looked_up.select(
+        "*", *[F.schema_of_variant(F.col(_tmp("f", n))).alias(_tmp("t", n)) for n in LOG_FIELDS]
+    )
+    classified = typed.select(
+        "*", *[_kind(F.col(_tmp("t", n))).alias(_tmp("k", n)) for n in LOG_FIELDS]
+    )
+    converted = classified.select(
+        "*",
+        *[
+            _converted(F.col(_tmp("f", n)), F.col(_tmp("k", n)), n).alias(f"field_{n}")
+            for n in LOG_FIELDS
+        ],
+    )
+    temps = [_VARIANT, _OBJECT] + [_tmp(p, n) for p in ("f", "t", "k") for n in LOG_FIELDS]
+    if not reason:
+        return converted.drop(_TEXT, *temps)
+    rejected = [
+        F.col(_tmp("k", n)).isNotNull()
+        & (F.col(_tmp("k", n)) != KIND_NULL)
+        & F.col(f"field_{n}").isNull()
+        for n in LOG_FIELDS
+    ]
+    any_rejected = rejected[0]
+    for check in rejected[1:]:
+        any_rejected = any_rejected | check
+    text = F.col(_TEXT)
+    why = (
+        F.when(text.isNull() | (F.length(text) == 0), F.lit(None).cast("string"))
+        .when(~F.col(_OBJECT), F.lit(REASON_NOT_OBJECT))
+        .when(any_rejected, F.lit(REASON_BAD_FIELD))
+    )
+    flagged = converted.withColumn("malformed_reason", why).withColumnRenamed(_TEXT, "payload_text")
+    return flagged.drop(*temps)
+
+
+def log_field_columns() -> list[Column]:
+    """The parsed ``field_<name>`` columns under their log-field names."""
+    return [F.col(f"field_{n}").alias(n) for n in LOG_FIELDS]

@@ -20,20 +20,6 @@ from accesslens.functions import payload
 from accesslens.functions.eventtime import parse_event_time, utc_date
 from accesslens.schemas import LOG_FIELDS
 
-_TEXT = "_payload_text"
-_VARIANT = "_payload"
-
-
-def _with_payload(messages: DataFrame) -> DataFrame:
-    text = payload.payload_text(F.col("value"))
-    return messages.withColumn(_TEXT, text).withColumn(_VARIANT, payload.parse_payload(F.col(_TEXT)))
-
-
-def _log_fields() -> list:
-    variant = F.col(_VARIANT)
-    return [payload.field_value(variant, name).alias(name) for name in LOG_FIELDS]
-
-
 def parse_messages(messages: DataFrame, keep_position: bool = True) -> DataFrame:
     """Parse each message's payload into the seven log fields.
 
@@ -42,12 +28,13 @@ def parse_messages(messages: DataFrame, keep_position: bool = True) -> DataFrame
     is malformed, else NULL. Without it, only the seven fields are returned,
     which is the raw-log table's shape.
     """
-    parsed = _with_payload(messages)
     if not keep_position:
-        return parsed.select(*_log_fields())
-    reason = payload.malformed_reason(F.col(_TEXT), F.col(_VARIANT))
-    corrupt = F.when(reason.isNotNull(), F.col(_TEXT))
-    return parsed.select("partition", "offset", *_log_fields(), corrupt.alias("corrupt_record"))
+        return payload.with_log_fields(messages).select(*payload.log_field_columns())
+    parsed = payload.with_log_fields(messages, reason=True)
+    corrupt = F.when(F.col("malformed_reason").isNotNull(), F.col("payload_text"))
+    return parsed.select(
+        "partition", "offset", *payload.log_field_columns(), corrupt.alias("corrupt_record")
+    )
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
@@ -57,10 +44,12 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
     when a present, non-null field holds a value its type rejects. NULL and
     empty payloads are not malformed and are not returned.
     """
-    parsed = _with_payload(messages)
-    reason = payload.malformed_reason(F.col(_TEXT), F.col(_VARIANT))
+    parsed = payload.with_log_fields(messages, reason=True)
     flagged = parsed.select(
-        "partition", "offset", F.col(_TEXT).alias("value"), reason.alias("reason")
+        "partition",
+        "offset",
+        F.col("payload_text").alias("value"),
+        F.col("malformed_reason").alias("reason"),
     )
     return flagged.where(F.col("reason").isNotNull())
 

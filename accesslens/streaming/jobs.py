@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.functions.windows import WATERMARK_DELAY
-from accesslens.operators import anomaly, ingest, metrics
+from accesslens.operators import anomaly, ingest, metrics, synthetic
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -202,3 +202,34 @@ def final_watermark(query: StreamingQuery):
     """The query's event-time watermark after its last batch, as ISO text."""
     progress = query.lastProgress or {}
     return (progress.get("eventTime") or {}).get("watermark")
+
+
+def start_synthetic_publisher(
+    spark: SparkSession,
+    rows_per_second: int,
+    checkpoint_path: str,
+    output_path: str | None = None,
+    bootstrap_servers: str | None = None,
+    topic: str = "web-logs",
+    seed: int = 42,
+    trigger: dict | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Publish synthetic log messages at a steady rate, as live traffic.
+
+    Messages go to a Kafka topic when ``bootstrap_servers`` is given, else
+    to the message folder ``output_path``.
+    """
+    rows = synthetic.synthetic_log_stream(spark, rows_per_second, seed)
+    messages = synthetic.synthetic_messages(rows)
+    if bootstrap_servers:
+        writer = (
+            messages.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("topic", topic)
+            .option("checkpointLocation", checkpoint_path)
+        )
+        return _start(writer, trigger, query_name)
+    if not output_path:
+        raise ValueError("give bootstrap_servers or output_path")
+    return _start(_file_sink(messages, output_path, checkpoint_path), trigger, query_name)
