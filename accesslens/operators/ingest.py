@@ -13,6 +13,8 @@ tasks with no shuffle, and work unchanged on a streaming DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,18 @@ from accesslens.functions import payload
 from accesslens.functions.eventtime import parse_event_time, utc_date
 from accesslens.schemas import LOG_FIELDS
 
+def _observed(df: DataFrame, step: str, *metrics) -> DataFrame:
+    """Record row counts of a step as named observed metrics.
+
+    The metrics appear in the query's progress (streaming) or through a
+    query listener (batch) under ``<step>_<id>``. Spark does not push
+    filters below an observation, so a filter applied after it reads the
+    columns computed above instead of re-deriving them inside the scan.
+    """
+    name = f"{step}_{uuid.uuid4().hex[:8]}"
+    return df.observe(name, F.count(F.lit(1)).alias("rows"), *metrics)
+
+
 def parse_messages(messages: DataFrame, keep_position: bool = True) -> DataFrame:
     """Parse each message's payload into the seven log fields.
 
@@ -51,7 +65,8 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
         F.col("payload_text").alias("value"),
         F.col("malformed_reason").alias("reason"),
     )
-    return flagged.where(F.col("reason").isNotNull())
+    checked = _observed(flagged, "payload_checks", F.count("reason").alias("malformed"))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def curate_raw_logs(raw: DataFrame) -> DataFrame:
@@ -62,7 +77,8 @@ def curate_raw_logs(raw: DataFrame) -> DataFrame:
     """
     ts = parse_event_time(F.col("timestamp"))
     typed = raw.select(ts.alias("timestamp"), *[F.col(c) for c in LOG_FIELDS[1:]])
-    kept = typed.where(F.col("timestamp").isNotNull())
+    checked = _observed(typed, "event_time_checks", F.count("timestamp").alias("with_time"))
+    kept = checked.where(F.col("timestamp").isNotNull())
     return kept.withColumn("event_date", utc_date(F.col("timestamp")))
 
 

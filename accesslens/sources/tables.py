@@ -68,8 +68,23 @@ def read_access_logs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ACCESS_LOGS)
 
 
-def read_log_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LOG_MESSAGES)
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a batch scan that has fewer splits than the cluster has cores.
+
+    Parsing payloads costs far more than reading them, so a topic archive
+    stored in a few large files would otherwise be parsed by a few tasks.
+    Large inputs already have more splits than cores and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_log_messages(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    """The topic's messages; spread over all cores when stored in few splits."""
+    messages = read_table(spark, folder, LOG_MESSAGES)
+    return spread_scan(messages) if spread else messages
 
 
 def read_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
