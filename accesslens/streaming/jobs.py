@@ -204,6 +204,43 @@ def final_watermark(query: StreamingQuery):
     return (progress.get("eventTime") or {}).get("watermark")
 
 
+def _message_sink(
+    messages: DataFrame,
+    checkpoint_path: str,
+    output_path: str | None,
+    bootstrap_servers: str | None,
+    topic: str,
+):
+    if bootstrap_servers:
+        return (
+            messages.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("topic", topic)
+            .option("checkpointLocation", checkpoint_path)
+        )
+    if not output_path:
+        raise ValueError("give bootstrap_servers or output_path")
+    return _file_sink(messages, output_path, checkpoint_path)
+
+
+def start_publisher(
+    logs: DataFrame,
+    checkpoint_path: str,
+    output_path: str | None = None,
+    bootstrap_servers: str | None = None,
+    topic: str = "web-logs",
+    trigger: dict | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Replay curated log rows into the topic (or a message folder) as they come.
+
+    Each row becomes one keyless JSON message, so downstream ingest and
+    detection streams can be fed from stored history.
+    """
+    sink = _message_sink(ingest.encode_logs(logs), checkpoint_path, output_path, bootstrap_servers, topic)
+    return _start(sink, trigger, query_name)
+
+
 def start_synthetic_publisher(
     spark: SparkSession,
     rows_per_second: int,
@@ -222,14 +259,5 @@ def start_synthetic_publisher(
     """
     rows = synthetic.synthetic_log_stream(spark, rows_per_second, seed)
     messages = synthetic.synthetic_messages(rows)
-    if bootstrap_servers:
-        writer = (
-            messages.writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("topic", topic)
-            .option("checkpointLocation", checkpoint_path)
-        )
-        return _start(writer, trigger, query_name)
-    if not output_path:
-        raise ValueError("give bootstrap_servers or output_path")
-    return _start(_file_sink(messages, output_path, checkpoint_path), trigger, query_name)
+    sink = _message_sink(messages, checkpoint_path, output_path, bootstrap_servers, topic)
+    return _start(sink, trigger, query_name)

@@ -113,3 +113,33 @@ def test_quarantine_stream_and_raw_stream_share_a_source(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "raw")).count() == 2
     bad = spark.read.parquet(str(tmp_path / "bad")).collect()
     assert [(r["offset"], r["reason"]) for r in bad] == [(1, "not_json_object")]
+
+
+def test_replayed_history_parses_back_to_the_same_rows(spark, sf0001, tmp_path):
+    from accesslens.sources.tables import ACCESS_LOGS, read_access_logs, stream_table
+
+    out, ckpt = str(tmp_path / "topic"), str(tmp_path / "ckpt")
+    logs_stream = stream_table(spark, sf0001, ACCESS_LOGS)
+    jobs.start_publisher(logs_stream, ckpt, output_path=out, trigger=RUN_TO_END).awaitTermination()
+    back = ingest.curate_messages(topic.read_message_folder(spark, out))
+    logs = read_access_logs(spark, sf0001)
+    fields = [c for c in logs.columns if c != "event_date"]
+    assert back.select(*fields).exceptAll(logs.select(*fields)).count() == 0
+    assert logs.select(*fields).exceptAll(back.select(*fields)).count() == 0
+
+
+def test_synthetic_publisher_writes_messages(spark, tmp_path):
+    import time
+
+    out, ckpt = str(tmp_path / "topic"), str(tmp_path / "ckpt")
+    query = jobs.start_synthetic_publisher(
+        spark, 20, ckpt, output_path=out, trigger={"processingTime": "1 second"}
+    )
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and sum(p["numInputRows"] for p in query.recentProgress) == 0:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    rows = ingest.curate_messages(topic.read_message_folder(spark, out)).collect()
+    assert rows and all(r["endpoint"] in ("/", "/about", "/products") for r in rows)
