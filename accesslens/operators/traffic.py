@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesslens.functions.lookback import check_non_negative, in_lookback
+from accesslens.functions.lookback import check_non_negative, date_range_filter, in_lookback
 from accesslens.functions.windows import flatten_window, time_window
 
 CURATED_COLUMNS = (
@@ -37,6 +37,16 @@ def lookback_logs(logs: DataFrame, as_of: dt.datetime | str, hours: int = 24) ->
     return logs.where(in_lookback(F.col("timestamp"), as_of, hours)).select(*CURATED_COLUMNS)
 
 
+def restrict_to_dates(logs: DataFrame, as_of: dt.datetime | str, hours: int = 24) -> DataFrame:
+    """Skip ``event_date`` partitions outside the look-back.
+
+    Only for curated tables whose ``event_date`` is the UTC date of the event
+    time, as this library writes them; combine with any report, e.g.
+    ``top_ips(restrict_to_dates(logs, as_of, h), as_of, h)``.
+    """
+    return logs.where(date_range_filter(F.col("event_date"), as_of, hours))
+
+
 def latest_event_time(logs: DataFrame) -> dt.datetime | None:
     """The newest event time in ``logs`` as an aware UTC datetime.
 

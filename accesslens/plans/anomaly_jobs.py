@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from accesslens.operators import anomaly, ingest
 from accesslens.plans.reports import resolve_as_of
-from accesslens.session import scratch_path, use_utc
+from accesslens.session import scratch_path, configure_session
 from accesslens.sources.tables import read_access_logs, read_centres, read_log_messages
 
 EXPORT_TIME_FORMAT = anomaly.EXPORT_TIME_FORMAT
@@ -27,13 +27,13 @@ EXPORT_SCHEMA = (
 
 def ip_window_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-client five-minute features of the whole curated log."""
-    use_utc(spark)
+    configure_session(spark)
     return anomaly.ip_window_features(read_access_logs(spark, tables_dir))
 
 
 def score_ip_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every placeable client window with its nearest saved centre and distance."""
-    use_utc(spark)
+    configure_session(spark)
     centres = anomaly.load_centres(read_centres(spark, tables_dir))
     features = anomaly.ip_window_features(read_access_logs(spark, tables_dir))
     return anomaly.score(features, centres)
@@ -43,7 +43,7 @@ def detect_anomalies_fixed_centres_job(
     spark: SparkSession, tables_dir: str, threshold: float = anomaly.DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Client windows farther than ``threshold`` from their nearest saved centre."""
-    use_utc(spark)
+    configure_session(spark)
     centres = anomaly.load_centres(read_centres(spark, tables_dir))
     features = anomaly.ip_window_features(read_access_logs(spark, tables_dir))
     return anomaly.detect(features, centres, threshold)
@@ -53,7 +53,7 @@ def anomalies_from_messages_job(
     spark: SparkSession, tables_dir: str, threshold: float = anomaly.DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Parse, curate, build features and score the topic messages in batch."""
-    use_utc(spark)
+    configure_session(spark)
     centres = anomaly.load_centres(read_centres(spark, tables_dir))
     curated = ingest.curate_messages(read_log_messages(spark, tables_dir))
     return anomaly.detect(anomaly.ip_window_features(curated), centres, threshold)
@@ -135,7 +135,7 @@ def train_anomaly_model_job(
     seed: int = anomaly.DEFAULT_SEED,
 ) -> DataFrame:
     """K-means centres of the client features of the training look-back."""
-    use_utc(spark)
+    configure_session(spark)
     logs = read_access_logs(spark, tables_dir)
     features = anomaly.training_features(logs, resolve_as_of(logs, as_of), training_hours)
     return anomaly.train(features, k=k, seed=seed)
@@ -151,7 +151,7 @@ def detect_anomalies_trained_job(
     threshold: float = anomaly.DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Train on the look-back, then flag windows of the whole log far from every centre."""
-    use_utc(spark)
+    configure_session(spark)
     logs = read_access_logs(spark, tables_dir)
     features = anomaly.training_features(logs, resolve_as_of(logs, as_of), training_hours)
     model = anomaly.train(features, k=k, seed=seed)

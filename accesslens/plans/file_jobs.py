@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import files
-from accesslens.session import use_utc
+from accesslens.session import configure_session
 from accesslens.sources.tables import read_landed_files
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    configure_session(spark)
     return read_landed_files(spark, tables_dir)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import ingest
 from accesslens.schemas import CURATED_LOG_SCHEMA
-from accesslens.session import scratch_path, use_utc
+from accesslens.session import scratch_path, configure_session
 from accesslens.sources import topic
 from accesslens.sources.tables import read_access_logs, read_log_messages, read_raw_logs
 
@@ -29,7 +29,7 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_log_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message parsed into the seven log fields, keyed by position."""
-    use_utc(spark)
+    configure_session(spark)
     return ingest.parse_messages(read_log_messages(spark, tables_dir))
 
 
@@ -45,7 +45,7 @@ def quarantine_malformed_messages_job(
     all-NULL or partly NULL rows), the quarantine folder the malformed ones
     with their reason. Returns the quarantine table read back.
     """
-    use_utc(spark)
+    configure_session(spark)
     messages = read_log_messages(spark, tables_dir)
     quarantine_dir = quarantine_dir or scratch_path(spark, "quarantine")
     raw_dir = raw_dir or scratch_path(spark, "raw-logs")
@@ -60,7 +60,7 @@ def curate_raw_logs_job(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Curate the landed raw logs into a date-partitioned curated table."""
-    use_utc(spark)
+    configure_session(spark)
     output_dir = output_dir or scratch_path(spark, "curated-logs")
     write_curated(ingest.curate_raw_logs(read_raw_logs(spark, tables_dir)), output_dir)
     return read_curated(spark, output_dir)
@@ -70,7 +70,7 @@ def curate_log_messages_job(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Parse and curate all topic messages into a date-partitioned table."""
-    use_utc(spark)
+    configure_session(spark)
     output_dir = output_dir or scratch_path(spark, "curated-logs")
     write_curated(ingest.curate_messages(read_log_messages(spark, tables_dir)), output_dir)
     return read_curated(spark, output_dir)
@@ -89,7 +89,7 @@ def publish_logs_to_topic_job(
     encoded messages are returned; otherwise they are written to a message
     folder and returned read back from it.
     """
-    use_utc(spark)
+    configure_session(spark)
     messages = ingest.encode_logs(read_access_logs(spark, tables_dir))
     if bootstrap_servers:
         topic.write_topic(messages, bootstrap_servers, topic_name)

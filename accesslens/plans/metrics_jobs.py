@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from accesslens.operators import ingest, metrics
 from accesslens.plans.reports import resolve_as_of
 from accesslens.schemas import ENDPOINT_WINDOW_METRICS_SCHEMA
-from accesslens.session import scratch_path, use_utc
+from accesslens.session import scratch_path, configure_session
 from accesslens.sources.tables import (
     read_access_logs,
     read_endpoint_metrics,
@@ -40,7 +40,7 @@ def endpoint_window_metrics_job(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Five-minute endpoint metrics of the whole curated log, written."""
-    use_utc(spark)
+    configure_session(spark)
     window_rows = metrics.endpoint_window_metrics(read_access_logs(spark, tables_dir))
     return _write_and_read(spark, window_rows, output_dir)
 
@@ -49,14 +49,14 @@ def metrics_from_raw_logs_job(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Curate the landed raw logs and write their five-minute endpoint metrics."""
-    use_utc(spark)
+    configure_session(spark)
     curated = ingest.curate_raw_logs(read_raw_logs(spark, tables_dir))
     return _write_and_read(spark, metrics.endpoint_window_metrics(curated), output_dir)
 
 
 def endpoint_window_metrics_from_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute endpoint metrics straight from the topic messages, in batch."""
-    use_utc(spark)
+    configure_session(spark)
     curated = ingest.curate_messages(read_log_messages(spark, tables_dir))
     return metrics.endpoint_window_metrics(curated)
 
@@ -72,7 +72,7 @@ def endpoint_metrics_report_job(
     spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24
 ) -> DataFrame:
     """Per-endpoint totals of the look-back from the stored window metrics."""
-    use_utc(spark)
+    configure_session(spark)
     stored = read_endpoint_metrics(spark, tables_dir)
     if as_of is None:
         as_of = latest_window_end(stored) or dt.datetime.now(dt.timezone.utc)
@@ -83,7 +83,7 @@ def endpoint_metrics_from_logs_job(
     spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24
 ) -> DataFrame:
     """Window metrics of the curated log rolled up per endpoint, in one job."""
-    use_utc(spark)
+    configure_session(spark)
     logs = read_access_logs(spark, tables_dir)
     as_of = resolve_as_of(logs, as_of)
     return metrics.rollup_endpoint_metrics(metrics.endpoint_window_metrics(logs), as_of, hours)

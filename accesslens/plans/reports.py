@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import traffic
-from accesslens.session import use_utc
+from accesslens.session import configure_session
 from accesslens.sources.tables import read_access_logs
 
 
@@ -27,7 +27,7 @@ def resolve_as_of(logs: DataFrame, as_of: dt.datetime | str | None) -> dt.dateti
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    configure_session(spark)
     return read_access_logs(spark, tables_dir)
 
 

@@ -20,7 +20,7 @@ from accesslens.plans.ingest_jobs import read_curated
 from accesslens.plans.metrics_jobs import read_window_metrics
 from accesslens.plans.reports import resolve_as_of
 from accesslens.schemas import RAW_LOG_SCHEMA
-from accesslens.session import scratch_path, use_utc
+from accesslens.session import scratch_path, configure_session
 from accesslens.functions.lookback import to_utc_instant, ts_literal
 from accesslens.functions.windows import time_window
 from accesslens.sources.tables import (
@@ -44,7 +44,7 @@ def _paths(spark: SparkSession, name: str, output_dir, checkpoint_dir) -> tuple[
 
 
 def _messages(spark: SparkSession, tables_dir: str, max_files_per_trigger=None) -> DataFrame:
-    use_utc(spark)
+    configure_session(spark)
     return stream_table(spark, tables_dir, LOG_MESSAGES, max_files_per_trigger)
 
 
@@ -84,7 +84,7 @@ def stream_curate_raw_logs_job(
     trigger: dict | None = None,
 ) -> DataFrame:
     """Curate landed raw-log rows continuously into the date-partitioned table."""
-    use_utc(spark)
+    configure_session(spark)
     out, ckpt = _paths(spark, "curated-logs", output_dir, checkpoint_dir)
     raw = stream_table(spark, tables_dir, RAW_LOGS)
     query = jobs.start_raw_curation(raw, out, ckpt, trigger or RUN_TO_END)
@@ -201,7 +201,7 @@ def anomaly_detection_service_job(
     trigger: dict | None = None,
 ) -> DataFrame:
     """Train on the recent curated log, then score the live topic and save anomalies."""
-    use_utc(spark)
+    configure_session(spark)
     logs = read_access_logs(spark, tables_dir)
     features = anomaly.training_features(logs, resolve_as_of(logs, as_of), training_hours)
     model = anomaly.train(features, k=k, seed=seed)

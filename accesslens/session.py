@@ -16,9 +16,16 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC, the zone every log time is in."""
+def configure_session(spark: SparkSession) -> None:
+    """Session settings every job relies on.
+
+    * UTC session time zone, the zone every log time is in.
+    * Parquet timestamps written as ``TIMESTAMP_MICROS`` rather than the
+      legacy INT96, so later range filters on event time are pushed into
+      the scan and skip row groups by their statistics.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
