@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.operators import anomaly, ingest
-from accesslens.plans.anomaly_jobs import EXPORT_SCHEMA, new_run_id, read_anomalies_json
+from accesslens.plans.anomaly_jobs import new_run_id, read_anomalies_json
 from accesslens.plans.ingest_jobs import read_curated
 from accesslens.plans.metrics_jobs import read_window_metrics
 from accesslens.plans.reports import resolve_as_of
@@ -213,16 +213,3 @@ def anomaly_detection_service_job(
     )
     query.awaitTermination()
     return read_anomalies_json(spark, out)
-
-
-__all__ = [
-    "EXPORT_SCHEMA",
-    "anomaly_detection_service_job",
-    "ingest_log_stream_job",
-    "late_rows_dropped_job",
-    "stream_anomaly_scoring_job",
-    "stream_curate_raw_logs_job",
-    "stream_curated_logs_job",
-    "stream_endpoint_window_metrics_job",
-    "stream_ip_window_features_job",
-]

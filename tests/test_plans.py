@@ -47,3 +47,15 @@ def test_curated_tables_are_partitioned_by_date(spark, sf001, tmp_path):
     ingest_jobs.curate_raw_logs_job(spark, sf001, output_dir=out)
     assert any(name.startswith("event_date=") for name in os.listdir(out))
     anomaly_jobs.ip_window_features_job(spark, sf001)
+
+
+def test_curated_look_back_can_skip_date_partitions(spark, sf001, tmp_path):
+    out = str(tmp_path / "curated")
+    curated = ingest_jobs.curate_raw_logs_job(spark, sf001, output_dir=out)
+    as_of = "2026-03-10T12:00:00Z"
+    pruned = traffic.top_ips(traffic.restrict_to_dates(curated, as_of, 24), as_of, 24)
+    plan = _plan(pruned)
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert "GreaterThanOrEqual(timestamp" in plan
+    unpruned = traffic.top_ips(curated, as_of, 24)
+    assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, unpruned.collect()))
