@@ -197,3 +197,50 @@ def busiest_ip(logs: DataFrame, as_of: dt.datetime | str, hours: int = 24) -> st
     active = logs.where(F.col("ip").isNotNull())
     row = top_ips(active, as_of, hours, limit=1).first()
     return None if row is None else row["ip"]
+
+
+# Statuses that mark a refused sign-in: unauthorised, and too many requests.
+FAILED_SIGNIN_STATUSES = (401, 429)
+DEFAULT_BURST_SIZE = 10
+
+
+def failed_signin_bursts(logs: DataFrame, min_failures: int = DEFAULT_BURST_SIZE) -> DataFrame:
+    """Client windows with at least ``min_failures`` refused requests.
+
+    Counts, per (five-minute window, client), the requests answered 401 or
+    429 next to all requests, and keeps windows reaching ``min_failures``:
+    the signature of password guessing or a misbehaving client.
+    """
+    check_non_negative("min_failures", min_failures)
+    refused = F.col("status_code").isin(*FAILED_SIGNIN_STATUSES)
+    per_window = logs.groupBy(time_window("timestamp").alias("window"), "ip").agg(
+        F.count(F.when(refused, F.lit(1))).alias("failed_requests"),
+        F.count(F.lit(1)).alias("requests"),
+    )
+    return per_window.where(F.col("failed_requests") >= min_failures).select(
+        *flatten_window(), "ip", "failed_requests", "requests"
+    )
+
+
+def status_classes_by_endpoint(
+    logs: DataFrame, as_of: dt.datetime | str, hours: int = 24
+) -> DataFrame:
+    """Requests per status class (2xx to 5xx) and error rate per endpoint.
+
+    ``error_rate`` is the percentage of requests answered 5xx; requests
+    without a status count in ``requests`` only.
+    """
+    in_range = logs.where(in_lookback(F.col("timestamp"), as_of, hours))
+    status = F.col("status_code")
+
+    def in_class(lo: int) -> Column:
+        return F.count(F.when(status.between(lo, lo + 99), F.lit(1)))
+
+    counts = in_range.groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("requests"),
+        in_class(200).alias("status_2xx"),
+        in_class(300).alias("status_3xx"),
+        in_class(400).alias("status_4xx"),
+        in_class(500).alias("status_5xx"),
+    )
+    return counts.withColumn("error_rate", _rate(F.col("status_5xx"), F.col("requests")))

@@ -96,3 +96,18 @@ def ip_window_activity_report(
     if ip is None:
         ip = traffic.busiest_ip(logs, as_of, hours) or ""
     return traffic.ip_window_activity(logs, ip, as_of, hours)
+
+
+def failed_signin_bursts_report(
+    spark: SparkSession, tables_dir: str, min_failures: int = traffic.DEFAULT_BURST_SIZE
+) -> DataFrame:
+    """Client windows of the whole log with many refused (401/429) requests."""
+    return traffic.failed_signin_bursts(_logs(spark, tables_dir), min_failures)
+
+
+def status_classes_by_endpoint_report(
+    spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24
+) -> DataFrame:
+    """Status-class counts and 5xx rate per endpoint over the look-back."""
+    logs = _logs(spark, tables_dir)
+    return traffic.status_classes_by_endpoint(logs, resolve_as_of(logs, as_of), hours)

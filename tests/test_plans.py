@@ -59,3 +59,13 @@ def test_curated_look_back_can_skip_date_partitions(spark, sf001, tmp_path):
     assert "GreaterThanOrEqual(timestamp" in plan
     unpruned = traffic.top_ips(curated, as_of, 24)
     assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, unpruned.collect()))
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
+    from accesslens.__main__ import JOBS, main
+
+    assert main(["list"]) == 0
+    assert "top_ips" in capsys.readouterr().out
+    assert main(["top_ips", "--tables", sf0001, "--limit", "3", "--hours", "48"]) == 0
+    assert "request_count" in capsys.readouterr().out
+    assert "ip_metrics" in JOBS

@@ -123,3 +123,23 @@ def test_null_ip_is_its_own_group_and_sorts_first(spark):
     )
     rows = traffic.top_ips(logs, AS_OF, 1, limit=5).collect()
     assert [(r["rank"], r["ip"]) for r in rows] == [(1, None), (2, "10.0.0.1")]
+
+
+def test_failed_signin_bursts_count_refused_requests_per_window(spark):
+    rows = [("2023-01-01 00:00:%02d" % i, "10.0.0.9", "/signin", 401 if i % 2 else 429, 0.1) for i in range(12)]
+    rows += [("2023-01-01 00:01:00", "10.0.0.9", "/signin", 200, 0.1)]
+    rows += [("2023-01-01 00:06:%02d" % i, "10.0.0.9", "/signin", 401, 0.1) for i in range(3)]
+    rows += [("2023-01-01 00:00:30", "10.0.0.8", "/signin", 401, 0.1)]
+    logs = curated_logs(spark, rows)
+    got = [tuple(r)[2:] for r in traffic.failed_signin_bursts(logs, min_failures=10).collect()]
+    assert got == [("10.0.0.9", 12, 13)]
+    assert traffic.failed_signin_bursts(logs, min_failures=1).count() == 3
+
+
+def test_status_classes_by_endpoint(logs):
+    got = {r["endpoint"]: r for r in traffic.status_classes_by_endpoint(logs, AS_OF, 1).collect()}
+    root = got["/"]
+    assert (root["requests"], root["status_2xx"], root["status_4xx"], root["status_5xx"]) == (4, 2, 1, 1)
+    assert root["error_rate"] == pytest.approx(25.0)
+    about = got["/about"]
+    assert (about["requests"], about["status_2xx"], about["status_5xx"], about["error_rate"]) == (3, 2, 0, 0.0)
