@@ -8,7 +8,10 @@ Listing is a filter on path text. The other steps decode Parquet bytes,
 which no built-in expression can do, so they run Arrow inside the tasks
 (``mapInArrow``): each task decodes the files of its own rows, one file at
 a time and batch by batch, and a file that fails to decode is reported for
-that file alone instead of failing the job.
+that file alone instead of failing the job. Spark caps each Arrow batch
+sent to Python by bytes (``spark.sql.execution.arrow.maxBytesPerBatch``),
+so a batch holds few large files rather than thousands; a single file must
+stay under the 2 GiB limit of one binary value.
 """
 
 from __future__ import annotations

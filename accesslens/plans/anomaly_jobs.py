@@ -88,6 +88,8 @@ def write_anomalies_json(anomalies: DataFrame, output_dir: str, run_id: str) ->
         rows.write.mode("errorifexists")
         .option("timestampFormat", EXPORT_TIME_FORMAT)
         .option("timeZone", "UTC")
+        # The folder holds the anomaly files only, no _SUCCESS marker.
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .json(path)
     )
     return path

@@ -149,3 +149,23 @@ def test_oversized_centre_table_is_refused(spark):
     with pytest.raises(ValueError):
         anomaly.load_centres(big, max_centres=4)
     assert len(anomaly.load_centres(big, max_centres=5)) == 5
+
+
+def test_export_writes_one_json_object_per_anomaly_per_run(spark, sf001, tmp_path):
+    import json
+
+    out = str(tmp_path / "anomalies")
+    first = anomaly_jobs.export_anomalies_json_job(spark, sf001, run_id="run-a", output_dir=out)
+    second = anomaly_jobs.export_anomalies_json_job(spark, sf001, run_id="run-b", output_dir=out)
+    assert first.count() == second.count() == anomaly_jobs.detect_anomalies_fixed_centres_job(spark, sf001).count()
+    for run in ("run-a", "run-b"):
+        folder = os.path.join(out, f"run_id={run}")
+        names = [n for n in os.listdir(folder) if not n.startswith(".")]
+        assert names and all(n.endswith(".json") for n in names)
+        lines = [line for n in names for line in open(os.path.join(folder, n), encoding="utf-8") if line.strip()]
+        objects = [json.loads(line) for line in lines]
+        assert len(objects) == first.count()
+        assert all(o["run_id"] == run and o["window"]["start"].endswith("Z") for o in objects)
+        assert all(len(o["window"]["start"]) == len("2026-03-02T10:00:00.000000Z") for o in objects)
+    with pytest.raises(Exception):
+        anomaly_jobs.export_anomalies_json_job(spark, sf001, run_id="run-a", output_dir=out)
