@@ -2,9 +2,11 @@
 
 Each job streams a table's files as they stand (the topic's messages, or
 the landed raw rows) with an ``availableNow`` trigger, waits until every
-row is processed, and returns the sink read back. Output and checkpoint
-folders are parameters; by default both are fresh folders, apart from
-each other, under the session's checkpoint directory. Rerunning with the
+row is processed, and returns the sink read back. A table stored as a
+folder of files can be replayed a few files per micro-batch
+(``max_files_per_trigger``), oldest first, as a broker would deliver it.
+Output and checkpoint folders are parameters; by default both are fresh
+folders, apart from each other, under the session's checkpoint directory. Rerunning with the
 same checkpoint processes only what arrived since, so restarts neither
 lose nor repeat rows.
 """
@@ -54,10 +56,12 @@ def ingest_log_stream_job(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the topic into an append-only raw Parquet folder."""
     out, ckpt = _paths(spark, "raw-logs", output_dir, checkpoint_dir)
-    query = jobs.start_raw_ingest(_messages(spark, tables_dir), out, ckpt, trigger or RUN_TO_END)
+    messages = _messages(spark, tables_dir, max_files_per_trigger)
+    query = jobs.start_raw_ingest(messages, out, ckpt, trigger or RUN_TO_END)
     query.awaitTermination()
     return spark.read.schema(RAW_LOG_SCHEMA).parquet(out)
 
@@ -68,10 +72,12 @@ def stream_curated_logs_job(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Parse and curate the topic continuously into the date-partitioned table."""
     out, ckpt = _paths(spark, "curated-logs", output_dir, checkpoint_dir)
-    query = jobs.start_curation(_messages(spark, tables_dir), out, ckpt, trigger or RUN_TO_END)
+    messages = _messages(spark, tables_dir, max_files_per_trigger)
+    query = jobs.start_curation(messages, out, ckpt, trigger or RUN_TO_END)
     query.awaitTermination()
     return read_curated(spark, out)
 
@@ -82,11 +88,12 @@ def stream_curate_raw_logs_job(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Curate landed raw-log rows continuously into the date-partitioned table."""
     configure_session(spark)
     out, ckpt = _paths(spark, "curated-logs", output_dir, checkpoint_dir)
-    raw = stream_table(spark, tables_dir, RAW_LOGS)
+    raw = stream_table(spark, tables_dir, RAW_LOGS, max_files_per_trigger)
     query = jobs.start_raw_curation(raw, out, ckpt, trigger or RUN_TO_END)
     query.awaitTermination()
     return read_curated(spark, out)
@@ -98,10 +105,11 @@ def stream_endpoint_window_metrics_job(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Five-minute endpoint metrics of the topic, each window once it closes."""
     out, ckpt = _paths(spark, "endpoint-metrics", output_dir, checkpoint_dir)
-    curated = ingest.curate_messages(_messages(spark, tables_dir))
+    curated = ingest.curate_messages(_messages(spark, tables_dir, max_files_per_trigger))
     query = jobs.start_endpoint_metrics(curated, out, ckpt, trigger or RUN_TO_END)
     query.awaitTermination()
     return read_window_metrics(spark, out)
@@ -119,10 +127,11 @@ def stream_ip_window_features_job(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per-client five-minute features of the topic, each window once it closes."""
     out, ckpt = _paths(spark, "ip-features", output_dir, checkpoint_dir)
-    curated = ingest.curate_messages(_messages(spark, tables_dir))
+    curated = ingest.curate_messages(_messages(spark, tables_dir, max_files_per_trigger))
     query = jobs.start_ip_features(curated, out, ckpt, trigger or RUN_TO_END)
     query.awaitTermination()
     return spark.read.schema(FEATURE_SCHEMA).parquet(out)
@@ -134,6 +143,7 @@ def late_rows_dropped_job(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """How many curated rows the client-feature stream discarded as late.
 
@@ -143,7 +153,7 @@ def late_rows_dropped_job(
     are single aggregates; only two numbers reach the driver.
     """
     out, ckpt = _paths(spark, "ip-features", output_dir, checkpoint_dir)
-    curated = ingest.curate_messages(_messages(spark, tables_dir))
+    curated = ingest.curate_messages(_messages(spark, tables_dir, max_files_per_trigger))
     query = jobs.start_ip_features(curated, out, ckpt, trigger or RUN_TO_END)
     query.awaitTermination()
     emitted = (
@@ -175,11 +185,12 @@ def stream_anomaly_scoring_job(
     run_id: str | None = None,
     threshold: float = anomaly.DEFAULT_THRESHOLD,
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Score closing client windows of the topic against the saved centres."""
     out, ckpt = _paths(spark, "anomalies", output_dir, checkpoint_dir)
     centres = anomaly.load_centres(read_centres(spark, tables_dir))
-    curated = ingest.curate_messages(_messages(spark, tables_dir))
+    curated = ingest.curate_messages(_messages(spark, tables_dir, max_files_per_trigger))
     query = jobs.start_anomaly_scoring(
         curated, centres, out, ckpt, run_id or new_run_id(), threshold, trigger or RUN_TO_END
     )
@@ -199,6 +210,7 @@ def anomaly_detection_service_job(
     checkpoint_dir: str | None = None,
     run_id: str | None = None,
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Train on the recent curated log, then score the live topic and save anomalies."""
     configure_session(spark)
@@ -207,7 +219,7 @@ def anomaly_detection_service_job(
     model = anomaly.train(features, k=k, seed=seed)
     centres = anomaly.centres_from_rows(model.collect())
     out, ckpt = _paths(spark, "anomalies", output_dir, checkpoint_dir)
-    curated = ingest.curate_messages(_messages(spark, tables_dir))
+    curated = ingest.curate_messages(_messages(spark, tables_dir, max_files_per_trigger))
     query = jobs.start_anomaly_scoring(
         curated, centres, out, ckpt, run_id or new_run_id(), threshold, trigger or RUN_TO_END
     )

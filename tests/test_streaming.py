@@ -143,3 +143,50 @@ def test_synthetic_publisher_writes_messages(spark, tmp_path):
         query.stop()
     rows = ingest.curate_messages(topic.read_message_folder(spark, out)).collect()
     assert rows and all(r["endpoint"] in ("/", "/about", "/products") for r in rows)
+
+
+def _landed_in_order(spark, tables, steps, first_step=0, seen=None):
+    seen = set() if seen is None else seen
+    topic_dir = str(tables / "log_messages.parquet")
+    for step, times in enumerate(steps, start=first_step):
+        _land(spark, topic_dir, step, times)
+        landed = set((tables / "log_messages.parquet").glob("part-*")) - seen
+        for path in landed:  # files arrive one step apart, oldest first
+            os.utime(path, (1_700_000_000 + 60 * step, 1_700_000_000 + 60 * step))
+        seen |= landed
+    return seen
+
+
+LATE_STEPS = [
+    ["2023-01-01T00:00:00", "2023-01-01T00:04:59", "2023-01-01T00:05:00"],
+    ["2023-01-01T00:05:30", "2023-01-01T00:03:00"],
+    ["2023-01-01T00:06:00"],
+    ["2023-01-01T00:02:00", "2023-01-01T00:20:00"],
+]
+
+
+def test_late_rows_obey_the_accounting_law_in_one_replay(spark, tmp_path):
+    from accesslens.plans import stream_jobs
+
+    tables = tmp_path / "tables"
+    _landed_in_order(spark, tables, LATE_STEPS)
+    out = str(tmp_path / "out")
+    dropped = stream_jobs.late_rows_dropped_job(
+        spark, str(tables), output_dir=out, checkpoint_dir=str(tmp_path / "ckpt"), max_files_per_trigger=1
+    ).first()["dropped_rows"]
+    # Only 00:02:00 is not surely on time; it may be counted or dropped.
+    assert 0 <= dropped <= 1
+    emitted = spark.read.parquet(out).agg(F.sum("request_count")).first()[0]
+    still_open = 1  # 00:20:00, in a window ending after the final watermark
+    assert dropped + emitted + still_open == sum(len(s) for s in LATE_STEPS)
+
+
+def test_row_arriving_after_its_window_closed_is_dropped(spark, tmp_path):
+    from accesslens.plans import stream_jobs
+
+    tables = tmp_path / "tables"
+    paths = dict(output_dir=str(tmp_path / "out"), checkpoint_dir=str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    seen = _landed_in_order(spark, tables, LATE_STEPS[:3])
+    assert stream_jobs.late_rows_dropped_job(spark, str(tables), **paths).first()["dropped_rows"] == 0
+    _landed_in_order(spark, tables, LATE_STEPS[3:], first_step=3, seen=seen)
+    assert stream_jobs.late_rows_dropped_job(spark, str(tables), **paths).first()["dropped_rows"] == 1
