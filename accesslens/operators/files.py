@@ -51,14 +51,29 @@ _READ_BATCH_ROWS = 65_536
 def read_landed_folder(spark: SparkSession, directory: str) -> DataFrame:
     """List a live folder with file bytes, shaped like a stored listing.
 
-    Only ``part-*.parquet`` names are read. Spark's ``binaryFile`` source
-    skips zero-byte files, so an audit of a live folder does not see them.
+    Only ``part-*.parquet`` names directly inside are read, matched by a
+    pattern so that a streaming sink's commit log does not hide any.
+    Spark's ``binaryFile`` source skips zero-byte files, so an audit of a
+    live folder does not see them.
+    """
+    return spark.read.format("binaryFile").load(f"{_folder_prefix(directory)}part-*.parquet")
+
+
+def union_landed_folder(spark: SparkSession, directory: str) -> DataFrame:
+    """Rows of the readable part files of a live folder, in one native scan.
+
+    The scalable twin of ``union_part_files`` for a folder on storage: the
+    vectorised Parquet reader splits files by row group, the declared schema
+    aligns columns by name (``trace_id`` is NULL where a file lacks it), and
+    ``ignoreCorruptFiles`` skips files that are not readable Parquet, which
+    ``audit_part_files`` reports. Files are matched by a ``part-*.parquet``
+    pattern, so a streaming sink's commit log does not hide files it has
+    not committed; read the folder itself to see committed files only.
     """
     return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "part-*.parquet")
-        .option("recursiveFileLookup", "false")
-        .load(directory)
+        spark.read.schema(PART_FILE_ROW_SCHEMA)
+        .option("ignoreCorruptFiles", "true")
+        .parquet(f"{_folder_prefix(directory)}part-*.parquet")
     )
 
 
@@ -75,11 +90,11 @@ def _listed(files: DataFrame, directory: str) -> DataFrame:
     prefix = _folder_prefix(directory)
     name = _base_name()
     parent = F.expr("substring(path, 1, length(path) - length(substring_index(path, '/', -1)))")
-    matched = (
-        (parent == F.lit(prefix))
-        & name.startswith("part-")
-        & name.endswith(".parquet")
-    )
+    same_folder = parent == F.lit(prefix)
+    if prefix.startswith("/"):
+        # Spark lists local files as file:/... URIs.
+        same_folder = same_folder | (parent == F.lit("file:" + prefix))
+    matched = same_folder & name.startswith("part-") & name.endswith(".parquet")
     return files.where(matched).withColumn("file_name", name)
 
 

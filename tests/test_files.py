@@ -120,3 +120,20 @@ def test_combined_preview_orders_by_path_then_position(landed):
         ("part-6.parquet", 0),
     ]
     assert files.preview_combined_files(landed, FOLDER, n=0).count() == 0
+
+
+def test_live_folder_union_matches_the_listing_union(spark, landed, tmp_path):
+    folder = tmp_path / "raw-logs"
+    (folder / "_temporary" / "0").mkdir(parents=True)
+    (folder / "_spark_metadata").mkdir()
+    for name, content in FILES.items():
+        # The local file system would verify part-0 against the fake checksum.
+        if not name.startswith("."):
+            (folder / name).write_bytes(content)
+    live = files.union_landed_folder(spark, str(folder))
+    stored = files.union_part_files(landed, FOLDER)
+    assert live.columns == stored.columns
+    assert live.exceptAll(stored).count() == 0 and stored.exceptAll(live).count() == 0
+    listing = files.read_landed_folder(spark, str(folder))
+    audited = {r["file_name"]: r["status"] for r in files.audit_part_files(listing, str(folder)).collect()}
+    assert audited == {k: v[0] for k, v in EXPECTED_STATUS.items() if k != "part-3.parquet"}
