@@ -24,7 +24,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.schemas import PART_FILE_ROW_SCHEMA
+from pyspark.errors import AnalysisException
+
+from accesslens.schemas import LANDED_FILE_SCHEMA, PART_FILE_ROW_SCHEMA
 
 DEFAULT_DIRECTORY = "/data/raw-logs/"
 STATUS_OK = "ok"
@@ -56,7 +58,13 @@ def read_landed_folder(spark: SparkSession, directory: str) -> DataFrame:
     Spark's ``binaryFile`` source skips zero-byte files, so an audit of a
     live folder does not see them.
     """
-    return spark.read.format("binaryFile").load(f"{_folder_prefix(directory)}part-*.parquet")
+    pattern = f"{_folder_prefix(directory)}part-*.parquet"
+    try:
+        return spark.read.format("binaryFile").load(pattern)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], LANDED_FILE_SCHEMA)
 
 
 def union_landed_folder(spark: SparkSession, directory: str) -> DataFrame:
@@ -70,11 +78,13 @@ def union_landed_folder(spark: SparkSession, directory: str) -> DataFrame:
     pattern, so a streaming sink's commit log does not hide files it has
     not committed; read the folder itself to see committed files only.
     """
-    return (
-        spark.read.schema(PART_FILE_ROW_SCHEMA)
-        .option("ignoreCorruptFiles", "true")
-        .parquet(f"{_folder_prefix(directory)}part-*.parquet")
-    )
+    pattern = f"{_folder_prefix(directory)}part-*.parquet"
+    try:
+        return spark.read.schema(PART_FILE_ROW_SCHEMA).option("ignoreCorruptFiles", "true").parquet(pattern)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], PART_FILE_ROW_SCHEMA)
 
 
 def _folder_prefix(directory: str) -> str:

@@ -137,3 +137,11 @@ def test_live_folder_union_matches_the_listing_union(spark, landed, tmp_path):
     listing = files.read_landed_folder(spark, str(folder))
     audited = {r["file_name"]: r["status"] for r in files.audit_part_files(listing, str(folder)).collect()}
     assert audited == {k: v[0] for k, v in EXPECTED_STATUS.items() if k != "part-3.parquet"}
+
+
+def test_live_folder_without_part_files_gives_no_rows(spark, tmp_path):
+    (tmp_path / "empty").mkdir()
+    listing = files.read_landed_folder(spark, str(tmp_path / "empty"))
+    assert files.list_part_files(listing, str(tmp_path / "empty")).count() == 0
+    assert files.audit_part_files(listing, str(tmp_path / "empty")).count() == 0
+    assert files.union_landed_folder(spark, str(tmp_path / "empty")).count() == 0
