@@ -6,9 +6,10 @@ row is processed, and returns the sink read back. A table stored as a
 folder of files can be replayed a few files per micro-batch
 (``max_files_per_trigger``), oldest first, as a broker would deliver it.
 Output and checkpoint folders are parameters; by default both are fresh
-folders, apart from each other, under the session's checkpoint directory. Rerunning with the
-same checkpoint processes only what arrived since, so restarts neither
-lose nor repeat rows.
+folders, apart from each other, under the session's checkpoint directory.
+Rerunning with the same checkpoint processes only what arrived since, so
+restarts neither lose nor repeat rows. For continuous operation start the
+queries in ``accesslens.streaming.jobs`` with the trigger you need.
 """
 
 from __future__ import annotations
@@ -16,15 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accesslens.functions.lookback import ts_literal
+from accesslens.functions.windows import time_window
 from accesslens.operators import anomaly, ingest
 from accesslens.plans.anomaly_jobs import new_run_id, read_anomalies_json
 from accesslens.plans.ingest_jobs import read_curated
 from accesslens.plans.metrics_jobs import read_window_metrics
 from accesslens.plans.reports import resolve_as_of
 from accesslens.schemas import RAW_LOG_SCHEMA
-from accesslens.session import scratch_path, configure_session
-from accesslens.functions.lookback import to_utc_instant, ts_literal
-from accesslens.functions.windows import time_window
+from accesslens.session import configure_session, scratch_path
 from accesslens.sources.tables import (
     LOG_MESSAGES,
     RAW_LOGS,
@@ -55,13 +56,12 @@ def ingest_log_stream_job(
     tables_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the topic into an append-only raw Parquet folder."""
     out, ckpt = _paths(spark, "raw-logs", output_dir, checkpoint_dir)
     messages = _messages(spark, tables_dir, max_files_per_trigger)
-    query = jobs.start_raw_ingest(messages, out, ckpt, trigger or RUN_TO_END)
+    query = jobs.start_raw_ingest(messages, out, ckpt, RUN_TO_END)
     query.awaitTermination()
     return spark.read.schema(RAW_LOG_SCHEMA).parquet(out)
 
@@ -71,13 +71,12 @@ def stream_curated_logs_job(
     tables_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Parse and curate the topic continuously into the date-partitioned table."""
     out, ckpt = _paths(spark, "curated-logs", output_dir, checkpoint_dir)
     messages = _messages(spark, tables_dir, max_files_per_trigger)
-    query = jobs.start_curation(messages, out, ckpt, trigger or RUN_TO_END)
+    query = jobs.start_curation(messages, out, ckpt, RUN_TO_END)
     query.awaitTermination()
     return read_curated(spark, out)
 
@@ -87,14 +86,13 @@ def stream_curate_raw_logs_job(
     tables_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Curate landed raw-log rows continuously into the date-partitioned table."""
     configure_session(spark)
     out, ckpt = _paths(spark, "curated-logs", output_dir, checkpoint_dir)
     raw = stream_table(spark, tables_dir, RAW_LOGS, max_files_per_trigger)
-    query = jobs.start_raw_curation(raw, out, ckpt, trigger or RUN_TO_END)
+    query = jobs.start_raw_curation(raw, out, ckpt, RUN_TO_END)
     query.awaitTermination()
     return read_curated(spark, out)
 
@@ -104,13 +102,12 @@ def stream_endpoint_window_metrics_job(
     tables_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Five-minute endpoint metrics of the topic, each window once it closes."""
     out, ckpt = _paths(spark, "endpoint-metrics", output_dir, checkpoint_dir)
     curated = ingest.curate_messages(_messages(spark, tables_dir, max_files_per_trigger))
-    query = jobs.start_endpoint_metrics(curated, out, ckpt, trigger or RUN_TO_END)
+    query = jobs.start_endpoint_metrics(curated, out, ckpt, RUN_TO_END)
     query.awaitTermination()
     return read_window_metrics(spark, out)
 
@@ -126,13 +123,12 @@ def stream_ip_window_features_job(
     tables_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per-client five-minute features of the topic, each window once it closes."""
     out, ckpt = _paths(spark, "ip-features", output_dir, checkpoint_dir)
     curated = ingest.curate_messages(_messages(spark, tables_dir, max_files_per_trigger))
-    query = jobs.start_ip_features(curated, out, ckpt, trigger or RUN_TO_END)
+    query = jobs.start_ip_features(curated, out, ckpt, RUN_TO_END)
     query.awaitTermination()
     return spark.read.schema(FEATURE_SCHEMA).parquet(out)
 
@@ -142,7 +138,6 @@ def late_rows_dropped_job(
     tables_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
-    trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """How many curated rows the client-feature stream discarded as late.
@@ -154,7 +149,7 @@ def late_rows_dropped_job(
     """
     out, ckpt = _paths(spark, "ip-features", output_dir, checkpoint_dir)
     curated = ingest.curate_messages(_messages(spark, tables_dir, max_files_per_trigger))
-    query = jobs.start_ip_features(curated, out, ckpt, trigger or RUN_TO_END)
+    query = jobs.start_ip_features(curated, out, ckpt, RUN_TO_END)
     query.awaitTermination()
     emitted = (
         spark.read.schema(FEATURE_SCHEMA)
@@ -162,11 +157,11 @@ def late_rows_dropped_job(
         .agg(F.coalesce(F.sum("request_count"), F.lit(0)).alias("n"))
         .first()["n"]
     )
-    watermark = jobs.final_watermark(query)
+    watermark = jobs.checkpoint_watermark(spark, ckpt)
     rows = ingest.curate_messages(read_log_messages(spark, tables_dir))
     window_end = time_window("timestamp").getField("end")
-    if watermark:
-        still_open = window_end > ts_literal(to_utc_instant(watermark))
+    if watermark is not None:
+        still_open = window_end > ts_literal(watermark)
     else:
         still_open = F.lit(True)
     totals = rows.agg(
@@ -184,7 +179,6 @@ def stream_anomaly_scoring_job(
     checkpoint_dir: str | None = None,
     run_id: str | None = None,
     threshold: float = anomaly.DEFAULT_THRESHOLD,
-    trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Score closing client windows of the topic against the saved centres."""
@@ -192,7 +186,7 @@ def stream_anomaly_scoring_job(
     centres = anomaly.load_centres(read_centres(spark, tables_dir))
     curated = ingest.curate_messages(_messages(spark, tables_dir, max_files_per_trigger))
     query = jobs.start_anomaly_scoring(
-        curated, centres, out, ckpt, run_id or new_run_id(), threshold, trigger or RUN_TO_END
+        curated, centres, out, ckpt, run_id or new_run_id(), threshold, trigger=RUN_TO_END
     )
     query.awaitTermination()
     return read_anomalies_json(spark, out)
@@ -209,7 +203,6 @@ def anomaly_detection_service_job(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     run_id: str | None = None,
-    trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Train on the recent curated log, then score the live topic and save anomalies."""
@@ -221,7 +214,7 @@ def anomaly_detection_service_job(
     out, ckpt = _paths(spark, "anomalies", output_dir, checkpoint_dir)
     curated = ingest.curate_messages(_messages(spark, tables_dir, max_files_per_trigger))
     query = jobs.start_anomaly_scoring(
-        curated, centres, out, ckpt, run_id or new_run_id(), threshold, trigger or RUN_TO_END
+        curated, centres, out, ckpt, run_id or new_run_id(), threshold, trigger=RUN_TO_END
     )
     query.awaitTermination()
     return read_anomalies_json(spark, out)

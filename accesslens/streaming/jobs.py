@@ -204,6 +204,25 @@ def final_watermark(query: StreamingQuery):
     return (progress.get("eventTime") or {}).get("watermark")
 
 
+def checkpoint_watermark(spark: SparkSession, checkpoint_path: str):
+    """The latest event-time watermark recorded in a query's checkpoint.
+
+    Each entry of the checkpoint's offset log records the watermark its
+    batch ran with; the newest is the query's watermark, also after a run
+    that found no new data. Returns an aware UTC datetime, or None before
+    the first batch.
+    """
+    import datetime as dt
+
+    entries = spark.read.text(f"{checkpoint_path.rstrip('/')}/offsets")
+    millis = entries.agg(
+        F.max(F.get_json_object("value", "$.batchWatermarkMs").cast("long")).alias("w")
+    ).first()["w"]
+    if millis is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=millis)
+
+
 def _message_sink(
     messages: DataFrame,
     checkpoint_path: str,

@@ -190,3 +190,5 @@ def test_row_arriving_after_its_window_closed_is_dropped(spark, tmp_path):
     assert stream_jobs.late_rows_dropped_job(spark, str(tables), **paths).first()["dropped_rows"] == 0
     _landed_in_order(spark, tables, LATE_STEPS[3:], first_step=3, seen=seen)
     assert stream_jobs.late_rows_dropped_job(spark, str(tables), **paths).first()["dropped_rows"] == 1
+    # A rerun that finds no new data reports the same count.
+    assert stream_jobs.late_rows_dropped_job(spark, str(tables), **paths).first()["dropped_rows"] == 1
