@@ -87,6 +87,26 @@ def union_landed_folder(spark: SparkSession, directory: str) -> DataFrame:
         return spark.createDataFrame([], PART_FILE_ROW_SCHEMA)
 
 
+def preview_landed_folder(
+    spark: SparkSession, directory: str, n: int = DEFAULT_PREVIEW_ROWS
+) -> DataFrame:
+    """First ``n`` stored rows of each readable part file of a live folder.
+
+    The native twin of ``preview_part_files``: Spark's reader exposes each
+    row's file and 0-based position in it (``_metadata``), so the preview is
+    a filter on the position, with no file decoded in Python. The filter
+    cannot skip row groups, so every part file is read once, in parallel.
+    """
+    if n < 0:
+        raise ValueError("n must be >= 0")
+    rows = union_landed_folder(spark, directory)
+    return rows.where(F.col("_metadata.row_index") < n).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.row_index").alias("row_index"),
+        *ROW_COLUMNS,
+    )
+
+
 def _folder_prefix(directory: str) -> str:
     return directory.rstrip("/") + "/"
 

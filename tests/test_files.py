@@ -145,3 +145,15 @@ def test_live_folder_without_part_files_gives_no_rows(spark, tmp_path):
     assert files.list_part_files(listing, str(tmp_path / "empty")).count() == 0
     assert files.audit_part_files(listing, str(tmp_path / "empty")).count() == 0
     assert files.union_landed_folder(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_live_folder_preview_matches_the_listing_preview(spark, landed, tmp_path):
+    folder = tmp_path / "raw-logs"
+    folder.mkdir()
+    for name, content in FILES.items():
+        if name.startswith("part-") and "/" not in name:
+            (folder / name).write_bytes(content)
+    live = files.preview_landed_folder(spark, str(folder), n=5)
+    stored = files.preview_part_files(landed, FOLDER, n=5)
+    assert live.columns == stored.columns
+    assert live.exceptAll(stored).count() == 0 and stored.exceptAll(live).count() == 0
