@@ -217,15 +217,17 @@ def train(
     points = scorable(features).select(
         F.col("request_count").cast("double").alias("request_count"), "avg_response_time"
     )
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    # One persisted copy serves k-means and every polishing step; executors
+    # lost mid-training recompute their partitions from the features.
+    vectors = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features").transform(
+        points
+    )
+    points = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if points.isEmpty():
             raise ValueError("no training rows: the look-back holds no placeable features")
-        vectors = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features").transform(
-            points
-        )
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(
-            vectors
+            points
         )
         centres = [
             Centre(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())
