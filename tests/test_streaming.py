@@ -192,3 +192,18 @@ def test_row_arriving_after_its_window_closed_is_dropped(spark, tmp_path):
     assert stream_jobs.late_rows_dropped_job(spark, str(tables), **paths).first()["dropped_rows"] == 1
     # A rerun that finds no new data reports the same count.
     assert stream_jobs.late_rows_dropped_job(spark, str(tables), **paths).first()["dropped_rows"] == 1
+
+
+def test_windowed_stream_runs_on_rocksdb_state(spark, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    topic_dir, out, ckpt = (str(tmp_path / p) for p in ("topic", "out", "ckpt"))
+    _land(spark, topic_dir, 0, ["2023-01-01T00:00:00", "2023-01-01T00:01:00", "2023-01-01T00:09:00"])
+    jobs.use_rocksdb_state(spark)
+    try:
+        curated = ingest.curate_messages(topic.read_message_folder_stream(spark, topic_dir))
+        query = jobs.start_ip_features(curated, out, ckpt, RUN_TO_END)
+        query.awaitTermination()
+    finally:
+        spark.conf.set(key, before)
+    assert _emitted(spark, out) == [("2023-01-01 00:00:00", 2)]
