@@ -14,8 +14,9 @@ a JSON reader's leniency:
 A payload that is not a JSON object gives seven NULLs and is malformed,
 unless it is NULL or empty. Keys match exactly, case included.
 
-The work is laid out as successive projections (parse, look up each field,
-classify its JSON type, convert) so that each lookup runs once per row;
+The work is laid out as successive projections (parse, look up the seven
+keys in one cast, classify each JSON type, convert) so that each step runs
+once per row;
 Catalyst keeps the steps apart because their results are used several
 times. Everything is built-in JVM expressions; no Python runs per row.
 """
@@ -48,6 +49,9 @@ KIND_OTHER = "o"
 _TEXT = "_payload_text"
 _VARIANT = "_payload"
 _OBJECT = "_payload_is_object"
+_FIELDS = "_payload_fields"
+# The seven log fields of a payload object, each kept as a JSON value.
+_FIELDS_TYPE = "struct<" + ",".join(f"{n}:variant" for n in LOG_FIELDS) + ">"
 
 
 def _tmp(prefix: str, name: str) -> str:
@@ -93,12 +97,13 @@ def with_log_fields(df: DataFrame, value: str = "value", reason: bool = False) -
     parsed = df.withColumn(_TEXT, F.col(value).cast("string")).withColumn(
         _VARIANT, F.try_parse_json(F.col(_TEXT))
     )
-    looked_up = parsed.select(
+    # One cast of the object to a struct of variants finds all seven keys in
+    # a single pass; it is NULL exactly when the payload is not an object.
+    fields = parsed.withColumn(_FIELDS, F.try_variant_get(F.col(_VARIANT), "$", _FIELDS_TYPE))
+    looked_up = fields.select(
         "*",
-        F.coalesce(F.schema_of_variant(F.col(_VARIANT)).startswith("OBJECT<"), F.lit(False)).alias(
-            _OBJECT
-        ),
-        *[F.try_variant_get(F.col(_VARIANT), f"$.{n}", "variant").alias(_tmp("f", n)) for n in LOG_FIELDS],
+        F.col(_FIELDS).isNotNull().alias(_OBJECT),
+        *[F.col(_FIELDS).getField(n).alias(_tmp("f", n)) for n in LOG_FIELDS],
     )
     typed = looked_up.select(
         "*", *[F.schema_of_variant(F.col(_tmp("f", n))).alias(_tmp("t", n)) for n in LOG_FIELDS]
@@ -113,7 +118,7 @@ def with_log_fields(df: DataFrame, value: str = "value", reason: bool = False) -
             for n in LOG_FIELDS
         ],
     )
-    temps = [_VARIANT, _OBJECT] + [_tmp(p, n) for p in ("f", "t", "k") for n in LOG_FIELDS]
+    temps = [_VARIANT, _FIELDS, _OBJECT] + [_tmp(p, n) for p in ("f", "t", "k") for n in LOG_FIELDS]
     if not reason:
         return converted.drop(_TEXT, *temps)
     rejected = [
