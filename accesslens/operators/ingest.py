@@ -22,6 +22,7 @@ from accesslens.functions import payload
 from accesslens.functions.eventtime import parse_event_time, utc_date
 from accesslens.schemas import LOG_FIELDS
 
+
 def _observed(df: DataFrame, step: str, *metrics) -> DataFrame:
     """Record row counts of a step as named observed metrics.
 

@@ -120,10 +120,12 @@ def test_detection_with_trained_centres_reports_the_nearest(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     flagged = anomaly_jobs.detect_anomalies_trained_job(spark, folder).collect()
     model = anomaly_jobs.train_anomaly_model_job(spark, folder).collect()
-    for r in flagged[:200]:
-        d = math.hypot(r["request_count"] - r["centre_request_count"], r["avg_response_time"] - r["centre_avg_response_time"])
+    assert flagged
+    for r in flagged:
+        x, y = r["request_count"], r["avg_response_time"]
+        d = math.hypot(x - r["centre_request_count"], y - r["centre_avg_response_time"])
         assert r["distance"] == pytest.approx(d) and d > 2.0
-        others = [math.hypot(r["request_count"] - m["request_count"], r["avg_response_time"] - m["avg_response_time"]) for m in model]
+        others = [math.hypot(x - m["request_count"], y - m["avg_response_time"]) for m in model]
         assert d <= min(others) + 1e-9
 
 
