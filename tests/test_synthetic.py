@@ -17,9 +17,15 @@ def test_values_stay_in_their_ranges(spark):
     assert {r[0] for r in rows.select("endpoint").distinct().collect()} <= set(synthetic.ENDPOINTS[:3])
     assert {r[0] for r in rows.select("user_agent").distinct().collect()} <= set(synthetic.USER_AGENTS)
     assert {r[0] for r in rows.select("status_code").distinct().collect()} <= set(synthetic.STATUS_CODES)
-    for ip in [r[0] for r in rows.select("ip").limit(200).collect()]:
-        octets = [int(o) for o in ip.split(".")]
-        assert len(octets) == 4 and 1 <= octets[0] <= 255 and all(0 <= o <= 255 for o in octets[1:])
+    octets = F.split("ip", r"\.")
+    bad = rows.where(
+        (F.size(octets) != 4)
+        | ~octets[0].cast("int").between(1, 255)
+        | ~octets[1].cast("int").between(0, 255)
+        | ~octets[2].cast("int").between(0, 255)
+        | ~octets[3].cast("int").between(0, 255)
+    )
+    assert bad.count() == 0
 
 
 def test_rows_do_not_depend_on_partitioning(spark):
