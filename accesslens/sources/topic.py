@@ -31,8 +31,14 @@ def read_topic_stream(
     topic: str = DEFAULT_TOPIC,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Stream a Kafka topic; rows carry key, value, topic, partition, offset, ..."""
+    """Stream a Kafka topic; rows carry key, value, topic, partition, offset, ...
+
+    ``max_offsets_per_trigger`` bounds a micro-batch; ``min_partitions``
+    splits busy topic partitions over more tasks, since parsing payloads
+    costs far more than fetching them.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -42,6 +48,8 @@ def read_topic_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
 
 

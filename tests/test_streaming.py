@@ -207,3 +207,21 @@ def test_windowed_stream_runs_on_rocksdb_state(spark, tmp_path):
     finally:
         spark.conf.set(key, before)
     assert _emitted(spark, out) == [("2023-01-01 00:00:00", 2)]
+
+
+def test_kafka_reader_carries_its_options(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    # No broker is needed: the plan's options are checked, not the data.
+    try:
+        stream = topic.read_topic_stream(
+            spark, "broker-1:9092", "web-logs", max_offsets_per_trigger=1000, min_partitions=64
+        )
+    except AnalysisException as exc:
+        if "kafka" not in str(exc).lower():
+            raise
+        pytest.skip("the Kafka connector is not on the classpath")
+    plan = stream._jdf.queryExecution().logical().toString()
+    for text in ("kafka", "broker-1:9092", "web-logs", "earliest", "1000", "64"):
+        assert text in plan
