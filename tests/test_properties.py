@@ -71,3 +71,57 @@ def test_stream_scoring_equals_batch_detection_for_closed_windows(spark, sf001,
     cols = ["window_start", "ip", "request_count"]
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
+
+
+def _python_event_time(text):
+    """Independent reading of the accepted event-time forms, in plain Python."""
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\f\v")
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?", t, re.ASCII)
+    if not m:
+        return None
+    year, month, day, hour, minute, second = (int(g) for g in m.groups()[:6])
+    micros = int((m.group(7) or "0").ljust(6, "0"))
+    try:
+        local = dt.datetime(year, month, day, hour, minute, second, micros, tzinfo=dt.timezone.utc)
+    except ValueError:
+        return None
+    zone = m.group(8)
+    if zone and zone != "Z":
+        sign = -1 if zone[0] == "-" else 1
+        hours, minutes = int(zone[1:3]), int(zone[4:6])
+        if hours > 18 or minutes > 59:
+            return None
+        local -= sign * dt.timedelta(hours=hours, minutes=minutes)
+    return local
+
+
+time_text = st.builds(
+    lambda y, mo, d, sep, h, mi, s, frac, zone, pad: f"{pad}{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}{pad}",
+    st.integers(1969, 2101),
+    st.integers(0, 13),
+    st.integers(0, 32),
+    st.sampled_from(["T", " ", "t", "  "]),
+    st.integers(0, 24),
+    st.integers(0, 60),
+    st.integers(0, 60),
+    st.one_of(st.just(""), st.from_regex(r"\.\d{1,7}", fullmatch=True)),
+    st.sampled_from(["", "Z", "+02:00", "-05:30", "+14:00", "z", "+0200", "-00:00"]),
+    st.sampled_from(["", " ", "\t"]),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(time_text, st.text(max_size=30)), min_size=20, max_size=60))
+def test_event_time_parsing_matches_an_independent_reading(spark, texts):
+    from accesslens.functions.eventtime import parse_event_time
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING")
+    got = {r["i"]: r["m"] for r in df.select("i", F.unix_micros(parse_event_time(F.col("t"))).alias("m")).collect()}
+    for i, text in enumerate(texts):
+        want = _python_event_time(text)
+        want_micros = None if want is None else round((want - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
+        assert got[i] == want_micros, text
