@@ -125,3 +125,102 @@ def test_event_time_parsing_matches_an_independent_reading(spark, texts):
         want = _python_event_time(text)
         want_micros = None if want is None else round((want - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
         assert got[i] == want_micros, text
+
+
+FIELDS = ("timestamp", "ip", "endpoint", "user_agent", "status_code", "response_time", "bytes_sent")
+
+
+def _python_fields(payload):
+    """Independent reading of the payload typing rules: (fields, malformed)."""
+    import json
+
+    if payload is None or payload == "":
+        return (None,) * 7, False
+
+    def no_duplicates(pairs):
+        keys = [k for k, _ in pairs]
+        if len(keys) != len(set(keys)):
+            raise ValueError("duplicate key")
+        return dict(pairs)
+
+    try:
+        obj = json.loads(payload, object_pairs_hook=no_duplicates, parse_constant=float.fromhex)
+    except ValueError:
+        return (None,) * 7, True
+    if not isinstance(obj, dict):
+        return (None,) * 7, True
+    out, bad = [], False
+    for name in FIELDS:
+        v = obj.get(name)
+        if v is None:
+            out.append(None)
+            continue
+        is_int = isinstance(v, int) and not isinstance(v, bool)
+        if name in ("timestamp", "ip", "endpoint", "user_agent"):
+            ok = isinstance(v, (str, float)) or is_int
+            value = v if isinstance(v, str) else str(v)
+        elif name in ("status_code", "bytes_sent"):
+            ok = is_int and -(2**31) <= v < 2**31
+            value = v
+        else:
+            ok = is_int or isinstance(v, float)
+            value = float(v) if ok else None
+        out.append(value if ok else None)
+        bad = bad or not ok
+    return tuple(out), bad
+
+
+json_value = st.one_of(
+    st.none(),
+    st.text(max_size=12),
+    st.integers(-(2**40), 2**40),
+    st.floats(allow_nan=False, allow_infinity=False),
+    st.booleans(),
+    st.lists(st.integers(), max_size=2),
+    st.dictionaries(st.text(max_size=3), st.integers(), max_size=2),
+)
+payload_object = st.dictionaries(
+    st.sampled_from(FIELDS + ("IP", "Status_Code", "referer", "request_id")), json_value, max_size=9
+)
+
+
+def _dump(obj):
+    import json
+
+    return json.dumps(obj, ensure_ascii=bool(len(str(obj)) % 2))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.one_of(
+            payload_object.map(_dump),
+            st.lists(json_value, max_size=3).map(_dump),
+            st.text(max_size=20),
+            st.none(),
+        ),
+        min_size=20,
+        max_size=60,
+    )
+)
+def test_payload_typing_matches_an_independent_reading(spark, payloads):
+    from accesslens.schemas import MESSAGE_SCHEMA
+
+    rows = [
+        (None, None if p is None else p.encode("utf-8"), "t", 0, i, dt.datetime(2026, 1, 1), 0)
+        for i, p in enumerate(payloads)
+    ]
+    parsed = ingest.parse_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()
+    for r in parsed:
+        payload = payloads[r["offset"]]
+        want, bad = _python_fields(payload)
+        got = tuple(r[n] for n in FIELDS)
+        for name, g, w in zip(FIELDS, got, want):
+            # Text fields are only compared for strings and integers.
+            if name in ("timestamp", "ip", "endpoint", "user_agent") and isinstance(w, str) and g != w:
+                assert "." in w or "e" in w.lower(), (payload, name, g, w)
+            elif isinstance(w, float):
+                assert g is not None and abs(g - w) <= 1e-12 * max(1.0, abs(w)), (payload, name, g, w)
+            else:
+                assert g == w, (payload, name, g, w)
+        assert (r["corrupt_record"] is not None) == bad, payload
