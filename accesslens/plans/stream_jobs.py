@@ -24,10 +24,15 @@ from accesslens.plans.anomaly_jobs import new_run_id, read_anomalies_json
 from accesslens.plans.ingest_jobs import read_curated
 from accesslens.plans.metrics_jobs import read_window_metrics
 from accesslens.plans.reports import resolve_as_of
-from accesslens.schemas import RAW_LOG_SCHEMA
+from accesslens.schemas import (
+    CURATED_LOG_SCHEMA,
+    ENDPOINT_WINDOW_METRICS_SCHEMA,
+    RAW_LOG_SCHEMA,
+)
 from accesslens.session import configure_session, scratch_path
 from accesslens.sources.tables import (
     LOG_MESSAGES,
+    is_directory,
     RAW_LOGS,
     read_access_logs,
     read_centres,
@@ -39,6 +44,13 @@ from accesslens.streaming import jobs
 RUN_TO_END = {"availableNow": True}
 
 
+def _sink(spark: SparkSession, out: str, read, schema) -> DataFrame:
+    """The sink read back; empty when no batch ever ran (an empty topic)."""
+    if not is_directory(spark, out):
+        return spark.createDataFrame([], schema)
+    return read(spark, out)
+
+
 def _paths(spark: SparkSession, name: str, output_dir, checkpoint_dir) -> tuple[str, str]:
     return (
         output_dir or scratch_path(spark, name),
@@ -63,7 +75,7 @@ def ingest_log_stream_job(
     messages = _messages(spark, tables_dir, max_files_per_trigger)
     query = jobs.start_raw_ingest(messages, out, ckpt, RUN_TO_END)
     query.awaitTermination()
-    return spark.read.schema(RAW_LOG_SCHEMA).parquet(out)
+    return _sink(spark, out, lambda s_, p: s_.read.schema(RAW_LOG_SCHEMA).parquet(p), RAW_LOG_SCHEMA)
 
 
 def stream_curated_logs_job(
@@ -78,7 +90,7 @@ def stream_curated_logs_job(
     messages = _messages(spark, tables_dir, max_files_per_trigger)
     query = jobs.start_curation(messages, out, ckpt, RUN_TO_END)
     query.awaitTermination()
-    return read_curated(spark, out)
+    return _sink(spark, out, read_curated, CURATED_LOG_SCHEMA)
 
 
 def stream_curate_raw_logs_job(
@@ -94,7 +106,7 @@ def stream_curate_raw_logs_job(
     raw = stream_table(spark, tables_dir, RAW_LOGS, max_files_per_trigger)
     query = jobs.start_raw_curation(raw, out, ckpt, RUN_TO_END)
     query.awaitTermination()
-    return read_curated(spark, out)
+    return _sink(spark, out, read_curated, CURATED_LOG_SCHEMA)
 
 
 def stream_endpoint_window_metrics_job(
@@ -109,9 +121,13 @@ def stream_endpoint_window_metrics_job(
     curated = ingest.curate_messages(_messages(spark, tables_dir, max_files_per_trigger))
     query = jobs.start_endpoint_metrics(curated, out, ckpt, RUN_TO_END)
     query.awaitTermination()
-    return read_window_metrics(spark, out)
+    return _sink(spark, out, read_window_metrics, ENDPOINT_WINDOW_METRICS_SCHEMA)
 
 
+ANOMALY_RECORD_SCHEMA = (
+    "window_start TIMESTAMP, window_end TIMESTAMP, ip STRING, request_count BIGINT, "
+    "avg_response_time DOUBLE, distance DOUBLE, run_id STRING"
+)
 FEATURE_SCHEMA = (
     "window_start TIMESTAMP, window_end TIMESTAMP, ip STRING, "
     "request_count BIGINT, avg_response_time DOUBLE"
@@ -130,7 +146,7 @@ def stream_ip_window_features_job(
     curated = ingest.curate_messages(_messages(spark, tables_dir, max_files_per_trigger))
     query = jobs.start_ip_features(curated, out, ckpt, RUN_TO_END)
     query.awaitTermination()
-    return spark.read.schema(FEATURE_SCHEMA).parquet(out)
+    return _sink(spark, out, lambda s_, p: s_.read.schema(FEATURE_SCHEMA).parquet(p), FEATURE_SCHEMA)
 
 
 def late_rows_dropped_job(
@@ -152,8 +168,7 @@ def late_rows_dropped_job(
     query = jobs.start_ip_features(curated, out, ckpt, RUN_TO_END)
     query.awaitTermination()
     emitted = (
-        spark.read.schema(FEATURE_SCHEMA)
-        .parquet(out)
+        _sink(spark, out, lambda s_, p: s_.read.schema(FEATURE_SCHEMA).parquet(p), FEATURE_SCHEMA)
         .agg(F.coalesce(F.sum("request_count"), F.lit(0)).alias("n"))
         .first()["n"]
     )
@@ -189,7 +204,7 @@ def stream_anomaly_scoring_job(
         curated, centres, out, ckpt, run_id or new_run_id(), threshold, trigger=RUN_TO_END
     )
     query.awaitTermination()
-    return read_anomalies_json(spark, out)
+    return _sink(spark, out, read_anomalies_json, ANOMALY_RECORD_SCHEMA)
 
 
 def anomaly_detection_service_job(
@@ -217,4 +232,4 @@ def anomaly_detection_service_job(
         curated, centres, out, ckpt, run_id or new_run_id(), threshold, trigger=RUN_TO_END
     )
     query.awaitTermination()
-    return read_anomalies_json(spark, out)
+    return _sink(spark, out, read_anomalies_json, ANOMALY_RECORD_SCHEMA)

@@ -214,7 +214,12 @@ def checkpoint_watermark(spark: SparkSession, checkpoint_path: str):
     """
     import datetime as dt
 
-    entries = spark.read.text(f"{checkpoint_path.rstrip('/')}/offsets")
+    offsets = f"{checkpoint_path.rstrip('/')}/offsets"
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(offsets)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return None
+    entries = spark.read.text(offsets)
     millis = entries.agg(
         F.max(F.get_json_object("value", "$.batchWatermarkMs").cast("long")).alias("w")
     ).first()["w"]

@@ -225,3 +225,14 @@ def test_kafka_reader_carries_its_options(spark):
     plan = stream._jdf.queryExecution().logical().toString()
     for text in ("kafka", "broker-1:9092", "web-logs", "earliest", "1000", "64"):
         assert text in plan
+
+
+def test_run_to_end_jobs_on_an_empty_topic_return_no_rows(spark, tmp_path):
+    from accesslens.plans import stream_jobs
+
+    tables = tmp_path / "tables"
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(str(tables / "log_messages.parquet"))
+    paths = dict(output_dir=str(tmp_path / "out"), checkpoint_dir=str(tmp_path / "ckpt"))
+    assert stream_jobs.ingest_log_stream_job(spark, str(tables), **paths).count() == 0
+    paths = dict(output_dir=str(tmp_path / "out2"), checkpoint_dir=str(tmp_path / "ckpt2"))
+    assert stream_jobs.late_rows_dropped_job(spark, str(tables), **paths).first()["dropped_rows"] == 0
