@@ -69,3 +69,11 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
     assert main(["top_ips", "--tables", sf0001, "--limit", "3", "--hours", "48"]) == 0
     assert "request_count" in capsys.readouterr().out
     assert "ip_metrics" in JOBS
+
+
+def test_command_line_saves_results(spark, sf0001, tmp_path):
+    from accesslens.__main__ import main
+
+    out = str(tmp_path / "top")
+    assert main(["top_ips", "--tables", sf0001, "--save", out]) == 0
+    assert spark.read.parquet(out).columns == ["rank", "ip", "request_count"]
