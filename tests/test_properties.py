@@ -240,3 +240,40 @@ def test_payload_typing_matches_an_independent_reading(spark, payloads):
             else:
                 assert g == w, (payload, name, g, w)
         assert (r["corrupt_record"] is not None) == bad, payload
+
+
+def _ip_sort_key(item):
+    ip, count = item
+    # Most requests first; then NULL, then addresses in code-point order.
+    return (-count, ip is not None, ip or "")
+
+
+client = st.sampled_from([None, "10.0.0.1", "10.0.0.10", "10.0.0.2", " 10.0.0.1", "unknown", "Z", "a", "é", "2001:db8::1"])
+log_row = st.tuples(client, st.integers(0, 3), st.integers(0, 86_399))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(log_row, min_size=1, max_size=80), st.integers(0, 6))
+def test_top_ips_match_a_brute_force_ranking(spark, rows, limit):
+    from collections import Counter
+
+    from accesslens.operators import traffic
+
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    full = [
+        (base + dt.timedelta(days=day, seconds=sec), ip, "/", None, 200, 0.1, None, (base + dt.timedelta(days=day)).date())
+        for ip, day, sec in rows
+    ]
+    logs = spark.createDataFrame(full, CURATED_LOG_SCHEMA)
+    as_of = base + dt.timedelta(days=4)
+    got = [(r["rank"], r["ip"], r["request_count"]) for r in traffic.top_ips(logs, as_of, 24 * 4, limit).collect()]
+    ranked = sorted(Counter(ip for ip, _, _ in rows).items(), key=_ip_sort_key)[:limit]
+    assert got == [(i + 1, ip, n) for i, (ip, n) in enumerate(ranked)]
+
+    per_day = traffic.top_ips_per_day(logs, limit).collect()
+    want = []
+    for day in sorted({d for _, d, _ in rows}):
+        counts = Counter(ip for ip, d, _ in rows if d == day)
+        for i, (ip, n) in enumerate(sorted(counts.items(), key=_ip_sort_key)[:limit]):
+            want.append(((base + dt.timedelta(days=day)).date(), i + 1, ip, n))
+    assert sorted(((r["event_date"], r["rank"], r["ip"], r["request_count"]) for r in per_day), key=str) == sorted(want, key=str)
