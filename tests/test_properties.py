@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -277,3 +278,50 @@ def test_top_ips_match_a_brute_force_ranking(spark, rows, limit):
         for i, (ip, n) in enumerate(sorted(counts.items(), key=_ip_sort_key)[:limit]):
             want.append(((base + dt.timedelta(days=day)).date(), i + 1, ip, n))
     assert sorted(((r["event_date"], r["rank"], r["ip"], r["request_count"]) for r in per_day), key=str) == sorted(want, key=str)
+
+
+metric_row = st.tuples(
+    st.sampled_from([None, "/", "/a", "/a?q=1", " /a"]),
+    st.integers(0, 3 * 3600),
+    st.one_of(st.none(), st.floats(-1.0, 10.0, allow_nan=False)),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(metric_row, min_size=1, max_size=60), st.integers(0, 3 * 3600), st.integers(0, 2))
+def test_endpoint_rollup_matches_a_brute_force_sum(spark, rows, as_of_second, hours):
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    full = [
+        (base + dt.timedelta(seconds=s), "10.0.0.1", ep, None, 200, rt, None, base.date())
+        for ep, s, rt in rows
+    ]
+    logs = spark.createDataFrame(full, CURATED_LOG_SCHEMA)
+    windows = metrics.endpoint_window_metrics(logs)
+    assert windows.agg(F.sum("request_count")).first()[0] == len(rows)
+
+    as_of = base + dt.timedelta(seconds=as_of_second)
+    got = {r["endpoint"]: r for r in metrics.rollup_endpoint_metrics(windows, as_of, hours).collect()}
+    lo = as_of_second - hours * 3600
+    groups = {}
+    for ep, s, rt in rows:
+        start = s - s % 300
+        groups.setdefault((ep, start), []).append(rt)
+    want = {}
+    for (ep, start), rts in groups.items():
+        if start >= lo and start + 300 <= as_of_second:
+            known = [x for x in rts if x is not None]
+            want.setdefault(ep, []).append((len(rts), sum(known) if known else None, len(known)))
+    assert set(got) == set(want)
+    for ep, parts in want.items():
+        r = got[ep]
+        assert r["total_requests"] == sum(n for n, _, _ in parts)
+        means = [s_ / c for _, s_, c in parts if c]
+        if means:
+            assert r["avg_response_time"] == pytest.approx(sum(means) / len(means))
+        else:
+            assert r["avg_response_time"] is None
+        count = sum(c for _, _, c in parts)
+        if count:
+            assert r["weighted_avg_response_time"] == pytest.approx(sum(s_ for _, s_, c in parts if c) / count)
+        else:
+            assert r["weighted_avg_response_time"] is None
