@@ -106,10 +106,18 @@ def rollup_endpoint_metrics(
     )
 
 
-def write_window_metrics(metrics: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_window_metrics(
+    metrics: DataFrame, path: str, mode: str = "errorifexists", max_rows_per_file: int = 5_000_000
+) -> None:
     """Write window metrics as Parquet partitioned by ``event_date``.
 
     No shuffle is added: each task writes the dates it holds, and Spark
-    sorts by the partition column within the task before writing.
+    sorts by the partition column within the task before writing; files
+    are cut at ``max_rows_per_file`` rows.
     """
-    metrics.write.mode(mode).partitionBy("event_date").parquet(path)
+    (
+        metrics.write.mode(mode)
+        .option("maxRecordsPerFile", str(max_rows_per_file))
+        .partitionBy("event_date")
+        .parquet(path)
+    )

@@ -17,9 +17,21 @@ from accesslens.sources import topic
 from accesslens.sources.tables import read_access_logs, read_log_messages, read_raw_logs
 
 
-def write_curated(curated: DataFrame, path: str, mode: str = "errorifexists") -> None:
+# Rows per written file: a task holding a busy day writes several files of
+# bounded size instead of one very large one.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
+def write_curated(
+    curated: DataFrame, path: str, mode: str = "errorifexists", max_rows_per_file: int = MAX_ROWS_PER_FILE
+) -> None:
     """Write curated log rows as Parquet partitioned by UTC ``event_date``."""
-    curated.write.mode(mode).partitionBy("event_date").parquet(path)
+    (
+        curated.write.mode(mode)
+        .option("maxRecordsPerFile", str(max_rows_per_file))
+        .partitionBy("event_date")
+        .parquet(path)
+    )
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:

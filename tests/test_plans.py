@@ -77,3 +77,17 @@ def test_command_line_saves_results(spark, sf0001, tmp_path):
     out = str(tmp_path / "top")
     assert main(["top_ips", "--tables", sf0001, "--save", out]) == 0
     assert spark.read.parquet(out).columns == ["rank", "ip", "request_count"]
+
+
+def test_written_files_are_cut_at_the_row_cap(spark, sf001, tmp_path):
+    import pyarrow.parquet as pq
+
+    from accesslens.operators import ingest
+    from accesslens.sources.tables import read_raw_logs
+
+    out = tmp_path / "curated"
+    curated = ingest.curate_raw_logs(read_raw_logs(spark, sf001)).coalesce(1)
+    ingest_jobs.write_curated(curated, str(out), max_rows_per_file=100)
+    per_file = [pq.read_metadata(p).num_rows for p in out.glob("event_date=*/*.parquet")]
+    assert per_file and max(per_file) <= 100
+    assert sum(per_file) == curated.count()
