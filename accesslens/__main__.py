@@ -27,6 +27,7 @@ JOBS = {
     "ip_window_activity": reports.ip_window_activity_report,
     "failed_signin_bursts": reports.failed_signin_bursts_report,
     "status_classes_by_endpoint": reports.status_classes_by_endpoint_report,
+    "bytes_sent_by_endpoint": reports.bytes_sent_by_endpoint_report,
     "parse_log_messages": ingest_jobs.parse_log_messages_job,
     "quarantine_malformed_messages": ingest_jobs.quarantine_malformed_messages_job,
     "curate_raw_logs": ingest_jobs.curate_raw_logs_job,

@@ -244,3 +244,18 @@ def status_classes_by_endpoint(
         in_class(500).alias("status_5xx"),
     )
     return counts.withColumn("error_rate", _rate(F.col("status_5xx"), F.col("requests")))
+
+
+def bytes_sent_by_endpoint(logs: DataFrame, as_of: dt.datetime | str, hours: int = 24) -> DataFrame:
+    """Response volume per endpoint over the look-back.
+
+    ``requests`` counts rows; ``bytes_sent``, ``avg_bytes_sent`` and
+    ``max_bytes_sent`` cover the rows with a known size.
+    """
+    in_range = logs.where(in_lookback(F.col("timestamp"), as_of, hours))
+    return in_range.groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.col("bytes_sent").cast("bigint")).alias("bytes_sent"),
+        F.avg("bytes_sent").alias("avg_bytes_sent"),
+        F.max("bytes_sent").alias("max_bytes_sent"),
+    )

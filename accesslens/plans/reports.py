@@ -111,3 +111,11 @@ def status_classes_by_endpoint_report(
     """Status-class counts and 5xx rate per endpoint over the look-back."""
     logs = _logs(spark, tables_dir)
     return traffic.status_classes_by_endpoint(logs, resolve_as_of(logs, as_of), hours)
+
+
+def bytes_sent_by_endpoint_report(
+    spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24
+) -> DataFrame:
+    """Response volume per endpoint over the look-back."""
+    logs = _logs(spark, tables_dir)
+    return traffic.bytes_sent_by_endpoint(logs, resolve_as_of(logs, as_of), hours)

@@ -143,3 +143,19 @@ def test_status_classes_by_endpoint(logs):
     assert root["error_rate"] == pytest.approx(25.0)
     about = got["/about"]
     assert (about["requests"], about["status_2xx"], about["status_5xx"], about["error_rate"]) == (3, 2, 0, 0.0)
+
+
+def test_bytes_sent_by_endpoint(spark):
+    from accesslens.schemas import CURATED_LOG_SCHEMA
+    from helpers import ts
+
+    rows = [
+        (ts("2023-01-01 00:10:00"), "a", "/x", None, 200, 0.1, 100, ts("2023-01-01 00:00:00").date()),
+        (ts("2023-01-01 00:11:00"), "a", "/x", None, 200, 0.1, 300, ts("2023-01-01 00:00:00").date()),
+        (ts("2023-01-01 00:12:00"), "b", "/x", None, 200, 0.1, None, ts("2023-01-01 00:00:00").date()),
+        (ts("2023-01-01 00:13:00"), "b", None, None, 200, 0.1, 2**31 - 1, ts("2023-01-01 00:00:00").date()),
+        (ts("2023-01-01 00:14:00"), "b", None, None, 200, 0.1, 2**31 - 1, ts("2023-01-01 00:00:00").date()),
+    ]
+    logs = spark.createDataFrame(rows, CURATED_LOG_SCHEMA)
+    got = {r["endpoint"]: tuple(r)[1:] for r in traffic.bytes_sent_by_endpoint(logs, AS_OF, 1).collect()}
+    assert got == {"/x": (3, 400, 200.0, 300), None: (2, 2 * (2**31 - 1), float(2**31 - 1), 2**31 - 1)}
