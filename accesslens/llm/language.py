@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 ORDER = 4
 #: Digits, punctuation and other ASCII signs say nothing of the language and read as one space.
 _FOLD = bytes(b if 97 <= b < 123 or b > 127 else 32 for b in range(256))
+_GAP = bytes(ORDER)
 _SLICE_BYTES = 1_000_000
 
 
@@ -36,8 +37,12 @@ def _codes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _prepare(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Letters of all texts as one byte array, each text after a space, and where each begins."""
-    folded = [b" " + b" ".join((t or "").lower().encode().translate(_FOLD).split()) for t in texts]
+    """Letters of all texts as one byte array, and where each begins.
+
+    A text starts with a gap of NUL bytes, which no text holds, so that no
+    context reaches into the text before it, and then a space.
+    """
+    folded = [_GAP + b" " + b" ".join((t or "").lower().encode().translate(_FOLD).split()) for t in texts]
     starts = np.cumsum([0, *map(len, folded)])
     return np.frombuffer(b"".join(folded), np.uint8), starts
 
@@ -52,7 +57,9 @@ def _counts(texts: DataFrame, group: str) -> DataFrame:
             for name in set(groups):
                 data, _ = _prepare([rows[i] for i in np.flatnonzero(groups == name)])
                 for length in range(1, ORDER + 2):
-                    code, n = np.unique(_codes(data, length)[length - 1 :], return_counts=True)
+                    codes = _codes(data, length)
+                    whole = (data > 0) & (codes >> np.uint64(8 * (length - 1)) > 0)
+                    code, n = np.unique(codes[whole], return_counts=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([name] * len(n), pa.string()), pa.array(np.full(len(n), length, np.int32)), pa.array(code.astype(np.int64)), pa.array(n)],
                         [group, "length", "code", "n"],
@@ -73,7 +80,9 @@ class LanguageModel:
 
     def cost(self, data: np.ndarray, length: int = ORDER + 1) -> np.ndarray:
         """Bits of each position's byte after the ``length - 1`` bytes before it, one column a language."""
-        return self._cost(_codes(data, ORDER + 1), length)
+        bits = self._cost(_codes(data, ORDER + 1), length)
+        bits[data == 0] = 0
+        return bits
 
     def _cost(self, codes: np.ndarray, length: int) -> np.ndarray:
         if length == 0:
