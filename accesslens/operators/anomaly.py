@@ -7,7 +7,7 @@ distance to every centre and keeps the nearest, inside one projection. No
 join, no shuffle and no Python run per row; the same plan scores a batch
 table or a stream.
 
-Training uses Spark ML's distributed k-means, then polishes the result with
+Training uses Spark ML's distributed k-means, then continues with
 Lloyd steps (assign to nearest, move to the mean) run as DataFrame
 aggregates until the assignment no longer changes, so the centres returned
 are exactly the means of the rows nearest to them.
@@ -182,31 +182,50 @@ def _lloyd_step(points: DataFrame, centres: list[Centre]) -> list[tuple[int, flo
     return sorted((int(r["_cid"]), float(r["x"]), float(r["y"]), int(r["n"])) for r in rows)
 
 
-def _settled(before: list[Centre], after: list[Centre], rel: float = 1e-12) -> bool:
+def _ordered(positions) -> list[Centre]:
+    """Distinct positions as centres, numbered from 0 in ascending order."""
+    return [Centre(i, x, y) for i, (x, y) in enumerate(sorted(set(positions)))]
+
+
+def _same(a: float, b: float, rel: float = 1e-12) -> bool:
+    return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
+
+
+def _settled(before: list[Centre], after: list[Centre]) -> bool:
     """True when no centre moved beyond float noise and none vanished."""
-    if [c.cluster_id for c in before] != [c.cluster_id for c in after]:
-        return False
-    for a, b in zip(before, after):
-        for u, v in ((a.request_count, b.request_count), (a.avg_response_time, b.avg_response_time)):
-            if abs(u - v) > rel * max(1.0, abs(u), abs(v)):
-                return False
-    return True
+    return len(before) == len(after) and all(
+        _same(a.request_count, b.request_count) and _same(a.avg_response_time, b.avg_response_time)
+        for a, b in zip(before, after)
+    )
+
+
+def _filled(points: DataFrame, centres: list[Centre], k: int) -> list[Centre]:
+    """Add the point farthest from every centre until there are ``k`` centres or no other point."""
+    while len(centres) < k:
+        distance = nearest_centre(centres).getField("distance")
+        far = points.agg(F.max(F.struct(distance.alias("d"), *FEATURE_COLUMNS)).alias("far")).first()["far"]
+        if _same(far["d"], 0.0):
+            break
+        centres = _ordered(
+            [*((c.request_count, c.avg_response_time) for c in centres), (far["request_count"], far["avg_response_time"])]
+        )
+    return centres
 
 
 def train(
     features: DataFrame,
     k: int = DEFAULT_K,
     seed: int = DEFAULT_SEED,
-    max_iter: int = 20,
-    tol: float = 1e-4,
-    polish_steps: int = 50,
+    max_iter: int = 300,
 ) -> DataFrame:
     """Fit k-means centres on (request_count, avg_response_time).
 
     Returns one row per centre, ``cluster_id`` from 0 in ascending order of
     (request_count, avg_response_time), with ``size``, the number of
     training rows nearest to it. Fewer than ``k`` rows come back only when
-    there are fewer distinct points. An empty training set is an error.
+    there are fewer distinct points. Training ends when every centre is the
+    mean of the rows nearest to it; ``max_iter`` bounds only the first fit
+    that this starts from. An empty training set is an error.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -226,21 +245,18 @@ def train(
     try:
         if points.isEmpty():
             raise ValueError("no training rows: the look-back holds no placeable features")
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-10, featuresCol="features").fit(
             points
         )
-        centres = [
-            Centre(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())
-        ]
-        sizes = _lloyd_step(points, centres)
-        for _ in range(polish_steps):
-            moved = [Centre(cid, x, y) for cid, x, y, _ in sizes]
+        centres = _ordered((float(c[0]), float(c[1])) for c in model.clusterCenters())
+        while True:
+            centres = _filled(points, centres, k)
+            sizes = _lloyd_step(points, centres)
+            moved = _ordered((x, y) for _, x, y, _ in sizes)
             if _settled(centres, moved):
                 break
             centres = moved
-            sizes = _lloyd_step(points, centres)
-        ordered = sorted(sizes, key=lambda s: (s[1], s[2]))
-        result = [(i, x, y, n) for i, (_, x, y, n) in enumerate(ordered)]
+        result = [(i, x, y, n) for i, (_, x, y, n) in enumerate(sizes)]
     finally:
         points.unpersist()
     return spark.createDataFrame(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,3 +172,28 @@ def test_export_writes_one_json_object_per_anomaly_per_run(spark, sf001, tmp_pat
         assert all(len(o["window"]["start"]) == len("2026-03-02T10:00:00.000000Z") for o in objects)
     with pytest.raises(Exception):
         anomaly_jobs.export_anomalies_json_job(spark, sf001, run_id="run-a", output_dir=out)
+
+
+def _check_laws(spark, points, k):
+    """Every centre is the mean of the rows nearest to it, and sizes count them."""
+    features = spark.createDataFrame(points, "request_count long, avg_response_time double")
+    model = anomaly.train(features, k=k).collect()
+    centres = np.array([(r["request_count"], r["avg_response_time"]) for r in model])
+    data = np.array(points, float)
+    nearest = ((data[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    for i, row in enumerate(model):
+        assert row["size"] == (nearest == i).sum() > 0
+        assert np.allclose(data[nearest == i].mean(axis=0), centres[i], rtol=1e-9)
+    return len(model)
+
+
+def test_every_distinct_point_can_be_a_centre(spark):
+    points = [(1, 0.1), (1, 0.2), (2, 0.1), (50, 3.0), (51, 0.3)] * 4
+    assert _check_laws(spark, points, 5) == 5
+    assert _check_laws(spark, points, 8) == 5
+
+
+def test_training_goes_on_until_centres_settle(spark):
+    rng = np.random.default_rng(0)
+    points = [(int(a), float(b)) for a, b in zip(rng.integers(0, 100, 20_000), rng.uniform(0, 100, 20_000))]
+    assert _check_laws(spark, points, 8) == 8
