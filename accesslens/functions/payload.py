@@ -94,12 +94,20 @@ def with_log_fields(df: DataFrame, value: str = "value", reason: bool = False) -
     also ``payload_text`` and ``malformed_reason`` (NULL when the payload is
     fine). Intermediate columns are dropped.
     """
-    parsed = df.withColumn(_TEXT, F.col(value).cast("string")).withColumn(
-        _VARIANT, F.try_parse_json(F.col(_TEXT))
-    )
+    # JSON lets an object repeat a key; by default the parser refuses it.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after one whole value and ignores what follows. Wrapped
+    # as the first of exactly two array elements, text after an object shows.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(_TEXT), F.lit(",0]")))
+    parsed = df.withColumn(_TEXT, F.col(value).cast("string")).withColumn(_VARIANT, wrapped)
     # One cast of the object to a struct of variants finds all seven keys in
     # a single pass; it is NULL exactly when the payload is not an object.
-    fields = parsed.withColumn(_FIELDS, F.try_variant_get(F.col(_VARIANT), "$", _FIELDS_TYPE))
+    alone = (
+        F.rlike(F.col(_TEXT), F.lit(r"\}\s*$"))
+        & F.try_variant_get(F.col(_VARIANT), "$[1]", "int").isNotNull()
+        & F.schema_of_variant(F.try_variant_get(F.col(_VARIANT), "$[2]", "variant")).isNull()
+    )
+    fields = parsed.withColumn(_FIELDS, F.when(alone, F.try_variant_get(F.col(_VARIANT), "$[0]", _FIELDS_TYPE)))
     looked_up = fields.select(
         "*",
         F.col(_FIELDS).isNotNull().alias(_OBJECT),

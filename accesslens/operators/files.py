@@ -143,6 +143,21 @@ def _open(content: bytes) -> pq.ParquetFile:
     return pq.ParquetFile(io.BytesIO(content))
 
 
+def _fitted(column: pa.Array, kind: pa.DataType) -> pa.Array:
+    """``column`` as ``kind``; single values that do not fit it become NULL."""
+    try:
+        return column.cast(kind)
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return pa.array([_fitted_value(value, kind) for value in column], kind)
+
+
+def _fitted_value(value: pa.Scalar, kind: pa.DataType):
+    try:
+        return value.cast(kind).as_py()
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return None
+
+
 def _aligned(batch: pa.RecordBatch) -> pa.RecordBatch:
     """A decoded batch with the combined columns, missing ones as NULL."""
     columns = []
@@ -151,7 +166,7 @@ def _aligned(batch: pa.RecordBatch) -> pa.RecordBatch:
         if index < 0:
             columns.append(pa.nulls(batch.num_rows, type=field.type))
         else:
-            columns.append(batch.column(index).cast(field.type))
+            columns.append(_fitted(batch.column(index), field.type))
     return pa.RecordBatch.from_arrays(columns, schema=_ROW_ARROW_SCHEMA)
 
 
@@ -161,7 +176,6 @@ def _check_file(content: bytes) -> tuple[str, int | None, str | None]:
         handle = _open(content)
         n_rows = 0
         for batch in handle.iter_batches(batch_size=_READ_BATCH_ROWS):
-            _aligned(batch)
             n_rows += batch.num_rows
     except Exception as exc:  # any failure to decode means unreadable
         message = f"{type(exc).__name__}: {exc}".strip()
@@ -256,7 +270,8 @@ def union_part_files(files: DataFrame, directory: str = DEFAULT_DIRECTORY) -> Da
     """All rows of every readable part file, columns aligned by name.
 
     Unreadable files are skipped (the audit reports them); rows keep their
-    values and repeats; ``trace_id`` is NULL for files without it.
+    repeats and values, except that a value which does not fit its column's
+    type, such as text in ``status_code``, becomes NULL; ``trace_id`` is NULL for files without it.
     """
     return _tagged_rows(files, directory, None).select(*ROW_COLUMNS)
 

@@ -157,3 +157,17 @@ def test_live_folder_preview_matches_the_listing_preview(spark, landed, tmp_path
     stored = files.preview_part_files(landed, FOLDER, n=5)
     assert live.columns == stored.columns
     assert live.exceptAll(stored).count() == 0 and stored.exceptAll(live).count() == 0
+
+
+def test_values_that_fit_no_column_leave_a_file_readable(spark):
+    """Both files are made up: one has text in a number column, one a number over 32 bits."""
+    tables = {
+        "text": pa.table({"ip": ["a", "b"], "status_code": ["200", "teapot"]}),
+        "wide": pa.table({"ip": ["c", "d"], "bytes_sent": [5, 3_000_000_000]}),
+    }
+    rows = [(f"{FOLDER}part-{n}.parquet", dt.datetime(2026, 3, 2), 1, _parquet(t)) for n, t in tables.items()]
+    listing = spark.createDataFrame(rows, LANDED_FILE_SCHEMA)
+    assert {r["status"] for r in files.audit_part_files(listing, FOLDER).collect()} == {"ok"}
+    combined = {r["ip"]: (r["status_code"], r["bytes_sent"]) for r in files.union_part_files(listing, FOLDER).collect()}
+    assert combined == {"a": (200, None), "b": (None, None), "c": (None, 5), "d": (None, None)}
+    assert files.preview_part_files(listing, FOLDER, n=1).count() == 2

@@ -33,6 +33,12 @@ CASES = [
     ("10.0.0.1 - - [02/Mar/2026:10:00:00 +0000] \"GET / HTTP/1.1\" 200 512", (None,) * 7, "not_json_object"),
     ('{"timestamp": "2026-03-02T10:00:00Z", "ip": "10.', (None,) * 7, "not_json_object"),
     ('[{"ip": "10.0.0.1"}]', (None,) * 7, "not_json_object"),
+    ('{"x": 1, "x": 2, "ip": "a"}', (None, "a", None, None, None, None, None), None),
+    ('{"status_code": 200}{"ip": "z"}', (None,) * 7, "not_json_object"),
+    ('{"status_code": 200}, {"ip": "z"}', (None,) * 7, "not_json_object"),
+    ('{"status_code": 200} trailing', (None,) * 7, "not_json_object"),
+    ('{"status_code": 200}]', (None,) * 7, "not_json_object"),
+    (' {"status_code": 200} \n', (None, None, None, None, 200, None, None), None),
     ("{}", (None,) * 7, None),
     ("", (None,) * 7, None),
     (None, (None,) * 7, None),
