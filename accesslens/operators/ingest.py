@@ -45,29 +45,38 @@ def parse_messages(messages: DataFrame, keep_position: bool = True) -> DataFrame
     """
     if not keep_position:
         return payload.with_log_fields(messages).select(*payload.log_field_columns())
-    parsed = payload.with_log_fields(messages, reason=True)
-    corrupt = F.when(F.col("malformed_reason").isNotNull(), F.col("payload_text"))
-    return parsed.select(
-        "partition", "offset", *payload.log_field_columns(), corrupt.alias("corrupt_record")
-    )
+    return check_messages(messages).drop("reason")
 
 
-def quarantine_messages(messages: DataFrame) -> DataFrame:
-    """Malformed messages only: position, payload text and the reason.
+def check_messages(messages: DataFrame) -> DataFrame:
+    """Position, the seven fields, ``corrupt_record`` and ``reason`` of every message.
 
-    ``not_json_object`` when the payload is not a JSON object; ``bad_field``
-    when a present, non-null field holds a value its type rejects. NULL and
-    empty payloads are not malformed and are not returned.
+    ``reason`` is ``not_json_object`` when the payload is not a JSON object
+    and ``bad_field`` when a present, non-null field holds a value its type
+    rejects; ``corrupt_record`` is then the payload text. Both are NULL for
+    other messages, NULL and empty payloads among them.
     """
     parsed = payload.with_log_fields(messages, reason=True)
+    corrupt = F.when(F.col("malformed_reason").isNotNull(), F.col("payload_text"))
     flagged = parsed.select(
         "partition",
         "offset",
-        F.col("payload_text").alias("value"),
+        *payload.log_field_columns(),
+        corrupt.alias("corrupt_record"),
         F.col("malformed_reason").alias("reason"),
     )
-    checked = _observed(flagged, "payload_checks", F.count("reason").alias("malformed"))
-    return checked.where(F.col("reason").isNotNull())
+    return _observed(flagged, "payload_checks", F.count("reason").alias("malformed"))
+
+
+def quarantined(checked: DataFrame) -> DataFrame:
+    """The malformed ones of ``check_messages``: position, payload text and reason."""
+    malformed = checked.where(F.col("reason").isNotNull())
+    return malformed.select("partition", "offset", F.col("corrupt_record").alias("value"), "reason")
+
+
+def quarantine_messages(messages: DataFrame) -> DataFrame:
+    """Malformed messages only: position, payload text and the reason."""
+    return quarantined(check_messages(messages))
 
 
 def curate_raw_logs(raw: DataFrame) -> DataFrame:

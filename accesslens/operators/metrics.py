@@ -111,12 +111,12 @@ def write_window_metrics(
 ) -> None:
     """Write window metrics as Parquet partitioned by ``event_date``.
 
-    No shuffle is added: each task writes the dates it holds, and Spark
-    sorts by the partition column within the task before writing; files
-    are cut at ``max_rows_per_file`` rows.
+    Rows are rebalanced by date first, so a date is written by few tasks and
+    a busy one is still split; files are cut at ``max_rows_per_file`` rows.
     """
     (
-        metrics.write.mode(mode)
+        metrics.hint("rebalance", "event_date")
+        .write.mode(mode)
         .option("maxRecordsPerFile", str(max_rows_per_file))
         .partitionBy("event_date")
         .parquet(path)

@@ -104,6 +104,10 @@ def ip_metrics_all_ips(logs: DataFrame, as_of: dt.datetime | str, hours: int = 2
     return in_range.groupBy("ip").agg(*_client_measures())
 
 
+# Parts of a day's clients that are ranked apart before the day is.
+_DAY_SLICES = 64
+
+
 def _busiest_order() -> list[Column]:
     # Most requests first; ties by ip in code-point order, NULL first.
     return [F.col("request_count").desc(), F.col("ip").asc_nulls_first()]
@@ -130,14 +134,17 @@ def top_ips(
 def top_ips_per_day(logs: DataFrame, limit: int = 10) -> DataFrame:
     """The ``limit`` busiest clients of each UTC day, ranked within the day.
 
-    The ``rank <= limit`` filter on ``row_number`` lets Spark insert a
-    partial per-day group limit before the shuffle, so each task sends at
-    most ``limit`` rows per day onward, however many clients a day has.
+    Clients are first ranked within slices of a day, so that no task sees
+    all clients of a day and at most ``limit`` of each slice reach the final
+    ranking, however large ``limit`` is.
     """
     check_non_negative("limit", limit)
     counts = logs.groupBy("event_date", "ip").agg(F.count(F.lit(1)).alias("request_count"))
+    sliced = counts.withColumn("_slice", F.pmod(F.xxhash64("ip"), F.lit(_DAY_SLICES)))
+    by_slice = Window.partitionBy("event_date", "_slice").orderBy(*_busiest_order())
+    best = sliced.withColumn("_place", F.row_number().over(by_slice)).where(F.col("_place") <= limit)
     by_day = Window.partitionBy("event_date").orderBy(*_busiest_order())
-    ranked = counts.withColumn("rank", F.row_number().over(by_day).cast("int"))
+    ranked = best.withColumn("rank", F.row_number().over(by_day).cast("int"))
     return ranked.where(F.col("rank") <= limit).select("event_date", "rank", "ip", "request_count")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ def write_anomalies_json(anomalies: DataFrame, output_dir: str, run_id: str) ->
     ``distance`` and ``run_id``. A run never writes into another run's
     folder, and reusing a run id fails instead of mixing two runs.
     """
-    path = f"{output_dir.rstrip('/')}/run_id={run_id}"
+    path = f"{output_dir.rstrip('/')}/run_id={quote(run_id, safe='')}"
     rows = anomalies.select(
         F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end")).alias(
             "window"
@@ -88,6 +89,7 @@ def write_anomalies_json(anomalies: DataFrame, output_dir: str, run_id: str) ->
         rows.write.mode("errorifexists")
         .option("timestampFormat", EXPORT_TIME_FORMAT)
         .option("timeZone", "UTC")
+        .option("ignoreNullFields", "false")
         # The folder holds the anomaly files only, no _SUCCESS marker.
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .json(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import ingest
-from accesslens.schemas import CURATED_LOG_SCHEMA
+from accesslens.schemas import CURATED_LOG_SCHEMA, LOG_FIELDS
 from accesslens.session import scratch_path, configure_session
 from accesslens.sources import topic
 from accesslens.sources.tables import read_access_logs, read_log_messages, read_raw_logs
@@ -25,9 +25,14 @@ MAX_ROWS_PER_FILE = 5_000_000
 def write_curated(
     curated: DataFrame, path: str, mode: str = "errorifexists", max_rows_per_file: int = MAX_ROWS_PER_FILE
 ) -> None:
-    """Write curated log rows as Parquet partitioned by UTC ``event_date``."""
+    """Write curated log rows as Parquet partitioned by UTC ``event_date``.
+
+    Rows are rebalanced by date first, so a date is written by few tasks and
+    a busy one is still split over several.
+    """
     (
-        curated.write.mode(mode)
+        curated.hint("rebalance", "event_date")
+        .write.mode(mode)
         .option("maxRecordsPerFile", str(max_rows_per_file))
         .partitionBy("event_date")
         .parquet(path)
@@ -58,11 +63,15 @@ def quarantine_malformed_messages_job(
     with their reason. Returns the quarantine table read back.
     """
     configure_session(spark)
-    messages = read_log_messages(spark, tables_dir)
     quarantine_dir = quarantine_dir or scratch_path(spark, "quarantine")
     raw_dir = raw_dir or scratch_path(spark, "raw-logs")
-    ingest.parse_messages(messages, keep_position=False).write.parquet(raw_dir)
-    ingest.quarantine_messages(messages).write.parquet(quarantine_dir)
+    # Stored once, so that the two outputs do not parse the topic twice.
+    checked_dir = scratch_path(spark, "checked-messages")
+    checked = ingest.check_messages(read_log_messages(spark, tables_dir))
+    checked.write.parquet(checked_dir)
+    checked = spark.read.schema(checked.schema).parquet(checked_dir)
+    checked.select(*LOG_FIELDS).write.parquet(raw_dir)
+    ingest.quarantined(checked).write.parquet(quarantine_dir)
     return spark.read.schema(
         "partition INT, offset BIGINT, value STRING, reason STRING"
     ).parquet(quarantine_dir)

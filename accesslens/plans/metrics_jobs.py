@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accesslens.functions.lookback import in_lookback
 from accesslens.operators import ingest, metrics
 from accesslens.plans.reports import resolve_as_of
 from accesslens.schemas import ENDPOINT_WINDOW_METRICS_SCHEMA
@@ -86,4 +87,6 @@ def endpoint_metrics_from_logs_job(
     configure_session(spark)
     logs = read_access_logs(spark, tables_dir)
     as_of = resolve_as_of(logs, as_of)
-    return metrics.rollup_endpoint_metrics(metrics.endpoint_window_metrics(logs), as_of, hours)
+    # Windows wholly inside the look-back hold only rows inside it, so the rows can go first.
+    recent = logs.where(in_lookback(F.col("timestamp"), as_of, hours))
+    return metrics.rollup_endpoint_metrics(metrics.endpoint_window_metrics(recent), as_of, hours)

@@ -5,6 +5,10 @@ needs with declared schemas and returns a lazy DataFrame. ``as_of``
 defaults to the newest event time in the request log, so that a report
 without arguments describes the last ``hours`` of recorded traffic and can
 be repeated; pass an explicit instant for any other period.
+
+``skip_dates=True`` lets a look-back skip whole ``event_date`` partitions.
+Use it for tables this library wrote, where ``event_date`` is the UTC date
+of the event time; other tables may disagree and lose rows.
 """
 
 from __future__ import annotations
@@ -31,20 +35,27 @@ def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_access_logs(spark, tables_dir)
 
 
+def _lookback(spark: SparkSession, tables_dir: str, as_of, hours: int, skip_dates: bool):
+    """The request log to look back over, and the instant the period ends."""
+    logs = _logs(spark, tables_dir)
+    as_of = resolve_as_of(logs, as_of)
+    return (traffic.restrict_to_dates(logs, as_of, hours) if skip_dates else logs), as_of
+
+
 def lookback_logs_report(
-    spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24
+    spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24, skip_dates: bool = False
 ) -> DataFrame:
     """Request-log rows of the look-back period, all columns unchanged."""
-    logs = _logs(spark, tables_dir)
-    return traffic.lookback_logs(logs, resolve_as_of(logs, as_of), hours)
+    logs, as_of = _lookback(spark, tables_dir, as_of, hours, skip_dates)
+    return traffic.lookback_logs(logs, as_of, hours)
 
 
 def top_ips_report(
-    spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24, limit: int = 10
+    spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24, limit: int = 10, skip_dates: bool = False
 ) -> DataFrame:
     """The busiest clients of the look-back, most requests first."""
-    logs = _logs(spark, tables_dir)
-    return traffic.top_ips(logs, resolve_as_of(logs, as_of), hours, limit)
+    logs, as_of = _lookback(spark, tables_dir, as_of, hours, skip_dates)
+    return traffic.top_ips(logs, as_of, hours, limit)
 
 
 def top_ips_per_day_report(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
@@ -53,46 +64,44 @@ def top_ips_per_day_report(spark: SparkSession, tables_dir: str, limit: int = 10
 
 
 def ip_metrics_report(
-    spark: SparkSession, tables_dir: str, ip: str | None = None, as_of=None, hours: int = 24
+    spark: SparkSession, tables_dir: str, ip: str | None = None, as_of=None, hours: int = 24, skip_dates: bool = False
 ) -> DataFrame:
     """One client's look-back summary; without ``ip``, the busiest client's."""
-    logs = _logs(spark, tables_dir)
-    as_of = resolve_as_of(logs, as_of)
+    logs, as_of = _lookback(spark, tables_dir, as_of, hours, skip_dates)
     if ip is None:
         ip = traffic.busiest_ip(logs, as_of, hours) or ""
     return traffic.ip_metrics(logs, ip, as_of, hours)
 
 
 def ip_metrics_all_ips_report(
-    spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24
+    spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24, skip_dates: bool = False
 ) -> DataFrame:
     """The look-back summary of every active client."""
-    logs = _logs(spark, tables_dir)
-    return traffic.ip_metrics_all_ips(logs, resolve_as_of(logs, as_of), hours)
+    logs, as_of = _lookback(spark, tables_dir, as_of, hours, skip_dates)
+    return traffic.ip_metrics_all_ips(logs, as_of, hours)
 
 
 def response_time_stats_report(
-    spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24
+    spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24, skip_dates: bool = False
 ) -> DataFrame:
     """Response-time min, max, mean and standard deviation of the look-back."""
-    logs = _logs(spark, tables_dir)
-    return traffic.response_time_stats(logs, resolve_as_of(logs, as_of), hours)
+    logs, as_of = _lookback(spark, tables_dir, as_of, hours, skip_dates)
+    return traffic.response_time_stats(logs, as_of, hours)
 
 
 def response_time_stats_by_endpoint_report(
-    spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24
+    spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24, skip_dates: bool = False
 ) -> DataFrame:
     """Response-time statistics per endpoint over the look-back."""
-    logs = _logs(spark, tables_dir)
-    return traffic.response_time_stats_by_endpoint(logs, resolve_as_of(logs, as_of), hours)
+    logs, as_of = _lookback(spark, tables_dir, as_of, hours, skip_dates)
+    return traffic.response_time_stats_by_endpoint(logs, as_of, hours)
 
 
 def ip_window_activity_report(
-    spark: SparkSession, tables_dir: str, ip: str | None = None, as_of=None, hours: int = 24
+    spark: SparkSession, tables_dir: str, ip: str | None = None, as_of=None, hours: int = 24, skip_dates: bool = False
 ) -> DataFrame:
     """One client's five-minute activity; without ``ip``, the busiest client's."""
-    logs = _logs(spark, tables_dir)
-    as_of = resolve_as_of(logs, as_of)
+    logs, as_of = _lookback(spark, tables_dir, as_of, hours, skip_dates)
     if ip is None:
         ip = traffic.busiest_ip(logs, as_of, hours) or ""
     return traffic.ip_window_activity(logs, ip, as_of, hours)
@@ -106,16 +115,16 @@ def failed_signin_bursts_report(
 
 
 def status_classes_by_endpoint_report(
-    spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24
+    spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24, skip_dates: bool = False
 ) -> DataFrame:
     """Status-class counts and 5xx rate per endpoint over the look-back."""
-    logs = _logs(spark, tables_dir)
-    return traffic.status_classes_by_endpoint(logs, resolve_as_of(logs, as_of), hours)
+    logs, as_of = _lookback(spark, tables_dir, as_of, hours, skip_dates)
+    return traffic.status_classes_by_endpoint(logs, as_of, hours)
 
 
 def bytes_sent_by_endpoint_report(
-    spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24
+    spark: SparkSession, tables_dir: str, as_of=None, hours: int = 24, skip_dates: bool = False
 ) -> DataFrame:
     """Response volume per endpoint over the look-back."""
-    logs = _logs(spark, tables_dir)
-    return traffic.bytes_sent_by_endpoint(logs, resolve_as_of(logs, as_of), hours)
+    logs, as_of = _lookback(spark, tables_dir, as_of, hours, skip_dates)
+    return traffic.bytes_sent_by_endpoint(logs, as_of, hours)

@@ -223,13 +223,19 @@ def anomaly_detection_service_job(
     """Train on the recent curated log, then score the live topic and save anomalies."""
     configure_session(spark)
     logs = read_access_logs(spark, tables_dir)
-    features = anomaly.training_features(logs, resolve_as_of(logs, as_of), training_hours)
-    model = anomaly.train(features, k=k, seed=seed)
-    centres = anomaly.centres_from_rows(model.collect())
     out, ckpt = _paths(spark, "anomalies", output_dir, checkpoint_dir)
-    curated = ingest.curate_messages(_messages(spark, tables_dir, max_files_per_trigger))
-    query = jobs.start_anomaly_scoring(
-        curated, centres, out, ckpt, run_id or new_run_id(), threshold, trigger=RUN_TO_END
+    query = jobs.start_detection_service(
+        logs,
+        _messages(spark, tables_dir, max_files_per_trigger),
+        out,
+        ckpt,
+        run_id or new_run_id(),
+        resolve_as_of(logs, as_of),
+        training_hours,
+        k,
+        seed,
+        threshold,
+        trigger=RUN_TO_END,
     )
     query.awaitTermination()
     return _sink(spark, out, read_anomalies_json, ANOMALY_RECORD_SCHEMA)

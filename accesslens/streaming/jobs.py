@@ -180,22 +180,38 @@ def start_anomaly_scoring(
     """Score closing client windows against ``centres``; append anomalies as JSON Lines."""
     features = anomaly.streaming_ip_window_features(curated)
     records = anomaly_records(anomaly.detect(features, centres, threshold), run_id)
-    options = {"timestampFormat": anomaly.EXPORT_TIME_FORMAT, "timeZone": "UTC"}
+    options = {"timestampFormat": anomaly.EXPORT_TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "false"}
     sink = _file_sink(records, output_path, checkpoint_path, fmt="json", options=options)
     return _start(sink, trigger, query_name)
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, per recent progress.
+def start_detection_service(
+    logs: DataFrame,
+    messages: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    run_id: str,
+    as_of,
+    training_hours: int = 24,
+    k: int = anomaly.DEFAULT_K,
+    seed: int = anomaly.DEFAULT_SEED,
+    threshold: float = anomaly.DEFAULT_THRESHOLD,
+    trigger: dict | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Train on the recent request log, then score a live message stream.
 
-    Spark counts rows reaching the state store, after partial aggregation,
-    so this can be lower than the number of late input rows.
+    ``logs`` is a curated log table, of which the ``training_hours`` before
+    ``as_of`` are learned from; ``messages`` is any message stream, such as
+    ``topic.read_topic_stream`` gives. Returns the running query, which
+    appends anomalies as JSON Lines while windows close.
     """
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
+    features = anomaly.training_features(logs, as_of, training_hours)
+    centres = anomaly.centres_from_rows(anomaly.train(features, k=k, seed=seed).collect())
+    curated = ingest.curate_messages(messages)
+    return start_anomaly_scoring(
+        curated, centres, output_path, checkpoint_path, run_id, threshold, trigger, query_name
+    )
 
 
 def final_watermark(query: StreamingQuery):
@@ -268,6 +284,7 @@ def start_publisher(
 def start_synthetic_publisher(
     spark: SparkSession,
     rows_per_second: int,
+    values: synthetic.ValuePools,
     checkpoint_path: str,
     output_path: str | None = None,
     bootstrap_servers: str | None = None,
@@ -281,7 +298,7 @@ def start_synthetic_publisher(
     Messages go to a Kafka topic when ``bootstrap_servers`` is given, else
     to the message folder ``output_path``.
     """
-    rows = synthetic.synthetic_log_stream(spark, rows_per_second, seed)
+    rows = synthetic.synthetic_log_stream(spark, rows_per_second, values, seed)
     messages = synthetic.synthetic_messages(rows)
     sink = _message_sink(messages, checkpoint_path, output_path, bootstrap_servers, topic)
     return _start(sink, trigger, query_name)

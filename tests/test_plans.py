@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from accesslens.operators import anomaly, traffic
-from accesslens.plans import anomaly_jobs, ingest_jobs, reports
+from accesslens.plans import anomaly_jobs, ingest_jobs, metrics_jobs, reports
 from accesslens.sources.tables import read_access_logs, read_centres
 
 
@@ -20,9 +22,43 @@ def test_lookback_filter_reaches_the_scan_and_prunes_columns(spark, sf001):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_daily_top_k_limits_before_the_shuffle(spark, sf001):
-    plan = _plan(reports.top_ips_per_day_report(spark, sf001))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+@pytest.mark.parametrize("limit", [10, 5000])
+def test_daily_ranking_cuts_slices_of_a_day_first(spark, sf001, limit):
+    report = reports.top_ips_per_day_report(spark, sf001, limit=limit)
+    plan = _plan(report)
+    final, sliced = plan.index("hashpartitioning(event_date"), plan.index("_slice")
+    assert f"(_place#" in plan and f"<= {limit})" in plan[plan.index("hashpartitioning(event_date") :]
+    assert plan.count("Window [row_number") == 2 and final and sliced
+
+
+def test_endpoint_roll_up_reads_only_the_look_back(spark, sf001):
+    plan = _plan(metrics_jobs.endpoint_metrics_from_logs_job(spark, sf001, as_of="2026-03-16T00:00:00Z"))
+    pushed = plan[plan.index("PushedFilters") :]
+    assert "GreaterThanOrEqual(timestamp" in pushed and "LessThanOrEqual(times" in pushed
+
+
+def test_reports_can_skip_dates_of_curated_tables(spark, sf001, tmp_path):
+    ingest_jobs.curate_raw_logs_job(spark, sf001, output_dir=str(tmp_path / "access_logs.parquet"))
+    period = {"as_of": "2026-03-10T12:00:00Z", "hours": 24}
+    skipping = reports.ip_metrics_all_ips_report(spark, str(tmp_path), **period, skip_dates=True)
+    assert "PartitionFilters: [isnotnull(event_date" in _plan(skipping)
+    assert skipping.exceptAll(reports.ip_metrics_all_ips_report(spark, str(tmp_path), **period)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest_jobs.curate_log_messages_job,
+        ingest_jobs.curate_raw_logs_job,
+        metrics_jobs.endpoint_window_metrics_job,
+        metrics_jobs.metrics_from_raw_logs_job,
+    ],
+)
+def test_each_date_is_written_by_few_tasks(spark, sf001, tmp_path, job):
+    job(spark, sf001, output_dir=str(tmp_path / "out"))
+    dates = [d for d in (tmp_path / "out").iterdir() if d.is_dir()]
+    written = sum(len(list(d.glob("*.parquet"))) for d in dates)
+    assert len(dates) <= written <= 2 * len(dates)
 
 
 def test_scoring_runs_no_python_and_no_join(spark, sf001):

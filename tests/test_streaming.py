@@ -7,9 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from accesslens.operators import ingest
+from accesslens.operators import anomaly, ingest, synthetic
 from accesslens.schemas import MESSAGE_SCHEMA
 from accesslens.sources import topic
+from accesslens.sources.tables import read_access_logs, read_log_messages, stream_table
 from accesslens.streaming import jobs
 
 RUN_TO_END = {"availableNow": True}
@@ -52,7 +53,7 @@ def test_watermark_emits_closed_windows_and_drops_late_rows(spark, tmp_path):
         curated = ingest.curate_messages(topic.read_message_folder_stream(spark, topic_dir))
         query = jobs.start_ip_features(curated, out, ckpt, RUN_TO_END)
         query.awaitTermination()
-        dropped += jobs.dropped_by_watermark(query)
+        dropped += sum(int(op["numRowsDroppedByWatermark"]) for p in query.recentProgress for op in p["stateOperators"])
         assert _emitted(spark, out) == want, step
     assert dropped == 1
 
@@ -128,12 +129,14 @@ def test_replayed_history_parses_back_to_the_same_rows(spark, sf0001, tmp_path):
     assert logs.select(*fields).exceptAll(back.select(*fields)).count() == 0
 
 
-def test_synthetic_publisher_writes_messages(spark, tmp_path):
+def test_synthetic_publisher_writes_messages(spark, sf0001, tmp_path):
     import time
 
+    values = synthetic.value_pools(read_access_logs(spark, sf0001))
+
     out, ckpt = str(tmp_path / "topic"), str(tmp_path / "ckpt")
     query = jobs.start_synthetic_publisher(
-        spark, 20, ckpt, output_path=out, trigger={"processingTime": "1 second"}
+        spark, 20, values, ckpt, output_path=out, trigger={"processingTime": "1 second"}
     )
     try:
         deadline = time.time() + 60
@@ -142,7 +145,7 @@ def test_synthetic_publisher_writes_messages(spark, tmp_path):
     finally:
         query.stop()
     rows = ingest.curate_messages(topic.read_message_folder(spark, out)).collect()
-    assert rows and all(r["endpoint"] in ("/", "/about", "/products") for r in rows)
+    assert rows and all(r["endpoint"] in values.endpoint for r in rows)
 
 
 def _landed_in_order(spark, tables, steps, first_step=0, seen=None):
@@ -236,3 +239,23 @@ def test_run_to_end_jobs_on_an_empty_topic_return_no_rows(spark, tmp_path):
     assert stream_jobs.ingest_log_stream_job(spark, str(tables), **paths).count() == 0
     paths = dict(output_dir=str(tmp_path / "out2"), checkpoint_dir=str(tmp_path / "ckpt2"))
     assert stream_jobs.late_rows_dropped_job(spark, str(tables), **paths).first()["dropped_rows"] == 0
+
+
+def test_detection_service_agrees_with_batch_scoring(spark, sf001, tmp_path):
+    """One running query trains on a log table and scores a message stream."""
+    out, as_of = str(tmp_path / "anomalies"), "2026-03-16T00:00:00Z"
+    logs = read_access_logs(spark, sf001)
+    messages = stream_table(spark, sf001, "log_messages")
+    query = jobs.start_detection_service(
+        logs, messages, out, str(tmp_path / "ckpt"), "run", as_of, threshold=0.5, trigger=RUN_TO_END
+    )
+    query.awaitTermination()
+    streamed = {(r["window"]["start"], r["ip"]) for r in spark.read.json(out).collect()}
+    centres = anomaly.centres_from_rows(anomaly.train(anomaly.training_features(logs, as_of)).collect())
+    features = anomaly.ip_window_features(ingest.curate_messages(read_log_messages(spark, sf001)))
+    found = anomaly.detect(features, centres, threshold=0.5)
+    start = F.date_format("window_start", anomaly.EXPORT_TIME_FORMAT)
+    batch = {tuple(r) for r in found.select(start, "ip").collect()}
+    last = max(start for start, _ in batch)
+    assert streamed and streamed <= batch
+    assert all(start >= last[:13] for start, _ in batch - streamed)
