@@ -26,6 +26,10 @@ JOBS = {
     "response_time_stats_by_endpoint": reports.response_time_stats_by_endpoint_report,
     "ip_window_activity": reports.ip_window_activity_report,
     "failed_signin_bursts": reports.failed_signin_bursts_report,
+    "client_sessions": reports.client_sessions_report,
+    "reconcile_endpoint_metrics": metrics_jobs.reconcile_endpoint_metrics_job,
+    "anomaly_evidence": anomaly_jobs.anomaly_evidence_job,
+    "ingest_delay_report": ingest_jobs.ingest_delay_report_job,
     "status_classes_by_endpoint": reports.status_classes_by_endpoint_report,
     "bytes_sent_by_endpoint": reports.bytes_sent_by_endpoint_report,
     "parse_log_messages": ingest_jobs.parse_log_messages_job,

@@ -159,6 +159,52 @@ def detect_with_centre(
     )
 
 
+def evidence(logs: DataFrame, centres: list[Centre], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Each anomaly with its client's requests in that window and its usual activity.
+
+    ``usual_request_count`` is the mean over the client's other windows, NULL
+    if it has none; ``top_endpoint`` the page asked for most, ties going to
+    the first in code-point order. A NULL client is a client of its own.
+    """
+    features = ip_window_features(logs)
+    found = detect(features, centres, threshold)
+    usual = features.groupBy(F.col("ip").alias("_ip")).agg(F.sum("request_count").alias("_all"), F.count(F.lit(1)).alias("_windows"))
+
+    flagged = found.select(F.col("window_start").alias("_start"), F.col("ip").alias("_ip"))
+    start = time_window("timestamp").getField("start")
+    rows = logs.select(start.alias("_at"), "ip", "endpoint", "user_agent", "status_code", "response_time")
+    behind = rows.join(flagged, (F.col("_at") == F.col("_start")) & F.col("ip").eqNullSafe(F.col("_ip")), "left_semi")
+    # One row per page and agent first, so that a busy window is summed before it meets in one task.
+    parts = behind.groupBy("_at", "ip", "endpoint", "user_agent").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("status_code") >= 400).alias("failed"), F.max("response_time").alias("slowest")
+    )
+    pages = parts.groupBy("_at", "ip", "endpoint").agg(
+        F.sum("n").alias("n"), F.sum("failed").alias("failed"), F.max("slowest").alias("slowest")
+    )
+    most = F.min(F.when(F.col("endpoint").isNotNull(), F.struct(-F.col("n"), "endpoint"))).getField("endpoint")
+    summed = pages.groupBy(F.col("_at").alias("_start"), F.col("ip").alias("_client")).agg(
+        F.sum("failed").alias("failed_requests"), F.count("endpoint").alias("distinct_endpoints"),
+        most.alias("top_endpoint"), F.max("slowest").alias("max_response_time"),
+    )
+    agents = parts.select("_at", "ip", "user_agent").distinct().groupBy(F.col("_at").alias("_from"), F.col("ip").alias("_who"))
+    agents = agents.agg(F.count("user_agent").alias("distinct_user_agents"))
+    others = F.col("_windows") - 1
+    return (
+        found.join(summed, (F.col("window_start") == F.col("_start")) & F.col("ip").eqNullSafe(F.col("_client")))
+        .join(agents, (F.col("window_start") == F.col("_from")) & F.col("ip").eqNullSafe(F.col("_who")))
+        .join(usual, F.col("ip").eqNullSafe(F.col("_ip")))
+        .select(
+            *found.columns,
+            "failed_requests",
+            "distinct_endpoints",
+            "distinct_user_agents",
+            "top_endpoint",
+            "max_response_time",
+            F.try_divide(F.col("_all") - F.col("request_count"), others).cast("double").alias("usual_request_count"),
+        )
+    )
+
+
 def training_features(
     logs: DataFrame, as_of: dt.datetime | str, training_hours: int = 24
 ) -> DataFrame:

@@ -117,3 +117,30 @@ def encode_logs(logs: DataFrame) -> DataFrame:
     options = {"timestampFormat": MESSAGE_TIME_FORMAT, "timeZone": "UTC"}
     value = F.to_json(record, options).cast("binary")
     return logs.select(F.lit(None).cast("binary").alias("key"), value.alias("value"))
+
+
+def ingest_delays(messages: DataFrame, late_after_seconds: int = 60) -> DataFrame:
+    """Per UTC hour of broker time, how long after the event messages arrived.
+
+    Delays are in seconds, negative where a client's clock runs ahead;
+    messages without a usable event time only count as ``undated_messages``.
+    The median and 99th percentile come from mergeable sketches whose rank
+    is off by at most a ten-thousandth of the hour's messages.
+    """
+    event = parse_event_time(F.col("field_timestamp"))
+    delays = payload.with_log_fields(messages).select(
+        F.timestamp_micros(F.floor(F.unix_micros("timestamp") / 3_600_000_000) * 3_600_000_000).alias("hour_start"),
+        (F.unix_micros("timestamp") - F.unix_micros(event)).alias("micros"),
+    )
+    late = F.col("micros") > F.lit(late_after_seconds * 1_000_000)
+    hours = delays.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("micros").isNull()).alias("undated_messages"),
+        F.count_if(late).alias("late_messages"),
+        F.percentile_approx("micros", [0.5, 0.99], 10_000).alias("ranks"),
+        F.max("micros").alias("most"),
+    )
+    seconds = {"median_delay": F.col("ranks")[0], "p99_delay": F.col("ranks")[1], "max_delay": F.col("most")}
+    return hours.select(
+        "hour_start", "messages", "undated_messages", "late_messages", *((c / 1_000_000).alias(n) for n, c in seconds.items())
+    )

@@ -121,3 +121,22 @@ def write_window_metrics(
         .partitionBy("event_date")
         .parquet(path)
     )
+
+
+def reconcile_window_metrics(stored: DataFrame, logs: DataFrame) -> DataFrame:
+    """Windows whose stored request count differs from the request log's.
+
+    ``stored`` has the window-metric shape, repeated rows included. Status is
+    ``missing`` without stored rows, ``unlogged`` without logged requests,
+    else ``different``. Both sides are summed in one grouping, so a NULL
+    endpoint needs no special match and nothing is joined.
+    """
+    keys = ["window_start", "window_end", "endpoint"]
+    none = F.lit(0).cast("long")
+    kept = stored.select(*keys, F.lit(1).cast("long").alias("stored"), F.col("request_count").alias("counted"), none.alias("logged"))
+    seen = endpoint_window_metrics(logs).select(*keys, none.alias("stored"), none.alias("counted"), F.col("request_count").alias("logged"))
+    sums = kept.unionByName(seen).groupBy(*keys).agg(
+        F.sum("stored").alias("stored_rows"), F.sum("counted").alias("stored_requests"), F.sum("logged").alias("logged_requests")
+    )
+    status = F.when(F.col("stored_rows") == 0, "missing").when(F.col("logged_requests") == 0, "unlogged").otherwise("different")
+    return sums.where("stored_requests != logged_requests").withColumn("status", status)

@@ -161,3 +161,12 @@ def detect_anomalies_trained_job(
     model = anomaly.train(features, k=k, seed=seed)
     centres = anomaly.centres_from_rows(model.collect())
     return anomaly.detect_with_centre(anomaly.ip_window_features(logs), centres, threshold)
+
+
+def anomaly_evidence_job(
+    spark: SparkSession, tables_dir: str, threshold: float = anomaly.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Every anomaly of the saved model with what lies behind it, for an analyst to judge."""
+    configure_session(spark)
+    centres = anomaly.load_centres(read_centres(spark, tables_dir))
+    return anomaly.evidence(read_access_logs(spark, tables_dir), centres, threshold)

@@ -118,3 +118,9 @@ def publish_logs_to_topic_job(
     output_dir = output_dir or scratch_path(spark, "messages")
     topic.write_message_folder(messages, output_dir)
     return topic.read_message_folder(spark, output_dir).select("key", "value")
+
+
+def ingest_delay_report_job(spark: SparkSession, tables_dir: str, late_after_seconds: int = 60) -> DataFrame:
+    """How late requests reach the topic, hour by hour, to choose the streams' watermark."""
+    configure_session(spark)
+    return ingest.ingest_delays(read_log_messages(spark, tables_dir), late_after_seconds)

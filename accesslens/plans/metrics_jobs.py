@@ -90,3 +90,10 @@ def endpoint_metrics_from_logs_job(
     # Windows wholly inside the look-back hold only rows inside it, so the rows can go first.
     recent = logs.where(in_lookback(F.col("timestamp"), as_of, hours))
     return metrics.rollup_endpoint_metrics(metrics.endpoint_window_metrics(recent), as_of, hours)
+
+
+def reconcile_endpoint_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored windows that are missing, counted twice or cut short against the request log."""
+    configure_session(spark)
+    stored = metrics.flatten_stored_metrics(read_endpoint_metrics(spark, tables_dir))
+    return metrics.reconcile_window_metrics(stored, read_access_logs(spark, tables_dir))

@@ -17,7 +17,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import traffic
+from accesslens.operators import traffic, visits
 from accesslens.session import configure_session
 from accesslens.sources.tables import read_access_logs
 
@@ -128,3 +128,10 @@ def bytes_sent_by_endpoint_report(
     """Response volume per endpoint over the look-back."""
     logs, as_of = _lookback(spark, tables_dir, as_of, hours, skip_dates)
     return traffic.bytes_sent_by_endpoint(logs, as_of, hours)
+
+
+def client_sessions_report(
+    spark: SparkSession, tables_dir: str, gap_minutes: int = visits.DEFAULT_GAP_MINUTES
+) -> DataFrame:
+    """Every client's visits, split where it paused for more than ``gap_minutes``."""
+    return visits.client_sessions(_logs(spark, tables_dir), gap_minutes)

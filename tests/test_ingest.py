@@ -8,9 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from accesslens.functions import payload
+from accesslens.functions.eventtime import parse_event_time
 from accesslens.operators import ingest
 from accesslens.schemas import MESSAGE_SCHEMA, RAW_LOG_SCHEMA
-from accesslens.sources.tables import read_access_logs
+from accesslens.sources.tables import read_access_logs, read_log_messages
 
 GOOD = (
     '{"timestamp": "2026-03-02T10:00:00.123456Z", "ip": "10.0.0.1", "endpoint": "/a", '
@@ -144,3 +146,21 @@ def test_encoded_time_has_six_fraction_digits_in_utc(spark):
     value = ingest.encode_logs(logs).first()["value"].decode("utf-8")
     assert '"timestamp":"2026-03-02T10:00:00.000000Z"' in value
     assert ingest.encode_logs(logs).first()["key"] is None
+
+
+def test_hourly_delays_match_a_plain_count(spark, sf001):
+    """Delays recomputed row by row from the parsed messages."""
+    messages = read_log_messages(spark, sf001)
+    event = F.unix_micros(parse_event_time(F.col("field_timestamp"))).alias("event")
+    rows = payload.with_log_fields(messages).select(F.unix_micros("timestamp").alias("broker"), event).collect()
+    hours = {}
+    for row in rows:
+        hours.setdefault(row.broker // 3_600_000_000, []).append(None if row.event is None else row.broker - row.event)
+    report = ingest.ingest_delays(messages).withColumn("hour", F.unix_micros("hour_start") / 3_600_000_000).collect()
+    assert len(report) == len(hours)
+    for row in report:
+        delays = sorted(d for d in hours[int(row["hour"])] if d is not None)
+        assert row["messages"] == len(hours[int(row["hour"])]) and row["undated_messages"] == row["messages"] - len(delays)
+        assert row["late_messages"] == sum(d > 60_000_000 for d in delays)
+        ranks = [delays[-(-len(delays) * p // 100) - 1] / 1e6 for p in (50, 99, 100)] if delays else [None] * 3
+        assert [row["median_delay"], row["p99_delay"], row["max_delay"]] == ranks
