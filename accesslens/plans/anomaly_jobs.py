@@ -32,30 +32,34 @@ def ip_window_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly.ip_window_features(read_access_logs(spark, tables_dir))
 
 
-def score_ip_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_ip_windows_job(spark: SparkSession, tables_dir: str,
+    max_centres: int = anomaly.MAX_CENTRES,
+) -> DataFrame:
     """Every placeable client window with its nearest saved centre and distance."""
     configure_session(spark)
-    centres = anomaly.load_centres(read_centres(spark, tables_dir))
+    centres = anomaly.load_centres(read_centres(spark, tables_dir), max_centres)
     features = anomaly.ip_window_features(read_access_logs(spark, tables_dir))
     return anomaly.score(features, centres)
 
 
 def detect_anomalies_fixed_centres_job(
-    spark: SparkSession, tables_dir: str, threshold: float = anomaly.DEFAULT_THRESHOLD
+    spark: SparkSession, tables_dir: str, threshold: float = anomaly.DEFAULT_THRESHOLD,
+    max_centres: int = anomaly.MAX_CENTRES,
 ) -> DataFrame:
     """Client windows farther than ``threshold`` from their nearest saved centre."""
     configure_session(spark)
-    centres = anomaly.load_centres(read_centres(spark, tables_dir))
+    centres = anomaly.load_centres(read_centres(spark, tables_dir), max_centres)
     features = anomaly.ip_window_features(read_access_logs(spark, tables_dir))
     return anomaly.detect(features, centres, threshold)
 
 
 def anomalies_from_messages_job(
-    spark: SparkSession, tables_dir: str, threshold: float = anomaly.DEFAULT_THRESHOLD
+    spark: SparkSession, tables_dir: str, threshold: float = anomaly.DEFAULT_THRESHOLD,
+    max_centres: int = anomaly.MAX_CENTRES,
 ) -> DataFrame:
     """Parse, curate, build features and score the topic messages in batch."""
     configure_session(spark)
-    centres = anomaly.load_centres(read_centres(spark, tables_dir))
+    centres = anomaly.load_centres(read_centres(spark, tables_dir), max_centres)
     curated = ingest.curate_messages(read_log_messages(spark, tables_dir))
     return anomaly.detect(anomaly.ip_window_features(curated), centres, threshold)
 
@@ -164,9 +168,10 @@ def detect_anomalies_trained_job(
 
 
 def anomaly_evidence_job(
-    spark: SparkSession, tables_dir: str, threshold: float = anomaly.DEFAULT_THRESHOLD
+    spark: SparkSession, tables_dir: str, threshold: float = anomaly.DEFAULT_THRESHOLD,
+    max_centres: int = anomaly.MAX_CENTRES,
 ) -> DataFrame:
     """Every anomaly of the saved model with what lies behind it, for an analyst to judge."""
     configure_session(spark)
-    centres = anomaly.load_centres(read_centres(spark, tables_dir))
+    centres = anomaly.load_centres(read_centres(spark, tables_dir), max_centres)
     return anomaly.evidence(read_access_logs(spark, tables_dir), centres, threshold)

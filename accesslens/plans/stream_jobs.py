@@ -195,10 +195,11 @@ def stream_anomaly_scoring_job(
     run_id: str | None = None,
     threshold: float = anomaly.DEFAULT_THRESHOLD,
     max_files_per_trigger: int | None = None,
+    max_centres: int = anomaly.MAX_CENTRES,
 ) -> DataFrame:
     """Score closing client windows of the topic against the saved centres."""
     out, ckpt = _paths(spark, "anomalies", output_dir, checkpoint_dir)
-    centres = anomaly.load_centres(read_centres(spark, tables_dir))
+    centres = anomaly.load_centres(read_centres(spark, tables_dir), max_centres)
     curated = ingest.curate_messages(_messages(spark, tables_dir, max_files_per_trigger))
     query = jobs.start_anomaly_scoring(
         curated, centres, out, ckpt, run_id or new_run_id(), threshold, trigger=RUN_TO_END
