@@ -7,10 +7,8 @@ distance to every centre and keeps the nearest, inside one projection. No
 join, no shuffle and no Python run per row; the same plan scores a batch
 table or a stream.
 
-Training uses Spark ML's distributed k-means, then continues with
-Lloyd steps (assign to nearest, move to the mean) run as DataFrame
-aggregates until the assignment no longer changes, so the centres returned
-are exactly the means of the rows nearest to them.
+Trained centres are exactly the means of the rows nearest to them; see
+``clusters``.
 """
 
 from __future__ import annotations
@@ -18,12 +16,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.functions.eventtime import utc_date
 from accesslens.functions.lookback import in_lookback
 from accesslens.functions.windows import WATERMARK_DELAY, WINDOW_WIDTH, flatten_window, time_window
+from accesslens.operators import clusters
+from accesslens.session import scratch_path
 
 DEFAULT_K = 3
 DEFAULT_SEED = 42
@@ -213,51 +213,6 @@ def training_features(
     return scorable(ip_window_features(recent))
 
 
-def _lloyd_step(points: DataFrame, centres: list[Centre]) -> list[tuple[int, float, float, int]]:
-    """Assign points to the nearest centre; return (id, mean x, mean y, size)."""
-    assigned = points.withColumn("_cid", nearest_centre(centres).getField("cluster_id"))
-    rows = (
-        assigned.groupBy("_cid")
-        .agg(
-            F.avg(F.col("request_count").cast("double")).alias("x"),
-            F.avg("avg_response_time").alias("y"),
-            F.count(F.lit(1)).alias("n"),
-        )
-        .collect()
-    )
-    return sorted((int(r["_cid"]), float(r["x"]), float(r["y"]), int(r["n"])) for r in rows)
-
-
-def _ordered(positions) -> list[Centre]:
-    """Distinct positions as centres, numbered from 0 in ascending order."""
-    return [Centre(i, x, y) for i, (x, y) in enumerate(sorted(set(positions)))]
-
-
-def _same(a: float, b: float, rel: float = 1e-12) -> bool:
-    return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
-
-
-def _settled(before: list[Centre], after: list[Centre]) -> bool:
-    """True when no centre moved beyond float noise and none vanished."""
-    return len(before) == len(after) and all(
-        _same(a.request_count, b.request_count) and _same(a.avg_response_time, b.avg_response_time)
-        for a, b in zip(before, after)
-    )
-
-
-def _filled(points: DataFrame, centres: list[Centre], k: int) -> list[Centre]:
-    """Add the point farthest from every centre until there are ``k`` centres or no other point."""
-    while len(centres) < k:
-        distance = nearest_centre(centres).getField("distance")
-        far = points.agg(F.max(F.struct(distance.alias("d"), *FEATURE_COLUMNS)).alias("far")).first()["far"]
-        if _same(far["d"], 0.0):
-            break
-        centres = _ordered(
-            [*((c.request_count, c.avg_response_time) for c in centres), (far["request_count"], far["avg_response_time"])]
-        )
-    return centres
-
-
 def train(
     features: DataFrame,
     k: int = DEFAULT_K,
@@ -273,39 +228,49 @@ def train(
     mean of the rows nearest to it; ``max_iter`` bounds only the first fit
     that this starts from. An empty training set is an error.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
+    points = clusters.count_points(features, F.lit(0))
+    found = clusters.fit_groups(points, k, seed, max_iter)
+    if not found:
+        raise ValueError("no training rows: the look-back holds no placeable features")
+    return features.sparkSession.createDataFrame(
+        [(i, *centre) for i, centre in enumerate(found[0])],
+        "cluster_id INT, request_count DOUBLE, avg_response_time DOUBLE, size BIGINT",
+    )
+
 
-    if k < 1:
-        raise ValueError("k must be at least 1")
+def backtest(
+    features: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Every day's windows scored by centres trained on the day before.
+
+    One row for each UTC day and centre, also for centres that no window of
+    the day is nearest to. Days without windows the day before are left out.
+    ``training_windows`` is the centre's size in training, ``anomalies`` the
+    day's windows strictly farther from it than ``threshold``.
+    """
     spark = features.sparkSession
-    points = scorable(features).select(
-        F.col("request_count").cast("double").alias("request_count"), "avg_response_time"
+    path = scratch_path(spark, "daily-points")
+    daily = clusters.count_points(features, utc_date(F.col("window_start")))
+    daily.write.parquet(path)
+    daily = spark.read.schema(daily.schema).parquet(path)
+
+    one_day = dt.timedelta(days=1)
+    days = {row[0] for row in daily.select("group").distinct().collect()}
+    training = daily.where(F.col("group").isin([day for day in days if day + one_day in days]))
+    models = {day + one_day: centres for day, centres in clusters.fit_groups(training, k, seed).items()}
+
+    scored = clusters.nearest_in_group(daily, {day: [c[:2] for c in centres] for day, centres in models.items()})
+    far = F.when(F.col("distance") > F.lit(float(threshold)), F.col("n")).otherwise(0)
+    counts = scored.groupBy(F.col("group").alias("day"), "cluster_id").agg(
+        F.sum("n").alias("scored_windows"), F.sum(far).alias("anomalies"), F.max("distance").alias("max_distance")
     )
-    # One persisted copy serves k-means and every polishing step; executors
-    # lost mid-training recompute their partitions from the features.
-    vectors = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features").transform(
-        points
+    rows = [(day, i, *centre) for day, centres in models.items() for i, centre in enumerate(centres)]
+    centres = spark.createDataFrame(
+        rows, "day DATE, cluster_id INT, request_count DOUBLE, avg_response_time DOUBLE, training_windows BIGINT"
     )
-    points = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if points.isEmpty():
-            raise ValueError("no training rows: the look-back holds no placeable features")
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-10, featuresCol="features").fit(
-            points
-        )
-        centres = _ordered((float(c[0]), float(c[1])) for c in model.clusterCenters())
-        while True:
-            centres = _filled(points, centres, k)
-            sizes = _lloyd_step(points, centres)
-            moved = _ordered((x, y) for _, x, y, _ in sizes)
-            if _settled(centres, moved):
-                break
-            centres = moved
-        result = [(i, x, y, n) for i, (_, x, y, n) in enumerate(sizes)]
-    finally:
-        points.unpersist()
-    return spark.createDataFrame(
-        result,
-        "cluster_id INT, request_count DOUBLE, avg_response_time DOUBLE, size BIGINT",
+    return centres.join(counts, ["day", "cluster_id"], "left").select(
+        *centres.columns,
+        F.coalesce("scored_windows", F.lit(0)).alias("scored_windows"),
+        F.coalesce("anomalies", F.lit(0)).alias("anomalies"),
+        "max_distance",
     )

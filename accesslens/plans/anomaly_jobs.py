@@ -175,3 +175,15 @@ def anomaly_evidence_job(
     configure_session(spark)
     centres = anomaly.load_centres(read_centres(spark, tables_dir), max_centres)
     return anomaly.evidence(read_access_logs(spark, tables_dir), centres, threshold)
+
+
+def backtest_anomaly_detection_job(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = anomaly.DEFAULT_K,
+    seed: int = anomaly.DEFAULT_SEED,
+    threshold: float = anomaly.DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Each day's anomalies under centres of the day before, to choose ``k`` and the threshold."""
+    configure_session(spark)
+    return anomaly.backtest(anomaly.ip_window_features(read_access_logs(spark, tables_dir)), k, seed, threshold)

@@ -39,6 +39,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a file or directory on its (Hadoop) file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names a directory on its (Hadoop) file system."""
     jvm = spark.sparkContext._jvm
