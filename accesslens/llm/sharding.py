@@ -1,8 +1,8 @@
 """Contiguous training shards of near-equal byte size.
 
-Rows are put in one global order (a hash bucket of the id, then the id), so
-that every shard is a contiguous stretch of it and holds a fair mix of
-sources. A running size within each bucket plus the total of all earlier
+Rows are put in one global order (a hash bucket of id and text, then the
+id), so that every shard is a contiguous stretch of it and holds a fair mix
+of sources, and an id that many rows share is spread over the buckets. A running size within each bucket plus the total of all earlier
 buckets gives each row its place in the whole corpus, without a global sort.
 """
 
@@ -34,11 +34,12 @@ def balanced_shards(
     if shards < 1 or buckets < 1:
         raise ValueError("shards and buckets must be at least 1")
     text = F.coalesce(F.col(text_col), F.lit(""))
+    text_crc32 = F.crc32(text.cast("binary"))
     rows = docs.select(
         F.col(id_col).alias("id"),
         (F.octet_length(text) + F.lit(row_overhead).cast("long")).alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64(id_col), F.lit(buckets)).alias("bucket"),
+        text_crc32.alias("text_crc32"),
+        F.pmod(F.xxhash64(F.col(id_col), text_crc32), F.lit(buckets)).alias("bucket"),
     )
     order = Window.partitionBy("bucket").orderBy("id", "text_crc32", "size")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
