@@ -11,6 +11,7 @@ the overlap is doubled until enough of their links are found.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -226,6 +227,8 @@ def near_duplicates(
     vectors are searched as one and counted as many. Links below ``least``
     are never reported; of the true ones, at least ``min_recall`` of those of
     the audited vectors are, or else the overlap has reached 16 shards.
+    Shards hold about ``shard_rows`` distinct vectors, or the square root of
+    their number if that is more.
     Vectors of one label must be equally long.
     """
     values = F.transform(F.col(vector_col), lambda x: x.cast("double"))
@@ -235,7 +238,8 @@ def near_duplicates(
     distinct = rows.where("label is not null and id is not null").groupBy("label", "embedding")
     distinct = stage(distinct.agg(F.min("id").alias("node"), F.count("*").alias("copies")), "embeddings").select("node", "label", "embedding", "copies")
 
-    centres = _centres(distinct, shard_rows)
+    # Centres and shard sizes both grow with the square root of the vectors, so each fits one process.
+    centres = _centres(distinct, max(shard_rows, math.isqrt(distinct.count())))
     true = _true_links(distinct, least, audit_queries)
     while True:
         linked = _linked(distinct, centres, least, overlap, degree)
