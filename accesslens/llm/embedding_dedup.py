@@ -5,8 +5,9 @@ centres. Each shard links a vector to few neighbours that lie in different
 directions (robust pruning); the lists of all shards are united. Searching
 the graph greedily from the shard's medoid, and from the vector's own node,
 then widening over everything in range, finds its links, which are verified
-by their exact cosine. A sample of vectors is compared with all others, and
-the overlap is doubled until enough of their links are found.
+by their exact cosine. A sample of vectors is compared with all others. If too
+few of their links are found, shards are compared pair by pair and overlap
+more, and in the end all vectors of a label are compared.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from accesslens.llm.components import connected_components
 from accesslens.llm.staging import stage
 
 _BLOCK = 256
+_MOST_SHARDS = 16
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -33,15 +35,18 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _robust_prune(vectors: np.ndarray, degree: int, alpha: float = 1.2, pool: int = 64) -> np.ndarray:
-    """Up to ``degree`` neighbours for each vector, -1 for none.
+def _robust_prune(vectors: np.ndarray, degree: int, least: float, alpha: float = 1.2, pool: int = 64) -> np.ndarray:
+    """Up to ``degree`` near neighbours for each vector and half as many farther ones, -1 for none.
 
     From the nearest outwards, a candidate is dropped if a chosen neighbour
-    is ``alpha`` times closer to it than the vector itself is.
+    is ``alpha`` times closer to it than the vector itself is. A tight group
+    can fill all ``pool`` candidates, so vectors in range beyond them have
+    places of their own, drawn at random, which join such groups.
     """
     size = len(vectors)
     pool = min(pool, size - 1)
-    chosen = np.full((size, degree), -1)
+    chosen = np.full((size, degree + degree // 2), -1)
+    draw = np.random.default_rng(0)
     for at in range(0, size if pool > 0 else 0, _BLOCK):
         rows = np.arange(at, min(at + _BLOCK, size))
         near = vectors[rows] @ vectors.T
@@ -58,12 +63,18 @@ def _robust_prune(vectors: np.ndarray, degree: int, alpha: float = 1.2, pool: in
             covered = alpha * between[np.arange(len(rows)), best] <= own
             alive[covered] = np.inf
             alive[np.arange(len(rows)), best] = np.inf
+        in_range = near >= least
+        for i in np.flatnonzero(in_range.sum(axis=1) > pool):
+            in_range[i, candidates[i]] = False
+            beyond = np.flatnonzero(in_range[i])
+            picked = draw.choice(beyond, min(degree // 2, len(beyond)), replace=False)
+            chosen[rows[i], degree : degree + len(picked)] = picked
     return chosen
 
 
-def _build(table: pa.Table, degree: int) -> pa.Table:
+def _build(table: pa.Table, degree: int, least: float) -> pa.Table:
     nodes = table.column("node").to_numpy()
-    neighbours = _robust_prune(_matrix(table.column("embedding")), degree)
+    neighbours = _robust_prune(_matrix(table.column("embedding")), degree, least)
     lists = [nodes[row[row >= 0]] for row in neighbours]
     return pa.table({"node": nodes, "neighbours": pa.array(lists, pa.list_(pa.int64()))})
 
@@ -118,24 +129,38 @@ class _Graph:
         return places[places != place]
 
 
+def _compared(vectors: np.ndarray, least: float) -> Iterator[np.ndarray]:
+    """For each vector in turn, the places of all others in range."""
+    for at in range(0, len(vectors), _BLOCK):
+        near = vectors[at : at + _BLOCK] @ vectors.T >= least
+        near[np.arange(len(near)), np.arange(at, at + len(near))] = False
+        yield from map(np.flatnonzero, near)
+
+
 def _search(table: pa.Table, least: float) -> pa.Table:
-    """Verified links of a shard's vectors: how many copies each links to, and its local group."""
+    """Verified links of a shard's vectors: how many copies each links to, and its local group.
+
+    Without ``neighbours`` to follow, all pairs are compared.
+    """
     nodes, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
     shard = table.column("shard")[0].as_py()
     homes = table.column("shards").combine_chunks()
-    lists = table.column("neighbours").combine_chunks()
-    graph = _Graph(nodes, _matrix(table.column("embedding")), lists)
+    vectors = _matrix(table.column("embedding"))
+    if "neighbours" in table.column_names:
+        graph = _Graph(nodes, vectors, table.column("neighbours").combine_chunks())
+        in_range = (graph.within(place, least) for place in range(len(nodes)))
+    else:
+        in_range = _compared(vectors, least)
     width = max(len(x) for x in homes)
     shards = np.array([x.as_py() + [-1] * (width - len(x)) for x in homes])
     group, linked = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for place in range(len(nodes)):
-        found = graph.within(place, least)
+    for place, found in enumerate(in_range):
         if not len(found):
             continue
         # A pair that meets in several shards counts in the first of them.
-        shared = (shards[found][:, :, None] == shards[place][None, None, :]) & (shards[found][:, :, None] >= 0)
-        first = np.where(shared.any(axis=2), shards[found], np.iinfo(np.int64).max).min(axis=1)
-        linked[place] = copies[found[first == shard]].sum()
+        earlier = shards[place][(shards[place] >= 0) & (shards[place] < shard)]
+        new = found[~np.isin(shards[found], earlier).any(axis=1)] if len(earlier) else found
+        linked[place] = copies[new].sum()
         joined = np.unique(group[np.append(found, place)])
         if len(joined) > 1:
             group[np.isin(group, joined)] = joined[0]
@@ -175,14 +200,24 @@ def _assign(vectors: DataFrame, centres: dict[int, np.ndarray], overlap: int) ->
     return vectors.mapInArrow(run, schema)
 
 
-def _linked(vectors: DataFrame, centres: dict[int, np.ndarray], least: float, overlap: int, degree: int) -> DataFrame:
-    placed = stage(_assign(vectors, centres, overlap), "embedding-shards")
+def _assign_pairs(vectors: DataFrame, shard_rows: int) -> DataFrame:
+    """Add ``shards`` such that any two vectors of a label meet: one for each pair of its blocks."""
+    blocks = vectors.groupBy("label").agg(F.ceil(2 * F.count("*") / shard_rows).alias("blocks"))
+    own = F.pmod(F.xxhash64("node", F.lit(5)), "blocks")
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: F.least(b, "own") * F.col("blocks") + F.greatest(b, "own"))
+    return vectors.join(blocks, "label").withColumn("own", own).select("node", "label", "embedding", "copies", pairs.alias("shards"))
+
+
+def _linked(placed: DataFrame, least: float, degree: int | None) -> DataFrame:
+    """Links within shards, by a graph of ``degree`` neighbours or, without one, by comparing all pairs."""
+    placed = stage(placed, "embedding-shards")
     members = placed.withColumn("shard", F.explode("shards"))
-    built = members.select("shard", "node", "embedding").groupBy("shard")
-    lists = built.applyInArrow(lambda shard: _build(shard, degree), "node long, neighbours array<long>")
-    graph = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    searched = members.join(graph, "node").groupBy("shard")
-    found = searched.applyInArrow(lambda shard: _search(shard, least), "node long, links long, other long")
+    if degree:
+        built = members.select("shard", "node", "embedding").groupBy("shard")
+        lists = built.applyInArrow(lambda shard: _build(shard, degree, least), "node long, neighbours array<long>")
+        graph = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+        members = members.join(graph, "node")
+    found = members.groupBy("label", "shard").applyInArrow(lambda shard: _search(shard, least), "node long, links long, other long")
     return stage(found, "embedding-links")
 
 
@@ -226,7 +261,7 @@ def near_duplicates(
     zero, or has a NULL or non-finite component links with nothing. Equal
     vectors are searched as one and counted as many. Links below ``least``
     are never reported; of the true ones, at least ``min_recall`` of those of
-    the audited vectors are, or else the overlap has reached 16 shards.
+    the audited vectors are.
     Shards hold about ``shard_rows`` distinct vectors, or the square root of
     their number if that is more.
     Vectors of one label must be equally long.
@@ -239,15 +274,18 @@ def near_duplicates(
     distinct = stage(distinct.agg(F.min("id").alias("node"), F.count("*").alias("copies")), "embeddings").select("node", "label", "embedding", "copies")
 
     # Centres and shard sizes both grow with the square root of the vectors, so each fits one process.
-    centres = _centres(distinct, max(shard_rows, math.isqrt(distinct.count())))
+    shard_rows = max(shard_rows, math.isqrt(distinct.count()))
+    centres = _centres(distinct, shard_rows)
     true = _true_links(distinct, least, audit_queries)
+    placed = _assign(distinct, centres, overlap)
     while True:
-        linked = _linked(distinct, centres, least, overlap, degree)
+        linked = _linked(placed, least, degree)
         counts = linked.groupBy("node").agg(F.sum("links").alias("links"))
         audited = counts.where(F.col("node").isin(list(true))).agg(F.sum("links")).first()[0] or 0
-        if audited >= min_recall * sum(true.values()) or overlap >= 16:
+        if audited >= min_recall * sum(true.values()) or overlap > _MOST_SHARDS:
             break
-        overlap *= 2
+        overlap, degree = 2 * overlap, None
+        placed = _assign(distinct, centres, overlap) if overlap <= _MOST_SHARDS else _assign_pairs(distinct, shard_rows)
 
     groups = connected_components(linked, "node", "other")
     known = distinct.join(counts, "node").join(groups.withColumnRenamed("component", "root"), "node", "left")

@@ -88,6 +88,36 @@ def test_embedding_links_reach_most_true_ones_and_no_false_ones(spark):
     assert all((found[i].n_links, found[i].component) == (0, i) for i in range(602, len(rows)))
 
 
+def embedding_links(vectors):
+    sound = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return [(int(a), int(b)) for a, b in np.argwhere(sound @ sound.T >= 0.93) if a != b]
+
+
+def test_tight_groups_of_embeddings_in_range_of_each_other_are_joined(spark):
+    rng = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v)
+    families = [unit(rng.normal(size=64)) for _ in range(2)]
+    groups = [unit(f + 0.2 * unit(rng.normal(size=64))) for f in families for _ in range(5)]
+    vectors = [(g + 0.03 * unit(rng.normal(size=64))).tolist() for g in groups for _ in range(100)]
+    links = embedding_links(vectors)
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = embedding_dedup.near_duplicates(table).collect()
+    assert sum(r.n_links for r in found) >= 0.97 * len(links)
+    assert {r.vec_id: r.component for r in found} == roots(range(1000), links)
+    graph = embedding_dedup.near_duplicates(table, min_recall=0.0).collect()
+    assert sum(r.n_links for r in graph) >= 0.97 * len(links)
+
+
+def test_every_pair_of_a_label_meets_where_shards_are_pairs_of_blocks(spark):
+    rng = np.random.default_rng(6)
+    vectors = (rng.normal(size=(40, 8)).repeat(5, axis=0) + rng.normal(scale=0.1, size=(200, 8))).tolist()
+    rows = [(i, i % 2, v, 1) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "node long, label int, embedding array<double>, copies long")
+    found = embedding_dedup._linked(embedding_dedup._assign_pairs(table, 30), 0.93, None).groupBy("node").agg(F.sum("links").alias("n")).collect()
+    links = [(a, b) for a, b in embedding_links(vectors) if a % 2 == b % 2]
+    assert {r.node: r.n for r in found} == {i: sum(a == i for a, _ in links) for i in range(200)}
+
+
 def test_shards_are_contiguous_balanced_and_gapless(spark):
     rng = np.random.default_rng(1)
     texts = ["é" * int(n) for n in rng.integers(0, 200, 2000)] + [None, "", "x" * 3000]
