@@ -138,7 +138,7 @@ def _compared(vectors: np.ndarray, least: float) -> Iterator[np.ndarray]:
 
 
 def _search(table: pa.Table, least: float) -> pa.Table:
-    """Verified links of a shard's vectors: how many copies each links to, and its local group.
+    """Verified links of a shard's vectors: how many vectors and copies each links to, and its local group.
 
     Without ``neighbours`` to follow, all pairs are compared.
     """
@@ -153,18 +153,19 @@ def _search(table: pa.Table, least: float) -> pa.Table:
         in_range = _compared(vectors, least)
     width = max(len(x) for x in homes)
     shards = np.array([x.as_py() + [-1] * (width - len(x)) for x in homes])
-    group, linked = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    group = np.arange(len(nodes))
+    linked, partners = np.zeros(len(nodes), np.int64), np.zeros(len(nodes), np.int64)
     for place, found in enumerate(in_range):
         if not len(found):
             continue
         # A pair that meets in several shards counts in the first of them.
         earlier = shards[place][(shards[place] >= 0) & (shards[place] < shard)]
         new = found[~np.isin(shards[found], earlier).any(axis=1)] if len(earlier) else found
-        linked[place] = copies[new].sum()
+        linked[place], partners[place] = copies[new].sum(), len(new)
         joined = np.unique(group[np.append(found, place)])
         if len(joined) > 1:
             group[np.isin(group, joined)] = joined[0]
-    return pa.table({"node": nodes, "links": linked, "other": nodes[group]})
+    return pa.table({"node": nodes, "links": linked, "partners": partners, "other": nodes[group]})
 
 
 def _centres(vectors: DataFrame, shard_rows: int) -> dict[int, np.ndarray]:
@@ -217,28 +218,49 @@ def _linked(placed: DataFrame, least: float, degree: int | None) -> DataFrame:
         lists = built.applyInArrow(lambda shard: _build(shard, degree, least), "node long, neighbours array<long>")
         graph = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
         members = members.join(graph, "node")
-    found = members.groupBy("label", "shard").applyInArrow(lambda shard: _search(shard, least), "node long, links long, other long")
+    found = members.groupBy("label", "shard").applyInArrow(lambda shard: _search(shard, least), "node long, links long, partners long, other long")
     return stage(found, "embedding-links")
 
 
-def _true_links(vectors: DataFrame, least: float, queries: int) -> dict[int, int]:
-    """Copies that each of about ``queries`` vectors links to, by comparing with all rows."""
-    share = queries / max(vectors.count(), 1)
+def _true_links(vectors: DataFrame, least: float, share: float) -> DataFrame:
+    """``node, expected``: how many distinct vectors each of a share of them links to, by comparing with all."""
     picked = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(1_000_000)) < F.lit(share * 1_000_000)
     sample = vectors.where(picked).select("node", "label", "embedding").toArrow()
-    if not len(sample):
-        return {}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, labels, wanted = sample["node"].to_numpy(), sample["label"].to_numpy(), _matrix(sample["embedding"])
         for batch in batches:
-            hit = wanted @ _matrix(batch.column("embedding")).T >= least
-            hit &= labels[:, None] == np.array(batch.column("label"))[None, :]
-            hit &= nodes[:, None] != np.array(batch.column("node"))[None, :]
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(hit @ np.array(batch.column("copies")))], ["node", "links"])
+            others, owners, ids = _matrix(batch.column("embedding")), np.array(batch.column("label")), np.array(batch.column("node"))
+            for at in range(0, len(sample), _BLOCK):
+                part = sample.slice(at, _BLOCK)
+                nodes, labels = part["node"].to_numpy(), part["label"].to_numpy()
+                hit = _matrix(part["embedding"]) @ others.T >= least
+                hit &= (labels[:, None] == owners[None, :]) & (nodes[:, None] != ids[None, :])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(hit.sum(axis=1))], ["node", "expected"])
 
-    counts = vectors.mapInArrow(run, "node long, links long").groupBy("node").agg(F.sum("links"))
-    return {r[0]: r[1] for r in counts.collect()}
+    return vectors.mapInArrow(run, "node long, expected long").groupBy("node").agg(F.sum("expected").alias("expected"))
+
+
+def _audit(vectors: DataFrame, least: float, queries: int, enough: int) -> tuple[DataFrame, bool]:
+    """True links of sampled vectors, and whether they suffice to judge a search.
+
+    The sample grows up to 16-fold until it has ``enough`` links. One that
+    holds every vector always suffices.
+    """
+    total, most = max(vectors.count(), 1), 16 * queries
+    while True:
+        true = stage(_true_links(vectors, least, min(1.0, queries / total)), "embedding-audit")
+        judged = queries >= total or (true.agg(F.sum("expected")).first()[0] or 0) >= enough
+        if judged or queries >= most:
+            return true, judged
+        queries = min(4 * queries, most)
+
+
+def _recall(counts: DataFrame, true: DataFrame) -> float:
+    """Share of true links found, over all or as the mean of the vectors, whichever is less."""
+    both = true.where("expected > 0").join(counts, "node")
+    shares = both.agg(F.least(F.sum("partners") / F.sum("expected"), F.avg(F.col("partners") / F.col("expected"))))
+    found = shares.first()[0]
+    return 1.0 if found is None else found
 
 
 def near_duplicates(
@@ -252,6 +274,7 @@ def near_duplicates(
     degree: int = 24,
     min_recall: float = 0.97,
     audit_queries: int = 500,
+    audit_links: int = 200,
 ) -> DataFrame:
     """Return ``id, n_links, component`` for every row.
 
@@ -261,7 +284,9 @@ def near_duplicates(
     zero, or has a NULL or non-finite component links with nothing. Equal
     vectors are searched as one and counted as many. Links below ``least``
     are never reported; of the true ones, at least ``min_recall`` of those of
-    the audited vectors are.
+    the audited vectors are, each link between distinct vectors counted once.
+    Where links are so rare that the audit meets fewer than ``audit_links``,
+    every vector is compared with all others in its 16 nearest shards.
     Shards hold about ``shard_rows`` distinct vectors, or the square root of
     their number if that is more.
     Vectors of one label must be equally long.
@@ -276,13 +301,14 @@ def near_duplicates(
     # Centres and shard sizes both grow with the square root of the vectors, so each fits one process.
     shard_rows = max(shard_rows, math.isqrt(distinct.count()))
     centres = _centres(distinct, shard_rows)
-    true = _true_links(distinct, least, audit_queries)
+    true, judged = _audit(distinct, least, audit_queries, audit_links)
+    if not judged:
+        overlap, degree = max(overlap, _MOST_SHARDS), None
     placed = _assign(distinct, centres, overlap)
     while True:
         linked = _linked(placed, least, degree)
-        counts = linked.groupBy("node").agg(F.sum("links").alias("links"))
-        audited = counts.where(F.col("node").isin(list(true))).agg(F.sum("links")).first()[0] or 0
-        if audited >= min_recall * sum(true.values()) or overlap > _MOST_SHARDS:
+        counts = linked.groupBy("node").agg(F.sum("links").alias("links"), F.sum("partners").alias("partners"))
+        if not judged or overlap > _MOST_SHARDS or _recall(counts, true) >= min_recall:
             break
         overlap, degree = 2 * overlap, None
         placed = _assign(distinct, centres, overlap) if overlap <= _MOST_SHARDS else _assign_pairs(distinct, shard_rows)

@@ -108,6 +108,18 @@ def test_tight_groups_of_embeddings_in_range_of_each_other_are_joined(spark):
     assert sum(r.n_links for r in graph) >= 0.97 * len(links)
 
 
+def test_rare_embedding_links_are_found_though_few_are_audited(spark):
+    rng = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    vectors = unit(rng.normal(size=(3000, 64)))
+    vectors = np.concatenate([vectors, unit(vectors[:200] + 0.37 * unit(rng.normal(size=(200, 64))))]).tolist()
+    links = embedding_links(vectors)
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = embedding_dedup.near_duplicates(table, shard_rows=30, audit_queries=4).collect()
+    assert len(links) >= 300
+    assert 0.97 * len(links) <= sum(r.n_links for r in found) <= len(links)
+
+
 def test_every_pair_of_a_label_meets_where_shards_are_pairs_of_blocks(spark):
     rng = np.random.default_rng(6)
     vectors = (rng.normal(size=(40, 8)).repeat(5, axis=0) + rng.normal(scale=0.1, size=(200, 8))).tolist()
