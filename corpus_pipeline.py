@@ -29,9 +29,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group; rows without an id stay."""
-    groups = simhash.near_duplicates(docs, words=3, bits=3)
-    return docs.join(groups.where("component != doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each SimHash group, that with the smallest id; ids may repeat or be NULL."""
+    # Row numbers hold only once stored: computed again, they could fall on other rows.
+    rows = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows, words=3, bits=3, id_col="__row").join(rows.select("__row", "doc_id"), "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
+    kept = groups.groupBy("component").agg(first.alias("first")).select("first.__row")
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

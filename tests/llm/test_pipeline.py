@@ -35,3 +35,13 @@ def test_every_decision_takes_effect(spark, scratch):
     assert final[203].text.endswith("[redacted]") and final[203].n_chars == len(final[203].text)
     assert final[1].text == texts[1]
     assert corpus_pipeline.run(spark, scratch).count() == len(final)
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, scratch):
+    rng = np.random.default_rng(3)
+    write = lambda: " ".join(rng.choice(WORDS, 80))
+    twice, unnamed, copied, alone = write(), write(), write(), write()
+    rows = [(1, twice), (1, twice), (2, twice), (None, unnamed), (None, unnamed), (3, copied), (4, copied), (4, alone), (None, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, twice), (None, unnamed), (3, copied), (4, alone)], key=str)
