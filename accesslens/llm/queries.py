@@ -15,6 +15,8 @@ from accesslens.llm import (
     decontaminate,
     embedding_dedup,
     language,
+    language_model,
+    lexical_search,
     secrets,
     sentence_pieces,
     sharding,
@@ -119,3 +121,17 @@ def url_verdict_job(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page's address, with the rule that decided."""
     judged = url_rules.judge_urls(corpus_table(spark, folder, "pages"))
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_tokens", "confidence")
+
+
+def search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that answer each benchmark item best, by their shared terms."""
+    return lexical_search.rank_documents(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
+
+
+def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model that has not seen a fifth of them."""
+    docs = corpus_table(spark, folder, "documents")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model = language_model.train(docs.where(~unseen))
+    scored = language_model.score(docs, model)
+    return scored.select("doc_id", unseen.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
