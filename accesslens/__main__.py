@@ -27,6 +27,13 @@ JOBS = {
     "ip_window_activity": reports.ip_window_activity_report,
     "failed_signin_bursts": reports.failed_signin_bursts_report,
     "client_sessions": reports.client_sessions_report,
+    "common_page_paths": reports.common_page_paths_report,
+    "endpoint_incidents": reports.endpoint_incidents_report,
+    "latency_change_points": reports.latency_change_points_report,
+    "traffic_any_period": reports.traffic_any_period_report,
+    "repair_endpoint_metrics": metrics_jobs.repair_endpoint_metrics_job,
+    "stream_deduplicated_logs": stream_jobs.stream_deduplicated_logs_job,
+    "client_drift_alerts": stream_jobs.client_drift_alerts_job,
     "reconcile_endpoint_metrics": metrics_jobs.reconcile_endpoint_metrics_job,
     "anomaly_evidence": anomaly_jobs.anomaly_evidence_job,
     "ingest_delay_report": ingest_jobs.ingest_delay_report_job,

@@ -101,6 +101,22 @@ def curate_messages(messages: DataFrame) -> DataFrame:
     return curate_raw_logs(parse_messages(messages, keep_position=False))
 
 
+def without_retries(messages: DataFrame, within_minutes: int = 1, lag_minutes: int = 10) -> DataFrame:
+    """A message stream in which a payload sent again soon after lands once.
+
+    Messages are the same if their values are equal byte for byte, whatever
+    their partition. A copy that arrives within ``within_minutes`` of broker
+    time after the first is left out; later ones may be. A payload's digest is
+    remembered for ``within_minutes + lag_minutes``, and partitions of the
+    topic may run up to that far apart without losing a message. Messages
+    without a payload are left out.
+    """
+    if within_minutes < 1 or lag_minutes < 0:
+        raise ValueError("within_minutes must be at least 1 and lag_minutes at least 0")
+    known = messages.where(F.length("value") > 0).withColumn("_digest", F.sha2("value", 256))
+    return known.withWatermark("timestamp", f"{within_minutes + lag_minutes} minutes").dropDuplicatesWithinWatermark(["_digest"]).drop("_digest")
+
+
 # Text form of event time in published messages: UTC with six fraction digits.
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 

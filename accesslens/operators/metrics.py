@@ -140,3 +140,29 @@ def reconcile_window_metrics(stored: DataFrame, logs: DataFrame) -> DataFrame:
     )
     status = F.when(F.col("stored_rows") == 0, "missing").when(F.col("logged_requests") == 0, "unlogged").otherwise("different")
     return sums.where("stored_requests != logged_requests").withColumn("status", status)
+
+
+def damaged_dates(stored: DataFrame, logs: DataFrame) -> list[dt.date]:
+    """Dates on which stored metrics and the request log disagree and the log has requests.
+
+    Without logged requests there is nothing to rebuild a date from. The list
+    has at most one entry for each day of the log.
+    """
+    wrong = reconcile_window_metrics(stored, logs).select(utc_date(F.col("window_start")).alias("date")).distinct()
+    logged = logs.select(utc_date(F.col("timestamp")).alias("date")).distinct()
+    return sorted(row["date"] for row in wrong.join(logged, "date", "left_semi").collect())
+
+
+def rebuilt_metrics(logs: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Window metrics of some dates, computed anew from the request log."""
+    return endpoint_window_metrics(logs.where(utc_date(F.col("timestamp")).isin(dates)))
+
+
+def with_repairs(stored: DataFrame, repaired: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """``stored`` with the rows of ``dates`` replaced by those of ``repaired``.
+
+    A stored row belongs to the date its window starts on; one without a
+    window start belongs to none and stays.
+    """
+    replaced = F.coalesce(utc_date(F.col("window_start")).isin(dates), F.lit(False))
+    return stored.where(~replaced).unionByName(repaired.where(F.col("event_date").isin(dates)))

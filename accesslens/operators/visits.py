@@ -1,21 +1,44 @@
-"""Client sessions: requests of one client with no long pause between them.
+"""Client sessions, and the paths that many of them take through the site.
 
-A client may send a large part of all requests, so no step orders all rows
-of one client. Requests are first cut into pieces within each hour; only the
-pieces, of which an hour holds few, are put in order over a client's life.
+A session is a run of one client's requests with no long pause between them. A
+client may send a large part of all requests, so no step orders its raw rows.
+Requests are first summed up in stretches of time as long as the pause that
+ends a session. Within such a stretch no pause can be too long, so a session is
+a run of whole stretches, of which a client has few.
 """
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_GAP_MINUTES = 30
+DEFAULT_MIN_SUPPORT = 0.005
+_ANY_LENGTH = 2**31 - 1
+
 
+def _stretch(gap_minutes: int) -> Column:
+    return F.floor(F.unix_micros("timestamp") / F.lit(max(gap_minutes * 60_000_000, 1))).alias("_stretch")
 
-def _starts_anew(begin: str, previous_end: Column, gap_minutes: int) -> Column:
-    pause = F.unix_micros(begin) - F.unix_micros(previous_end)
-    return previous_end.isNull() | (pause > F.lit(gap_minutes * 60_000_000))
+
+def _session_starts(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """``_ip, _s, session_start``: the session of each client's stretch, from its ``first`` and ``last`` request."""
+    in_life = Window.partitionBy("ip").orderBy("_stretch")
+    previous = F.lag("last").over(in_life)
+    pause = F.unix_micros("first") - F.unix_micros(previous)
+    starts = F.when(previous.isNull() | (pause > F.lit(gap_minutes * 60_000_000)), F.col("first"))
+    return spans.withColumn("_start", starts).select(
+        F.col("ip").alias("_ip"), F.col("_stretch").alias("_s"), F.last("_start", ignorenulls=True).over(in_life).alias("session_start")
+    )
+
+
+def _with_session(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    same = F.col("ip").eqNullSafe(F.col("_ip")) & (F.col("_stretch") == F.col("_s"))
+    return rows.join(starts, same).drop("_ip", "_s")
 
 
 def client_sessions(logs: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
@@ -26,34 +49,15 @@ def client_sessions(logs: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) ->
     its own. Of several pages at the first or last instant, the first in
     code-point order counts.
     """
-    hour = F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000))
-    in_hour = Window.partitionBy("ip", "_hour").orderBy("timestamp")
-    pieces = logs.withColumn("_hour", hour).withColumn("_previous", F.lag("timestamp").over(in_hour))
-    anew = _starts_anew("timestamp", F.col("_previous"), gap_minutes).cast("int")
-    running = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pages = (
-        pieces.withColumn("_piece", F.sum(anew).over(running))
-        .groupBy("ip", "_hour", "_piece", "endpoint")
-        .agg(
-            F.min("timestamp").alias("first"),
-            F.max("timestamp").alias("last"),
-            F.count(F.lit(1)).alias("requests"),
-            F.count_if(F.col("status_code") >= 400).alias("failed"),
-            F.sum("bytes_sent").alias("bytes"),
-        )
-    )
-
-    in_life = Window.partitionBy("ip").orderBy("first")
-    spans = pages.groupBy("ip", "_hour", "_piece").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    starts = F.when(_starts_anew("first", F.lag("last").over(in_life), gap_minutes), F.col("first"))
-    sessions = spans.withColumn("_start", starts).select(
-        F.col("ip").alias("_ip"),
-        F.col("_hour").alias("_h"),
-        F.col("_piece").alias("_p"),
-        F.last("_start", ignorenulls=True).over(in_life).alias("session_start"),
+    pages = logs.groupBy("ip", _stretch(gap_minutes), "endpoint").agg(
+        F.min("timestamp").alias("first"),
+        F.max("timestamp").alias("last"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status_code") >= 400).alias("failed"),
+        F.sum("bytes_sent").alias("bytes"),
     )
-    same = F.col("ip").eqNullSafe(F.col("_ip")) & (F.col("_hour") == F.col("_h")) & (F.col("_piece") == F.col("_p"))
-    by_page = pages.join(sessions, same).groupBy("ip", "session_start", "endpoint").agg(
+    spans = pages.groupBy("ip", "_stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    by_page = _with_session(pages, _session_starts(spans, gap_minutes)).groupBy("ip", "session_start", "endpoint").agg(
         F.min("first").alias("first"),
         F.max("last").alias("last"),
         F.sum("requests").alias("requests"),
@@ -71,3 +75,40 @@ def client_sessions(logs: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) ->
         F.min(F.when(F.col("first") == F.col("session_start"), F.col("endpoint"))).alias("entry_endpoint"),
         F.min(leaving).getField("endpoint").alias("exit_endpoint"),
     )
+
+
+def common_page_paths(
+    logs: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT, gap_minutes: int = DEFAULT_GAP_MINUTES
+) -> DataFrame:
+    """``path, visits, support`` of every page sequence that enough visits follow.
+
+    A visit is a session of ``client_sessions``. It follows a path when it
+    requested the path's pages in that order, each later than the one before;
+    other requests may lie between, and a page may recur. Paths of any length
+    are listed that at least ``min_support`` of all visits follow. Requests
+    without an endpoint are on no path, but their visits count.
+
+    Pages that too few visits saw cannot be on a listed path and are left out
+    before visits are put in order. What remains of one visit is one record.
+    """
+    if not 0 < min_support <= 1:
+        raise ValueError("min_support must be above 0 and at most 1")
+    spans = logs.groupBy("ip", _stretch(gap_minutes)).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    starts = _session_starts(spans, gap_minutes)
+    visits = starts.select("_ip", "session_start").distinct().count()
+    needed = max(1, math.ceil(Fraction(str(min_support)) * visits))
+
+    requests = logs.where("endpoint is not null").select("ip", _stretch(gap_minutes), "timestamp", "endpoint").distinct()
+    seen = _with_session(requests, starts).drop("_stretch")
+    pages = seen.select("ip", "session_start", "endpoint").distinct().groupBy("endpoint").count()
+    kept = seen.join(pages.where(F.col("count") >= needed).select("endpoint"), "endpoint", "left_semi")
+    instants = kept.groupBy("ip", "session_start", "timestamp").agg(F.sort_array(F.collect_set("endpoint")).alias("pages"))
+    in_order = F.sort_array(F.collect_list(F.struct("timestamp", "pages")))
+    sequences = instants.groupBy("ip", "session_start").agg(in_order["pages"].alias("sequence")).select("sequence")
+    followed = sequences.count()
+    if not followed:
+        return sequences.select(F.flatten("sequence").alias("path"), F.lit(0).cast("long").alias("visits"), F.lit(0.0).alias("support")).limit(0)
+    # Half a visit less keeps the rounding of the share from asking for one too many.
+    miner = PrefixSpan(minSupport=(needed - 0.5) / followed, maxPatternLength=_ANY_LENGTH)
+    found = miner.findFrequentSequentialPatterns(sequences).where(F.forall("sequence", lambda pages: F.size(pages) == 1))
+    return found.select(F.flatten("sequence").alias("path"), F.col("freq").alias("visits"), (F.col("freq") / visits).alias("support"))

@@ -97,3 +97,21 @@ def reconcile_endpoint_metrics_job(spark: SparkSession, tables_dir: str) -> Data
     configure_session(spark)
     stored = metrics.flatten_stored_metrics(read_endpoint_metrics(spark, tables_dir))
     return metrics.reconcile_window_metrics(stored, read_access_logs(spark, tables_dir))
+
+
+def repair_endpoint_metrics_job(spark: SparkSession, tables_dir: str, repairs_dir: str | None = None) -> DataFrame:
+    """The stored metrics with every damaged date rebuilt from the request log.
+
+    Only rebuilt dates are written, partitioned by ``event_date``, to a new
+    folder ``repairs_dir``; the stored table is left as it is, and the result
+    reads each date from where it is right. Where nothing is damaged, nothing
+    is written.
+    """
+    configure_session(spark)
+    logs = read_access_logs(spark, tables_dir)
+    stored = metrics.flatten_stored_metrics(read_endpoint_metrics(spark, tables_dir))
+    dates = metrics.damaged_dates(stored, logs)
+    if not dates:
+        return stored
+    repaired = _write_and_read(spark, metrics.rebuilt_metrics(logs, dates), repairs_dir)
+    return metrics.with_repairs(stored, repaired, dates)

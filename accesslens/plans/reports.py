@@ -17,9 +17,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import traffic, visits
-from accesslens.session import configure_session
-from accesslens.sources.tables import read_access_logs
+from accesslens.operators import changepoints, incidents, summaries, traffic, visits
+from accesslens.session import configure_session, scratch_path
+from accesslens.sources.tables import path_exists, read_access_logs
 
 
 def resolve_as_of(logs: DataFrame, as_of: dt.datetime | str | None) -> dt.datetime | str:
@@ -135,3 +135,46 @@ def client_sessions_report(
 ) -> DataFrame:
     """Every client's visits, split where it paused for more than ``gap_minutes``."""
     return visits.client_sessions(_logs(spark, tables_dir), gap_minutes)
+
+
+def common_page_paths_report(
+    spark: SparkSession, tables_dir: str, min_support: float = visits.DEFAULT_MIN_SUPPORT, gap_minutes: int = visits.DEFAULT_GAP_MINUTES
+) -> DataFrame:
+    """Page sequences that at least a share ``min_support`` of all visits follow."""
+    return visits.common_page_paths(_logs(spark, tables_dir), min_support, gap_minutes)
+
+
+def endpoint_incidents_report(
+    spark: SparkSession,
+    tables_dir: str,
+    min_requests: int = incidents.DEFAULT_MIN_REQUESTS,
+    failure_share: float = incidents.DEFAULT_FAILURE_SHARE,
+) -> DataFrame:
+    """Periods in which an endpoint mostly failed, with the clients hit and what else failed then."""
+    return incidents.endpoint_incidents(_logs(spark, tables_dir), min_requests, failure_share)
+
+
+def latency_change_points_report(
+    spark: SparkSession, tables_dir: str, min_hours: int = changepoints.DEFAULT_MIN_HOURS, penalty: float = changepoints.DEFAULT_PENALTY
+) -> DataFrame:
+    """When endpoints became lastingly slower or faster."""
+    return changepoints.latency_change_points(_logs(spark, tables_dir), min_hours, penalty)
+
+
+def traffic_any_period_report(
+    spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None, summaries_dir: str | None = None
+) -> DataFrame:
+    """Traffic per endpoint of any period of whole hours, from stored hourly summaries.
+
+    The summaries are written to ``summaries_dir`` unless an earlier run has
+    done so; from then on no period reads the log. The period defaults to the
+    24 hours up to the end of the last hour with traffic.
+    """
+    configure_session(spark)
+    summaries_dir = summaries_dir or scratch_path(spark, "hourly-traffic")
+    if not path_exists(spark, f"{summaries_dir}/_SUCCESS"):
+        found = summaries.hourly_summaries(_logs(spark, tables_dir))
+        found.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(summaries_dir)
+    stored = spark.read.parquet(summaries_dir)
+    last = summaries.whole_hour(end) if end else summaries.latest_hour_end(stored) or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return summaries.traffic_in_period(stored, start or last - dt.timedelta(hours=24), last)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions.lookback import ts_literal
 from accesslens.functions.windows import time_window
-from accesslens.operators import anomaly, ingest
+from accesslens.operators import anomaly, drift, ingest
 from accesslens.plans.anomaly_jobs import new_run_id, read_anomalies_json
 from accesslens.plans.ingest_jobs import read_curated
 from accesslens.plans.metrics_jobs import read_window_metrics
@@ -93,6 +93,37 @@ def stream_curated_logs_job(
     return _sink(spark, out, read_curated, CURATED_LOG_SCHEMA)
 
 
+def stream_deduplicated_logs_job(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    within_minutes: int = 1,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Curate the topic continuously, with messages that were sent again landing once."""
+    out, ckpt = _paths(spark, "deduplicated-logs", output_dir, checkpoint_dir)
+    messages = _messages(spark, tables_dir, max_files_per_trigger)
+    jobs.start_deduplicated_curation(messages, out, ckpt, within_minutes, trigger=RUN_TO_END).awaitTermination()
+    return _sink(spark, out, read_curated, CURATED_LOG_SCHEMA)
+
+
+def client_drift_alerts_job(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    min_history: int = drift.DEFAULT_MIN_HISTORY,
+    factor: float = drift.DEFAULT_FACTOR,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Client windows of the topic with far more requests than the client's last 24 hours led to expect."""
+    out, ckpt = _paths(spark, "drift-alerts", output_dir, checkpoint_dir)
+    curated = ingest.curate_messages(_messages(spark, tables_dir, max_files_per_trigger))
+    jobs.start_client_drift_alerts(curated, out, ckpt, min_history, factor, RUN_TO_END).awaitTermination()
+    return _sink(spark, out, lambda s_, p: s_.read.schema(drift.ALERT_SCHEMA).parquet(p), drift.ALERT_SCHEMA)
+
+
 def stream_curate_raw_logs_job(
     spark: SparkSession,
     tables_dir: str,

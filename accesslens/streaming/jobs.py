@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.functions.windows import WATERMARK_DELAY
-from accesslens.operators import anomaly, ingest, metrics, synthetic
+from accesslens.operators import anomaly, drift, ingest, metrics, synthetic
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -31,7 +32,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     Worth it when one window holds many distinct clients. Set it before a
     query's first run; the checkpoint records the provider.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set(_STATE_STORE, ROCKSDB_PROVIDER)
 
 
 def _check_apart(output_path: str, checkpoint_path: str) -> None:
@@ -112,6 +113,46 @@ def start_curation(
     return _start(sink, trigger, query_name)
 
 
+def start_deduplicated_curation(
+    messages: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    within_minutes: int = 1,
+    lag_minutes: int = 10,
+    trigger: dict | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Curated rows of the topic, in which a message its producer sent again lands once.
+
+    The digests of recent payloads are kept in the checkpoint, so a retry
+    that arrives after a restart is left out, too.
+    """
+    return start_curation(ingest.without_retries(messages, within_minutes, lag_minutes), output_path, checkpoint_path, trigger, query_name)
+
+
+def start_client_drift_alerts(
+    curated: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    min_history: int = drift.DEFAULT_MIN_HISTORY,
+    factor: float = drift.DEFAULT_FACTOR,
+    trigger: dict | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Alerts for clients that send far more requests than in their last 24 hours, as windows close.
+
+    The state needs RocksDB; other queries of the session keep their state store.
+    """
+    spark = curated.sparkSession
+    usual = spark.conf.get(_STATE_STORE)
+    use_rocksdb_state(spark)
+    try:
+        alerts = drift.client_drift_alerts(curated, min_history, factor)
+        return _start(_file_sink(alerts, output_path, checkpoint_path), trigger, query_name)
+    finally:
+        spark.conf.set(_STATE_STORE, usual)
+
+
 def start_raw_curation(
     raw_rows: DataFrame,
     output_path: str,
