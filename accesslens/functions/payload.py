@@ -5,7 +5,7 @@ its JSON type checked explicitly, so that the typing rules do not depend on
 a JSON reader's leniency:
 
 * text fields (timestamp, ip, endpoint, user_agent) take a JSON string's
-  decoded text unchanged, or the text of a JSON number;
+  decoded text unchanged, or the characters of a JSON number;
 * status_code and bytes_sent take only a JSON integer in the 32-bit range;
 * response_time takes any JSON number;
 * a missing key or JSON null gives NULL; any other value gives NULL for
@@ -72,10 +72,21 @@ def _kind(json_type: Column) -> Column:
     )
 
 
+def _number_text(name: str) -> Column:
+    """The characters of a field's JSON number, which parsing does not keep (``1.50``, ``1e20``).
+
+    The number is quoted in the payload, which is then read again. A quote
+    inside a JSON string is escaped, so only keys can match.
+    """
+    quoted = F.regexp_replace(F.col(_TEXT), rf'("{name}"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    return F.try_variant_get(F.try_parse_json(quoted), f"$.{name}", "string")
+
+
 def _converted(field: Column, kind: Column, name: str) -> Column:
     if name in TEXT_FIELDS:
-        accepted = kind.isin(KIND_STRING, KIND_INTEGER, KIND_FRACTION)
-        return F.when(accepted, F.try_variant_get(field, "$", "string"))
+        text = F.try_variant_get(field, "$", "string")
+        changed = (kind == KIND_FRACTION) | ((kind == KIND_INTEGER) & (text == "0"))
+        return F.when(changed, _number_text(name)).when(kind.isin(KIND_STRING, KIND_INTEGER), text)
     if name in INT_FIELDS:
         wide = F.try_variant_get(field, "$", "bigint")
         accepted = (kind == KIND_INTEGER) & wide.between(_INT32_MIN, _INT32_MAX)

@@ -164,3 +164,15 @@ def test_hourly_delays_match_a_plain_count(spark, sf001):
         assert row["late_messages"] == sum(d > 60_000_000 for d in delays)
         ranks = [delays[-(-len(delays) * p // 100) - 1] / 1e6 for p in (50, 99, 100)] if delays else [None] * 3
         assert [row["median_delay"], row["p99_delay"], row["max_delay"]] == ranks
+
+
+def test_text_fields_keep_the_characters_of_numbers(spark):
+    values = {
+        '{"ip": 1.50, "endpoint": 1e20, "user_agent": -0, "timestamp": 0.0}': ("0.0", "1.50", "1e20", "-0"),
+        '{"user_agent": "\\"ip\\": 7.0", "x": {"ip": 2.0}, "ip" :\t3.10}': (None, "3.10", None, '"ip": 7.0'),
+        '{"ip": 1.0, "ip": 12345678901234567890123456789012345678901234567890}': (None, "1" + "2345678901" * 4 + "234567890", None, None),
+        '{"ip": 0, "endpoint": 17}': (None, "0", "17", None),
+    }
+    table = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
+    found = ingest.parse_messages(table, keep_position=False).select("timestamp", "ip", "endpoint", "user_agent").collect()
+    assert [tuple(r) for r in found] == list(values.values())
