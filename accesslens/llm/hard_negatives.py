@@ -1,16 +1,15 @@
 """Hard negatives for contrastive training, found in an STR-packed R-tree.
 
 Vectors are cut into slabs along one coordinate and, within a slab, sorted and
-tiled along others until each leaf holds a few close vectors. The bounding box
-of a node gives an interval for every term of an inner product, and so limits
-on the scores inside it. The most promising node is opened first; nodes are
-passed over when their limits lie outside the wanted scores or strictly below
-the worst score still kept.
+tiled along others until each leaf holds a few close vectors. A leaf's bounding
+box gives an interval for every term of an inner product, and so limits on the
+scores inside it. The most promising boxes are opened first; boxes are passed
+over when their limits lie outside the wanted scores or strictly below the
+worst score still kept.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from accesslens.llm.staging import stage
 
 _LEAF = 64
-_FAN = 8
 
 
 def _tiled(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -44,55 +42,61 @@ def _tiled(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 class RTree:
-    """Bounding boxes over rows in tiled order, from the leaves up to at most ``_FAN`` nodes."""
+    """Bounding boxes over the rows of a tile, ``_LEAF`` neighbours in each."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
         order = _tiled(vectors, labels)
         self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
         starts = np.arange(0, len(ids), _LEAF)
-        low, high = np.minimum.reduceat(self.vectors, starts), np.maximum.reduceat(self.vectors, starts)
-        first, last = np.minimum.reduceat(self.labels, starts), np.maximum.reduceat(self.labels, starts)
-        self.levels = [(low, high, first, last)]
-        while len(low) > _FAN:
-            starts = np.arange(0, len(low), _FAN)
-            low, high = np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)
-            first, last = np.minimum.reduceat(first, starts), np.maximum.reduceat(last, starts)
-            self.levels.append((low, high, first, last))
-
-    def _open(self, level: int, nodes: slice, up: np.ndarray, down: np.ndarray, label: int, same: bool, least: float, most: float) -> Iterator[tuple]:
-        """The nodes that can hold wanted rows, each with the best score it can reach."""
-        low, high, first, last = (part[nodes] for part in self.levels[level])
-        upper, lower = high @ up + low @ down, low @ up + high @ down
-        fits = (first <= label) & (label <= last) if same else (first != label) | (last != label)
-        for i in np.flatnonzero(fits & (upper >= least) & (lower <= most)):
-            yield -min(upper[i], most), level, nodes.start + int(i)
-
-    def best(self, query: np.ndarray, own_id: int, label: int, same: bool, limit: int, least: float = -math.inf, most: float = math.inf) -> list[tuple[float, int]]:
-        """``-score, id`` of the ``limit`` best rows of the same label, or of others, with scores in ``[least, most]``.
-
-        Equal scores are in order of id. The row ``own_id`` itself is left out.
+        self.low, self.high = np.minimum.reduceat(self.vectors, starts), np.maximum.reduceat(self.vectors, starts)
+        self.first, self.last = np.minimum.reduceat(self.labels, starts), np.maximum.reduceat(self.labels, starts)
+
+    def limits(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest inner product that each box allows with each query."""
+        up, down = np.maximum(queries, 0), np.minimum(queries, 0)
+        return up @ self.low.T + down @ self.high.T, up @ self.high.T + down @ self.low.T
+
+
+class _Search:
+    """One query's search of a tree; the scores of opened boxes serve all its score windows."""
+
+    def __init__(self, tree: RTree, query: np.ndarray, own_id: int, label: int, least: np.ndarray, most: np.ndarray):
+        self.tree, self.query, self.own_id, self.label = tree, query, own_id, label
+        self.least, self.most = least, most
+        self.scores = np.full(len(tree.ids), np.nan)
+
+    def _open(self, boxes: np.ndarray) -> np.ndarray:
+        """Rows of some boxes, scored."""
+        rows = (boxes[:, None] * _LEAF + np.arange(_LEAF)).ravel()
+        rows = rows[rows < len(self.scores)]
+        new = rows[np.isnan(self.scores[rows])]
+        self.scores[new] = self.tree.vectors[new] @ self.query
+        return rows
+
+    def best(self, same: bool, limit: int, least: float = -math.inf, most: float = math.inf) -> list[tuple[float, int]]:
+        """``-score, id`` of the ``limit`` best rows of the query's label, or of others, with scores in ``[least, most]``.
+
+        Equal scores are in order of id. The query's own row is left out. The
+        most promising boxes are opened first, twice as many each time.
         """
-        up, down = np.maximum(query, 0), np.minimum(query, 0)
-        search = (label, same, least, most)
-        top = len(self.levels) - 1
-        queue = list(self._open(top, slice(0, len(self.levels[top][0])), up, down, *search))
-        heapq.heapify(queue)
+        tree, label = self.tree, self.label
+        fits = (tree.first <= label) & (label <= tree.last) if same else (tree.first != label) | (tree.last != label)
+        queue = np.flatnonzero(fits & (self.most >= least) & (self.least <= most))
+        reach = np.minimum(self.most[queue], most)
+        order = np.argsort(-reach, kind="stable")
+        queue, reach = queue[order], reach[order]
         found: list[tuple[float, int]] = []
-        while queue:
-            bound, level, node = heapq.heappop(queue)
-            if len(found) == limit and bound > found[-1][0]:
-                break
-            if level:
-                for entry in self._open(level - 1, slice(node * _FAN, (node + 1) * _FAN), up, down, *search):
-                    heapq.heappush(queue, entry)
-                continue
-            rows = slice(node * _LEAF, (node + 1) * _LEAF)
-            scores, ids = self.vectors[rows] @ query, self.ids[rows]
-            wanted = ((self.labels[rows] == label) == same) & (scores >= least) & (scores <= most) & (ids != own_id)
-            if len(found) == limit:
-                wanted &= scores >= -found[-1][0]
-            if wanted.any():
-                found = sorted([*found, *zip((-scores[wanted]).tolist(), ids[wanted].tolist())])[:limit]
+        at, many = 0, 4
+        while at < len(queue) and (len(found) < limit or reach[at] >= -found[-1][0]):
+            rows = self._open(queue[at : at + many])
+            scores = self.scores[rows]
+            floor = max(least, -found[-1][0]) if len(found) == limit else least
+            rows = rows[(scores >= floor) & (scores <= most) & ((tree.labels[rows] == label) == same) & (tree.ids[rows] != self.own_id)]
+            if len(rows) > limit:
+                scores = self.scores[rows]
+                rows = rows[scores >= np.partition(scores, -limit)[-limit]]
+            found = sorted([*found, *zip((-self.scores[rows]).tolist(), tree.ids[rows].tolist())])[:limit]
+            at, many = at + many, 2 * many
         return found
 
 
@@ -183,22 +187,26 @@ def mine(
     tiles = _packs(rows.select("ids", "labels", "vectors", "length"), tile_rows, ["length", F.col("vectors")[0], "ids"])
     asked = _packs(rows.where("anchor").select("ids", "labels", "vectors", "length"), anchor_rows, ["length", "labels", "ids"])
 
+    def searches(tree: RTree, queries: pa.StructScalar) -> Iterator[_Search]:
+        ids, labels, vectors = queries["ids"].values.to_pylist(), queries["labels"].values.to_pylist(), _matrix(queries["vectors"].values)
+        for query in zip(vectors, ids, labels, *tree.limits(vectors)):
+            yield _Search(tree, *query)
+
     def near(tree: RTree, queries: pa.StructScalar) -> Iterator[tuple]:
-        for anchor, label, vector in zip(queries["ids"].values.to_pylist(), queries["labels"].values.to_pylist(), _matrix(queries["vectors"].values)):
-            for score, found in tree.best(vector, anchor, label, True, positives):
-                yield anchor, found, -score
+        for search in searches(tree, queries):
+            for score, found in search.best(True, positives):
+                yield search.own_id, found, -score
 
     found = _searched(tiles, asked, near, "anchor long, id long, score long")
     best = _ranked(found, ("anchor",), positives).groupBy(F.col("anchor").alias("ids")).agg(F.collect_list(F.struct("id", "score")).alias("positives"))
     asked = _packs(rows.join(best, "ids").select("ids", "labels", "vectors", "positives", "length"), anchor_rows, ["length", "labels", "ids"])
 
     def hard(tree: RTree, queries: pa.StructScalar) -> Iterator[tuple]:
-        ids, labels = queries["ids"].values.to_pylist(), queries["labels"].values.to_pylist()
-        for anchor, label, vector, own in zip(ids, labels, _matrix(queries["vectors"].values), queries["positives"].values.to_pylist()):
+        for search, own in zip(searches(tree, queries), queries["positives"].values.to_pylist()):
             for positive in own:
                 least, most = -(-least_percent * positive["score"] // 100), most_percent * positive["score"] // 100
-                for score, found in tree.best(vector, anchor, label, False, negatives, least, most):
-                    yield anchor, positive["id"], positive["score"], found, -score
+                for score, found in search.best(False, negatives, least, most):
+                    yield search.own_id, positive["id"], positive["score"], found, -score
 
     found = _searched(tiles, asked, hard, "anchor long, positive long, positive_score long, id long, score long")
     return _ranked(found, ("anchor", "positive"), negatives).select(

@@ -40,17 +40,16 @@ def test_mined_rows_equal_a_full_comparison(spark, tile, block):
     assert set(got) == mined_by_hand(rows, lambda i: i % 20 == 0)
 
 
-def test_node_limits_hold_for_every_row_inside():
+def test_box_limits_hold_for_every_row_inside():
     rng = np.random.default_rng(5)
     vectors = np.floor(rng.normal(size=(1000, 8)) * 256)
     tree = hard_negatives.RTree(np.arange(1000), rng.integers(0, 3, 1000), vectors)
-    query = vectors[0]
-    up, down = np.maximum(query, 0), np.minimum(query, 0)
-    low, high, *_ = tree.levels[0]
-    scores = tree.vectors @ query
-    for leaf, (upper, lower) in enumerate(zip(high @ up + low @ down, low @ up + high @ down)):
-        inside = scores[leaf * 64 : leaf * 64 + 64]
-        assert lower <= inside.min() and inside.max() <= upper
+    lower, upper = tree.limits(vectors[:5])
+    for query, least, most in zip(vectors, lower, upper):
+        scores = tree.vectors @ query
+        for leaf in range(len(least)):
+            inside = scores[leaf * 64 : leaf * 64 + 64]
+            assert least[leaf] <= inside.min() and inside.max() <= most[leaf]
 
 
 def test_without_anchors_or_rows_nothing_is_mined(spark):
