@@ -35,10 +35,10 @@ DISCOUNTED = 5
 _LOWER = bytes(ord(chr(b).lower()) if b < 128 else b for b in range(256))
 #: Stand-ins for the place before a text's first word and after its last.
 _START, _END = 1, 2
-_CHUNK_BYTES = 16_000_000
+_CHUNK_BYTES = 8_000_000
 _CHUNK_ROWS = 65_536
 _PART_BYTES = 24_000_000
-_MEMORY = 500_000
+_MEMORY = 200_000
 
 
 class _Hashes(dict):
@@ -300,36 +300,41 @@ def score(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: s
 
     total = model.tokens + 0.5 * (model.words + 1)
 
-    def add_up(dealt: pa.Table, table: pa.Table) -> pa.Table:
+    sums = ("n_tokens", "n_known", "base_score", "score")
+
+    def score_pairs(dealt: pa.Table, table: pa.Table) -> pa.Table:
+        """For each chunk, sums over its word pairs in one partition, listed by text."""
         partition = _Partition(shared_model, table.to_pylist())
-        names = ["chunk", "text", "id", "n_tokens", "n_known", "base_score", "score"]
-        kinds = [pa.int64(), pa.int64(), dealt["ids"].type.value_type, pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-        found = [[[]] * len(names)]
+        schema = pa.schema([("chunk", pa.int64()), ("ids", dealt["ids"].type), ("texts", pa.list_(pa.int32())), *((c, pa.list_(pa.float64())) for c in sums)])
+        found = []
         for at in range(dealt.num_rows):
             row = {name: dealt[name][at].as_py() for name in dealt.column_names}
             if row["ids"] is not None:
-                # The end of every text, which begins no pair.
-                n = len(row["ids"])
-                end = math.log10((shared_model.texts + 0.5) / total)
-                found.append([[row["chunk"]] * n, range(n), row["ids"], [1] * n, [int(shared_model.texts > 0)] * n, [end] * n, [0.0] * n])
+                found.append({"chunk": row["chunk"], "ids": row["ids"], **dict.fromkeys(("texts", *sums), [])})
                 continue
             first, second, sharing = _unpack_pairs(row)
             chance, own = partition.score(shared_model, first, second)
             texts, repeats = _widen(row["texts"], 2).astype(np.int64), _widen(row["repeats"], 4).astype(np.int64)
-            add = lambda values: np.bincount(texts, np.repeat(values, sharing) * repeats)
             word = first != _START
+            logs = [np.where(word, np.log10((own + 0.5) / total), 0), np.log10(chance)]
             held = np.unique(texts)
-            counts = [add(word).astype(np.int64)[held], add(word & (own > 0)).astype(np.int64)[held]]
-            logs = [add(np.where(word, np.log10((own + 0.5) / total), 0))[held], add(np.log10(chance))[held]]
-            found.append([[row["chunk"]] * len(held), held, [None] * len(held), *counts, *logs])
-        return pa.concat_tables([pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names) for columns in found])
+            added = {name: np.bincount(texts, np.repeat(v, sharing) * repeats)[held] for name, v in zip(sums, [word, word & (own > 0), *logs])}
+            found.append({"chunk": row["chunk"], "texts": held, **added})
+        return pa.Table.from_pylist(found, schema)
+
+    def add_up(chunk: pa.Table) -> pa.Table:
+        """One row for each text of a chunk, with the ends of texts, which begin no pair, added."""
+        ids = next(row for row in chunk["ids"] if row.is_valid).values
+        texts = chunk["texts"].combine_chunks().flatten().to_numpy()
+        ends = (1, int(shared_model.texts > 0), math.log10((shared_model.texts + 0.5) / total), 0)
+        added = [np.bincount(texts, chunk[name].combine_chunks().flatten().to_numpy(), len(ids)) + end for name, end in zip(sums, ends)]
+        return pa.table([ids, *(pa.array(np.rint(c).astype(np.int64)) for c in added[:2]), *map(pa.array, added[2:])], [id_col, *sums])
 
     shared_model = replace(model, table=None)
-    schema = f"chunk long, text long, id {kind}, n_tokens long, n_known long, base_score double, score double"
     packed = ", ".join(f"{c} binary" for c in fields)
     dealt = rows.mapInArrow(deal, f"part int, split int, chunk long, {packed}, ids array<{kind}>")
     split = F.explode(F.sequence(F.lit(0), F.element_at(F.lit(splits), F.col("part") + 1) - 1)).alias("split")
     table = model.table.select("part", split, *(c.split()[0] for c in _PAIRS.split(", ")))
-    sums = dealt.groupBy("part", "split").cogroup(table.groupBy("part", "split")).applyInArrow(add_up, schema)
-    added = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
-    return sums.groupBy("chunk", "text").agg(F.max("id").alias(id_col), *added).drop("chunk", "text")
+    by_text = ", ".join(f"{c} array<double>" for c in sums)
+    scored = dealt.groupBy("part", "split").cogroup(table.groupBy("part", "split")).applyInArrow(score_pairs, f"chunk long, ids array<{kind}>, texts array<int>, {by_text}")
+    return scored.groupBy("chunk").applyInArrow(add_up, f"`{id_col}` {kind}, n_tokens long, n_known long, base_score double, score double")
