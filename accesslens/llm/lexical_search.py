@@ -31,7 +31,7 @@ SLOTS, HASHES = 4096, 2
 #: Occurrences from which a term has a signature of its own.
 LEVELS = (1, 2, 4, 8, 16)
 _BLOCK_ROWS = 2048
-_BLOCK_BYTES = 8_000_000
+_BLOCK_BYTES = 4_000_000
 _QUERY_TERMS = 8192
 _SLAB_TERMS = 4096
 
