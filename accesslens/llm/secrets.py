@@ -9,6 +9,7 @@ trigram search every text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from re import _constants as sre
@@ -17,6 +18,8 @@ from re import _parser as sre_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.llm.staging import stage
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -43,6 +46,8 @@ DEFAULT_RULES = (
 )
 
 _MOST_ALTERNATIVES = 64
+_MASK_BITS = 63
+_GROUP = 256
 
 
 def _exact(items) -> set[str] | None:
@@ -95,51 +100,81 @@ def trigram_query(pattern: str) -> list[list[frozenset[str]]]:
     return parts
 
 
-def _candidate(bits: Column, query: list[list[frozenset[str]]], place: dict[str, int]) -> Column:
+def _candidate(masks: Column, query: list[list[frozenset[str]]], place: dict[str, int]) -> Column:
     def holds(trigrams: frozenset[str]) -> Column:
-        mask = F.lit(sum(1 << place[t] for t in trigrams)).cast("long")
-        return bits.bitwiseAND(mask) == mask
+        wanted: dict[int, int] = {}
+        for trigram in trigrams:
+            word, bit = divmod(place[trigram], _MASK_BITS)
+            wanted[word] = wanted.get(word, 0) | 1 << bit
+        found = (masks[word].bitwiseAND(F.lit(mask).cast("long")) == F.lit(mask).cast("long") for word, mask in wanted.items())
+        return reduce(Column.__and__, found)
 
     return reduce(Column.__and__, (reduce(Column.__or__, map(holds, part)) for part in query))
 
 
 def _index_candidates(texts: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
-    """``key, rules``: the rules whose trigram query a text's postings satisfy.
+    """``key, rules``: the rules whose trigram query a text's postings satisfy, stored.
 
     ``texts`` has ``key`` and ``text``; equal texts share a key, so copies
     add one posting for each task that reads them.
     """
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     trigrams = sorted({t for query in queries.values() for part in query for option in part for t in option})
-    if len(trigrams) > 63:
-        raise ValueError(f"the rules ask for {len(trigrams)} trigrams; scan them in groups that ask for at most 63")
     place = {t: i for i, t in enumerate(trigrams)}
     lowered = texts.select("key", F.lower("text").alias("low"))
-    found = F.array_compact(F.array(*(F.when(F.contains("low", F.lit(t)), F.lit(1 << i).cast("long")) for t, i in place.items())))
+    found = F.array_compact(F.array(*(F.when(F.contains("low", F.lit(t)), F.lit(i)) for t, i in place.items())))
     postings = lowered.select("key", F.explode(found).alias("trigram"))
-    bits = postings.groupBy("key").agg(F.bit_or("trigram").alias("bits"))
-    kinds = F.array_compact(F.array(*(F.when(_candidate(F.col("bits"), q, place), F.lit(kind)) for kind, q in queries.items() if q)))
-    return bits.select("key", kinds.alias("rules")).where(F.size("rules") > 0)
+    # One bit for each trigram, in as many numbers as the rules need.
+    bit = F.expr(f"shiftleft(1L, trigram % {_MASK_BITS})")
+    words = range(len(trigrams) // _MASK_BITS + 1)
+    masks = [F.coalesce(F.bit_or(F.when(F.floor(F.col("trigram") / _MASK_BITS) == word, bit)), F.lit(0).cast("long")) for word in words]
+    bits = postings.groupBy("key").agg(F.array(*masks).alias("masks"))
+    kinds = F.array_compact(F.array(*(F.when(_candidate(F.col("masks"), q, place), F.lit(kind)) for kind, q in queries.items() if q)))
+    return stage(bits.select("key", kinds.alias("rules")).where(F.size("rules") > 0), "secret-candidates")
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _in_groups(values: Column) -> Column:
+    """An array cut into arrays of ``_GROUP`` values; it must not be empty."""
+
+    def cut(values: Column) -> Column:
+        groups = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / _GROUP).cast("int"))
+        return F.transform(groups, lambda i: F.slice(values, i * _GROUP + 1, F.lit(_GROUP)))
+
+    return _let(values, cut)
+
+
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Running sums or maxima of a non-empty array of whole numbers from 0.
+
+    Growing an array copies it, so it is done within groups and then across
+    them: the work stays in proportion to the array for all practical lengths.
+    """
+    start = F.array(F.lit(0))
+
+    def append(done: Column, value: Column) -> Column:
+        return F.concat(done, F.array(merge(F.element_at(done, -1), value)))
+
+    def across(within: Column) -> Column:
+        before = F.slice(F.aggregate(within, start, lambda done, group: append(done, F.element_at(group, -1))), 1, F.size(within))
+        return F.flatten(F.zip_with(within, before, lambda group, base: F.transform(group, lambda value: merge(base, value))))
+
+    return _let(F.transform(_in_groups(values), lambda group: F.slice(F.aggregate(group, start, append), 2, F.size(group))), across)
 
 
 def _spans(text: Column, matches: Column, rank: int, rule: SecretRule) -> Column:
     """Places of the valid matches, from the lengths of the gaps between them."""
-    gaps = F.split(text, rule.pattern, -1)
-    start = F.struct(
-        F.lit(0).alias("at"), F.array().cast("array<struct<start:int,rank:int,end:int>>").alias("spans")
-    )
-
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["match"])
-        valid = F.length(F.regexp_extract(pair["match"], rule.pattern, rule.group)) >= rule.min_length
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-        spans = F.when(valid, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
-
-    pairs = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
+    gaps = F.slice(F.split(text, rule.pattern, -1), 1, F.size(matches))
+    ends = _running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), Column.__add__)
+    valid = F.transform(matches, lambda match: F.length(F.regexp_extract(match, rule.pattern, rule.group)) >= rule.min_length)
+    placed = F.zip_with(ends, matches, lambda end, match: F.struct((end - F.length(match)).alias("start"), F.lit(rank).alias("rank"), end.alias("end")))
+    kept = F.filter(F.zip_with(placed, valid, lambda span, sound: F.when(sound, span)), lambda span: span.isNotNull())
     none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, start, step, lambda s: s["spans"])).otherwise(none)
+    return F.when(F.size(matches) > 0, kept).otherwise(none)
 
 
 def find_secrets(
@@ -176,17 +211,17 @@ def listed(spans: Column, rules: tuple[SecretRule, ...] = DEFAULT_RULES) -> Colu
 
 def redacted(text: Column, spans: Column, mark: str = "[redacted]") -> Column:
     """``text`` with every span, overlapping ones together, replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        parts = F.when(span["start"] >= state["at"], F.concat(state["parts"], F.array(kept, F.lit(mark))))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"), F.coalesce(parts, state["parts"]).alias("parts")
-        )
-
-    def finish(state: Column) -> Column:
-        rest = F.substring(text, state["at"] + 1, F.length(text))
-        return F.array_join(F.concat(state["parts"], F.array(rest)), "")
-
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+    ends = F.transform(spans, lambda span: span["end"])
+    before = F.slice(F.concat(F.array(F.lit(0)), _running(ends, F.greatest)), 1, F.size(spans))
+    steps = F.zip_with(spans, before, lambda span, at: F.struct(span["start"].alias("start"), at.alias("at"), F.greatest(at, span["end"]).alias("end")))
+    # Finding a place in a text takes longer the further on it is, so each group of spans gets its own section.
+    sections = F.transform(_in_groups(steps), lambda group: F.struct(
+        group.alias("steps"), group[0]["at"].alias("base"), F.substring(text, group[0]["at"] + 1, F.element_at(group, -1)["end"] - group[0]["at"]).alias("text")
+    ))
+
+    def rewrite(section: Column) -> Column:
+        kept = lambda step: F.concat(F.substring(section["text"], step["at"] - section["base"] + 1, step["start"] - step["at"]), F.lit(mark))
+        return F.array_join(F.transform(section["steps"], lambda step: F.when(step["start"] >= step["at"], kept(step)).otherwise("")), "")
+
+    rest = F.substring(text, F.array_max(ends) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(sections, rewrite), ""), rest)).otherwise(text)
