@@ -205,18 +205,30 @@ def test_toxicity_finds_planted_words_in_unseen_texts(spark):
     assert all((r.p.score >= 0.7) == (r.doc_id % 4 == 0) for r in scored)
     odd = spark.createDataFrame([(None,), ("",), ("grumblewort " * 50_000,)], "text string")
     assert [r[0] >= 0.7 for r in odd.select(toxicity.score(F.col("text"), index, spark)["score"]).collect()] == [False, False, True]
-    assert toxicity.train(docs, labels.limit(0)).score("anything") == (0.0, [])
+    assert toxicity.train(docs, labels.limit(0)).score(["anything"]) == [(0.0, [])]
+    named = docs.withColumn("doc_id", F.concat(F.lit("d"), "doc_id")), labels.withColumn("doc_id", F.concat(F.lit("d"), "doc_id"))
+    (score, evidence), = toxicity.train(*named).score(["grumblewort"])
+    assert score >= 0.7 and all(int(e[1:]) % 4 == 0 for e in evidence)
 
 
-def test_blocks_are_pruned_without_changing_the_nearest():
+def test_neighbours_and_cosines_equal_a_comparison_with_every_example():
     rng = np.random.default_rng(8)
-    weights = np.zeros((1000, 30), np.float64)
-    for row in weights:
-        terms = rng.choice(30, 4, replace=False)
-        row[terms] = toxicity.weigh(rng.integers(1, 5, 4), np.ones(4))
-    index = toxicity.ExampleIndex({}, np.ones(30), weights, np.zeros(1000), np.ones(1000), [None] * 1000, 0.1, 10)
-    for _ in range(50):
-        terms = np.sort(rng.choice(30, 3, replace=False))
-        _, cosines = index.nearest(tuple((int(t), 1) for t in terms))
-        want = np.sort(weights[:, terms] @ toxicity.weigh(np.ones(3), np.ones(3)))[::-1][:10]
-        assert np.allclose(cosines, want)
+    words = ["".join(rng.choice(list("abcdefgh"), 7)) for _ in range(4000)]
+    frequency = 1 / np.arange(1, 4001)
+    text = lambda: " ".join(rng.choice(words, rng.integers(1, 200), p=frequency / frequency.sum()))
+    texts = [text() for _ in range(700)]
+    counts = [toxicity.count_terms(t) for t in texts]
+    index = toxicity.ExampleIndex.build([(i, float(words[3] in t), c) for i, (t, c) in enumerate(zip(texts, counts))], 0.1, 10)
+    assert len(index.vocabulary) == len({t for c in counts for t in c}) > index.dense.shape[1]
+
+    def weigh(counts):
+        known = {t: (1 + np.log(n)) * index.weights[index.vocabulary[t]] for t, n in counts.items() if t in index.vocabulary}
+        return known, np.sqrt(sum(w * w for w in known.values()))
+
+    examples = [weigh(counts[i]) for i in index.examples]
+    asked = [text() for _ in range(30)] + texts[:3]
+    rows, cosines = index.nearest([index.vector(t) for t in asked], 10)
+    for own, near, found in zip(map(weigh, map(toxicity.count_terms, asked)), rows, cosines):
+        want = np.array([sum(w * own[0].get(t, 0) for t, w in e.items()) / size / own[1] for e, size in examples])
+        assert np.allclose(found, np.sort(want)[::-1][:10], atol=1e-4)
+        assert np.allclose(want[near], found, atol=1e-4)
