@@ -1,5 +1,7 @@
 """Duplicate groups, shards, URL verdicts and trained models against brute force or held-out rows."""
 
+import itertools
+
 import numpy as np
 import pytest
 import xxhash
@@ -167,9 +169,41 @@ def test_listed_urls_follow_the_longest_rule_and_others_the_mined_ones(spark):
     for url, want in listed.items():
         assert (found[url].host, found[url].path, found[url].rule, found[url].verdict) == want
     assert (found["http://new.net/es/9"].verdict, found["http://new.net/fr/9"].verdict) == ("block", "allow")
+    assert all(r.mined_tokens for u, r in found.items() if r.host and not r.rule)
     assert url_rules.judge_urls(pages.limit(0)).collect() == []
 
 
+def test_mined_url_rules_equal_a_plain_count(spark):
+    rng = np.random.default_rng(9)
+    deep = "/".join("abcdefghijklmnopqrst")
+    urls = [f"http://{rng.choice(list('xyz'))}.{rng.choice(['com', 'net'])}/{rng.choice(['de', 'fr', 'es'])}/{deep}/{i}" for i in range(300)]
+    rows = [(u, "block" if "/de/" in u or ("x." in u and i % 3) else "allow") for i, u in enumerate(urls)]
+    labelled = spark.createDataFrame(rows, "url string, verdict string")
+    labelled = labelled.select(url_rules.url_tokens(url_rules.url_host(F.col("url")), url_rules.url_path(F.col("url"))).alias("tokens"), "verdict").cache()
+    baskets = [(set(r.tokens), r.verdict) for r in labelled.collect()]
+    assert max(len(t) for t, _ in baskets) <= 11
+
+    counted = {}
+    for size in range(1, 11):
+        for tokens in {c for t, _ in baskets for c in itertools.combinations(sorted(t - {"any"}), size)}:
+            seen = [v for t, v in baskets if t.issuperset(tokens)]
+            for verdict in ("allow", "block"):
+                if seen.count(verdict) >= 0.05 * len(baskets) and 2 * seen.count(verdict) >= len(seen):
+                    counted[tokens, verdict] = (seen.count(verdict) / len(seen), seen.count(verdict) / len(baskets))
+    for verdict in ("allow", "block"):
+        share = sum(v == verdict for _, v in baskets) / len(baskets)
+        if share >= 0.5:
+            counted[("any",), verdict] = (share, share)
+    surest = {}
+    for (tokens, _), (confidence, _) in counted.items():
+        surest[tokens] = max(confidence, surest.get(tokens, 0))
+    fewer = lambda t: [("any",)] if len(t) == 1 else [t[:i] + t[i + 1 :] for i in range(len(t))]
+    want = {k: v for k, v in counted.items() if k[0] == ("any",) or all(surest.get(f, 0) < v[0] for f in fewer(k[0]))}
+    found = {(tuple(r.tokens), r.verdict): (r.confidence, r.support) for r in url_rules.mine_rules(labelled, 0.05).collect()}
+    assert found.keys() == want.keys() and len(want) > 3
+    assert all(found[k] == pytest.approx(want[k]) for k in want)
+
+
 def test_language_model_predicts_unseen_texts(spark):
     rng = np.random.default_rng(4)
     sounds = {"aa": ["lo", "mi", "ra", "ti"], "bb": ["sch", "ung", "ei", "krö"], None: ["zz"]}
