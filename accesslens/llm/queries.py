@@ -41,7 +41,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def sentence_piece_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode and decode every document: token count and digests of ids and decoded text."""
+    """Encode and decode every document: token count and digests of ids, decoded text and byte spans."""
     encoded = sentence_pieces.encode(corpus_table(spark, folder, "documents"))
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return encoded.select(
@@ -49,6 +49,7 @@ def sentence_piece_job(spark: SparkSession, folder: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.xxhash64("starts", "ends").alias("spans_xxh64"),
     )
 
 

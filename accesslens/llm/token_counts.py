@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accesslens.llm.staging import stage
 from accesslens.session import scratch_path
 from accesslens.sources.tables import is_directory
 
@@ -45,8 +46,8 @@ def token_counter(tokenizer: str) -> Callable[[list[str]], list[int]]:
     """A function counting tokens as the ``tokenizers`` library does with this JSON.
 
     Plain byte-level BPE runs on the faster ``tiktoken`` with the same
-    vocabulary, which gives the same tokens; everything else, and any text
-    its pattern matcher gives up on, goes to ``tokenizers`` itself.
+    vocabulary, which gives the same tokens; everything else, texts over a
+    million characters and ones that hold a special token go to ``tokenizers``.
     """
     from tokenizers import Tokenizer
 
@@ -124,6 +125,7 @@ def count_tokens(
     counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache_path)
 
     counts = read_cache(spark, cache_path).where(F.col("tokenizer") == version)
-    counts = counts.groupBy("digest").agg(F.first("n_tokens").alias("n_tokens"))
+    # Stored first: a join of two plain shuffles may split a text that very many rows share.
+    counts = stage(counts.groupBy("digest").agg(F.first("n_tokens").alias("n_tokens")), "text-counts")
     rows = docs.select(F.struct(*keep).alias("row"), F.octet_length(text).cast("long").alias("n_bytes"), digest.alias("digest"))
     return rows.join(counts, "digest").select("row.*", "n_bytes", "n_tokens")
