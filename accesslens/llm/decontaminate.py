@@ -7,19 +7,27 @@ suffix position is kept, from which the place of any occurrence follows.
 
 A phrase holds only benchmark words, so runs of those words are all that has
 to be indexed; a word that no benchmark has ends a run.
+
+Tasks turn the benchmark into blocks of phrases and store them. Blocks are
+broadcast up to a fixed number of bytes; a larger benchmark is searched in
+several passes over the texts, each with as many blocks as fit.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from accesslens.llm.sentence_pieces import slices
+from accesslens.llm.staging import stage
 
 _LETTERS = bytes(b for b in range(256) if 48 <= b < 58 or 65 <= b < 91 or 97 <= b < 123 or b > 127)
 #: Lower-cases A-Z and turns every byte that is in no word into a space.
@@ -27,6 +35,7 @@ _FOLD = bytes(ord(chr(b).lower()) if b < 128 and b in _LETTERS else b if b in _L
 _WORD = re.compile(rb"[^ ]+")
 _SHARD_BYTES = 8_000_000
 _KEPT_EVERY = 8
+_PIECE_WINDOWS = 50_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -115,21 +124,22 @@ class FMIndex:
 
 
 class Phrases:
-    """Distinct word windows of a group of benchmark items."""
+    """Distinct word windows of a group of benchmark items, with the items that hold each."""
 
-    def __init__(self, items: list[tuple[object, list[bytes]]], window: int):
+    def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
         self.names = [name for name, _ in items]
         self.vocabulary: dict[bytes, int] = {}
-        windows: dict[tuple[int, ...], set[int]] = {}
+        cut: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for i, (_, words) in enumerate(items):
-            ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
+            ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.int32)
             width = min(window, len(ids))
-            for at in range(len(ids) - width + 1 if width else 0):
-                windows.setdefault(tuple(ids[at : at + width]), set()).add(i)
+            windows = np.lib.stride_tricks.sliding_window_view(ids, width)
+            cut.setdefault(width, []).append((windows, np.full(len(windows), i)))
         self.by_width = {}
-        for width in sorted({len(w) for w in windows}):
-            chosen = [(w, sorted(owners)) for w, owners in windows.items() if len(w) == width]
-            self.by_width[width] = (np.array([w for w, _ in chosen], np.int64), [np.array(o) for _, o in chosen])
+        for width, parts in sorted(cut.items()):
+            phrases, which = np.unique(np.concatenate([w for w, _ in parts]), axis=0, return_inverse=True)
+            held = np.unique(np.stack([which.ravel(), np.concatenate([o for _, o in parts])], 1), axis=0)
+            self.by_width[width] = phrases, np.searchsorted(held[:, 0], np.arange(len(phrases) + 1)), held[:, 1]
 
     def occurrences(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
         """Word positions, width and owning items of each phrase that occurs in ``ids`` (0: other words)."""
@@ -145,58 +155,72 @@ class Phrases:
         offsets = np.cumsum(sizes) - sizes
         places = np.arange(int(sizes.sum())) + np.repeat(starts - offsets, sizes)
         index = FMIndex(np.append(ids, 0)[places])
-        for width, (phrases, owners) in self.by_width.items():
+        for width, (phrases, edges, owners) in self.by_width.items():
             low, high = index.search(phrases)
             for phrase in np.flatnonzero(high > low):
-                yield places[index.locate(np.arange(low[phrase], high[phrase]))], width, owners[phrase]
-
-
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str, window: int, block_bytes: int) -> Iterator[Phrases]:
-    items, size = [], 0
-    for name, text in benchmark.select(id_col, text_col).toLocalIterator():
-        if words := words_of(text):
-            items.append((name, words))
-            size += len(text)
-        if size > block_bytes:
-            yield Phrases(items, window)
-            items, size = [], 0
-    if items:
-        yield Phrases(items, window)
-
+                yield places[index.locate(np.arange(low[phrase], high[phrase]))], width, owners[edges[phrase] : edges[phrase + 1]]
 
-def find_passages(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = 10,
-    text_col: str = "text",
-    keep: tuple[str, ...] = ("doc_id",),
-    item_id_col: str = "item_id",
-    block_bytes: int = 4_000_000,
-    with_clean: bool = False,
-) -> DataFrame:
-    """Return the ``keep`` columns with what each text shares with the benchmark.
 
-    * ``n_words``: words of the text; ``n_hit``: those inside an occurrence
-      of any ``window`` consecutive words of an item (of a whole item, if it
-      has fewer words);
-    * ``starts, ends``: merged byte spans to remove;
-    * ``items``: ids of the items found, as strings in ascending order, each
-      once; an item without an id counts as ``null``;
-    * ``clean``, if asked for: the text without those spans.
+def _phrase_blocks(benchmark: DataFrame, id_col: str, text_col: str, window: int, block_bytes: int) -> DataFrame:
+    """``block, phrases``: the benchmark's pickled ``Phrases``, each of about ``block_bytes`` of text.
 
-    NULL and empty texts and items have no words. The benchmark is the query
-    set: it reaches the tasks in blocks of about ``block_bytes``, each
-    searched in turn, so its size does not bound what can be checked.
+    Long items are cut into pieces that overlap by ``window - 1`` words, which
+    keeps every window; repeated rows count once.
     """
-    context = docs.sparkSession.sparkContext
-    shipped = [context.broadcast(block) for block in _blocks(benchmark, item_id_col, text_col, window, block_bytes)]
 
-    def scan(texts: list[str | None]) -> Iterator[tuple]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(*(column.to_pylist() for column in batch.columns)):
+                words = words_of(text)
+                starts = range(0, max(len(words) - window + 1, min(1, len(words))), _PIECE_WINDOWS)
+                cut = [b" ".join(words[at : at + _PIECE_WINDOWS + window - 1]) for at in starts]
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(cut), pa.string()), pa.array(cut, pa.binary())], ["name", "words"])
+
+    def build(block: pa.Table) -> pa.Table:
+        items = [(name, words.split()) for name, words in zip(block["name"].to_pylist(), block["words"].to_pylist())]
+        return pa.table({"block": block["block"][:1], "phrases": pa.array([pickle.dumps(Phrases(items, window))], pa.binary())})
+
+    named = benchmark.select(F.coalesce(F.col(id_col).cast("string"), F.lit("null")), text_col)
+    items = stage(named.mapInArrow(pieces, "name string, words binary").distinct(), "benchmark-words")
+    total = items.agg(F.sum(F.length("words"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("name", "words"), F.lit(total // block_bytes + 1))
+    return stage(items.withColumn("block", block).groupBy("block").applyInArrow(build, "block long, phrases binary"), "benchmark-phrases")
+
+
+def _passes(blocks: DataFrame, most_bytes: int) -> list[tuple[int, int]]:
+    """First and last block of each pass, so that a pass holds at most ``most_bytes`` or a single block."""
+    found, held = [], 0
+    for block, size in blocks.select("block", F.length("phrases")).orderBy("block").toLocalIterator():
+        if found and held + size <= most_bytes:
+            found[-1] = (found[-1][0], block)
+            held += size
+        else:
+            found.append((block, block))
+            held = size
+    return found
+
+
+def _ship(blocks: DataFrame, first: int, last: int) -> list[Broadcast]:
+    context = blocks.sparkSession.sparkContext
+    chosen = blocks.where(F.col("block").between(first, last)).select("phrases")
+    return [context.broadcast(pickle.loads(row.phrases)) for row in chosen.toLocalIterator()]
+
+
+def _scan(rows: DataFrame, shipped: list[Broadcast], with_clean: bool) -> DataFrame:
+    """Search the last column of ``rows``, a text, and add to what the column before it says was found earlier."""
+
+    def search(earlier: list[dict | None], texts: list[str | None]) -> Iterator[tuple]:
         folded = [(t or "").encode().translate(_FOLD) for t in texts]
         words = [f.split() for f in folded]
         bounds = np.cumsum([0, *(len(w) + 1 for w in words)])
         change = np.zeros(int(bounds[-1]) + 1, np.int64)
         found: list[set[str]] = [set() for _ in texts]
+        for i, known in enumerate(earlier):
+            if known:
+                starts = np.array([m.start() for m in _WORD.finditer(folded[i])])
+                np.add.at(change, bounds[i] + np.searchsorted(starts, known["starts"]), 1)
+                np.add.at(change, bounds[i] + np.searchsorted(starts, known["ends"]), -1)
+                found[i].update(known["items"])
         for block in shipped:
             phrases = block.value
             look = phrases.vocabulary.get
@@ -205,7 +229,7 @@ def find_passages(
                 np.add.at(change, places, 1)
                 np.add.at(change, places + width, -1)
                 for doc in np.unique(np.searchsorted(bounds, places, side="right") - 1):
-                    found[doc].update("null" if phrases.names[o] is None else str(phrases.names[o]) for o in owners)
+                    found[doc].update(phrases.names[o] for o in owners)
         hit = np.cumsum(change) > 0
         for i, text in enumerate(texts):
             own = hit[bounds[i] : bounds[i + 1] - 1]
@@ -221,17 +245,72 @@ def find_passages(
             yield len(own), int(own.sum()), starts, ends, sorted(found[i]), clean
 
     kinds = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.string()), pa.string()]
-    names = ["n_words", "n_hit", "starts", "ends", "items", "clean"]
-    width = len(names) if with_clean else len(names) - 1
+    added = "n_words long, n_hit long, starts array<int>, ends array<int>, items array<string>"
+    added = StructType.fromDDL(added + (", clean string" if with_clean else ""))
+    schema = StructType([*rows.schema.fields[:-2], *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, batch.column(batch.num_columns - 1), _SHARD_BYTES):
-                columns = list(zip(*scan(part.column(part.num_columns - 1).to_pylist())))[:width]
-                arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *arrays], [*keep, *names[:width]])
+                *kept, earlier, texts = part.columns
+                columns = list(zip(*search(earlier.to_pylist(), texts.to_pylist())))[: len(added)]
+                yield pa.RecordBatch.from_arrays([*kept, *(pa.array(c, k) for c, k in zip(columns, kinds))], schema.names)
+
+    return rows.mapInArrow(run, schema)
+
+
+_EARLIER = "struct<starts: array<int>, ends: array<int>, items: array<string>>"
 
+
+def _found_before(texts: DataFrame, blocks: DataFrame, passes: list[tuple[int, int]]) -> DataFrame:
+    """``__digest, __earlier``: what the passes find, once for each distinct text with a hit."""
+    rows = texts.select(F.sha2("__text", 256).alias("__digest"), F.lit(None).cast(_EARLIER).alias("__earlier"), "__text")
+    found = None
+    for first, last in passes:
+        shipped = _ship(blocks, first, last)
+        hits = _scan(rows, shipped, False).where("n_hit > 0").dropDuplicates(["__digest"])
+        hits = stage(hits.select("__digest", "starts", "ends", "items"), "benchmark-hits")
+        for block in shipped:
+            block.unpersist()
+        found = hits if found is None else found.unionByName(hits)
+    lists = [F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends", "items")]
+    merged = found.groupBy("__digest").agg(*lists)
+    return stage(merged.select("__digest", F.struct("starts", "ends", "items").alias("__earlier")), "benchmark-hits")
+
+
+def find_passages(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    text_col: str = "text",
+    keep: tuple[str, ...] = ("doc_id",),
+    item_id_col: str = "item_id",
+    block_bytes: int = 4_000_000,
+    with_clean: bool = False,
+    broadcast_bytes: int = 256_000_000,
+) -> DataFrame:
+    """Return the ``keep`` columns with what each text shares with the benchmark.
+
+    * ``n_words``: words of the text; ``n_hit``: those inside an occurrence
+      of any ``window`` consecutive words of an item (of a whole item, if it
+      has fewer words);
+    * ``starts, ends``: merged byte spans to remove;
+    * ``items``: ids of the items found, as strings in ascending order, each
+      once; an item without an id counts as ``null``;
+    * ``clean``, if asked for: the text without those spans.
+
+    NULL and empty texts and items have no words. The benchmark's phrases
+    are stored in blocks of about ``block_bytes`` of text, and broadcast up
+    to ``broadcast_bytes`` at a time. A larger benchmark takes one more pass
+    over the texts for each such share, and a join by text digest that brings
+    the finds of all passes together.
+    """
+    blocks = _phrase_blocks(benchmark, item_id_col, text_col, window, block_bytes)
+    passes = _passes(blocks, broadcast_bytes)
     rows = docs.select(*keep, docs[text_col].alias("__text"))
-    added = "n_words long, n_hit long, starts array<int>, ends array<int>, items array<string>"
-    added = StructType.fromDDL(added + (", clean string" if with_clean else ""))
-    return rows.mapInArrow(run, StructType([*rows.schema.fields[:-1], *added.fields]))
+    if len(passes) > 1:
+        before = _found_before(rows, blocks, passes[:-1])
+        rows = rows.join(before, F.sha2("__text", 256) == before["__digest"], "left").select(*keep, "__earlier", "__text")
+    else:
+        rows = rows.select(*keep, F.lit(None).cast(_EARLIER).alias("__earlier"), "__text")
+    return _scan(rows, _ship(blocks, *passes[-1]) if passes else [], with_clean)
