@@ -9,8 +9,11 @@ default to fresh folders under the session's checkpoint directory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from accesslens.operators import ingest
+from accesslens.functions import payload
+from accesslens.functions.eventtime import parse_event_time
+from accesslens.operators import ingest, recovery
 from accesslens.schemas import CURATED_LOG_SCHEMA, LOG_FIELDS
 from accesslens.session import scratch_path, configure_session
 from accesslens.sources import topic
@@ -124,3 +127,32 @@ def ingest_delay_report_job(spark: SparkSession, tables_dir: str, late_after_sec
     """How late requests reach the topic, hour by hour, to choose the streams' watermark."""
     configure_session(spark)
     return ingest.ingest_delays(read_log_messages(spark, tables_dir), late_after_seconds)
+
+
+def recover_dropped_messages_job(spark: SparkSession, tables_dir: str, curated_dir: str | None = None) -> DataFrame:
+    """Add requests that curation dropped, but whose payload tells their time, to the curated table.
+
+    ``curated_dir`` is a table written by ``curate_log_messages_job`` from
+    the same topic; without one, it is written here first. A rerun adds no
+    row twice. Returns every recovered row with its message's position.
+    """
+    configure_session(spark)
+    checked_dir, recovered_dir = scratch_path(spark, "checked-messages"), scratch_path(spark, "recovered-messages")
+    parsed = payload.with_log_fields(read_log_messages(spark, tables_dir).select("partition", "offset", "value"), reason=True)
+    whole = F.coalesce(F.col("malformed_reason") != payload.REASON_NOT_OBJECT, F.lit(True))
+    raw = parsed.select("partition", "offset", *payload.log_field_columns(), "payload_text", whole.alias("is_object"))
+    # Stored once, so that curated and dropped messages are parsed together.
+    timed = raw.withColumn("timed", parse_event_time(F.col("timestamp")).isNotNull())
+    timed = timed.withColumn("payload_text", F.when(~F.col("timed"), F.col("payload_text")))
+    timed.write.partitionBy("timed").parquet(checked_dir)
+    checked = spark.read.schema(timed.schema).parquet(checked_dir)
+
+    curated = ingest.curate_raw_logs(checked.where("timed"))
+    recovery.recover_messages(checked.where("not timed and payload_text != ''")).write.parquet(recovered_dir)
+    recovered = spark.read.parquet(recovered_dir)
+    if curated_dir is None:
+        curated_dir = scratch_path(spark, "curated-logs")
+        write_curated(curated, curated_dir)
+    missing = recovery.rows_to_add(recovered, curated, read_curated(spark, curated_dir))
+    write_curated(missing, curated_dir, mode="append")
+    return recovered
