@@ -23,7 +23,7 @@ from accesslens.functions.eventtime import parse_event_time, utc_date
 from accesslens.schemas import LOG_FIELDS
 
 
-def _observed(df: DataFrame, step: str, *metrics) -> DataFrame:
+def observed(df: DataFrame, step: str, *metrics) -> DataFrame:
     """Record row counts of a step as named observed metrics.
 
     The metrics appear in the query's progress (streaming) or through a
@@ -65,7 +65,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
         corrupt.alias("corrupt_record"),
         F.col("malformed_reason").alias("reason"),
     )
-    return _observed(flagged, "payload_checks", F.count("reason").alias("malformed"))
+    return observed(flagged, "payload_checks", F.count("reason").alias("malformed"))
 
 
 def quarantined(checked: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def curate_raw_logs(raw: DataFrame) -> DataFrame:
     """
     ts = parse_event_time(F.col("timestamp"))
     typed = raw.select(ts.alias("timestamp"), *[F.col(c) for c in LOG_FIELDS[1:]])
-    checked = _observed(typed, "event_time_checks", F.count("timestamp").alias("with_time"))
+    checked = observed(typed, "event_time_checks", F.count("timestamp").alias("with_time"))
     kept = checked.where(F.col("timestamp").isNotNull())
     return kept.withColumn("event_date", utc_date(F.col("timestamp")))
 

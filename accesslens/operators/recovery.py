@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import payload
 from accesslens.functions.eventtime import parse_event_time, utc_date
+from accesslens.operators.ingest import observed
 from accesslens.schemas import CURATED_LOG_SCHEMA, LOG_FIELDS
 
 # A server's log line: client, identity, user, time, request, status and bytes sent.
@@ -102,7 +103,8 @@ def recover_messages(dropped: DataFrame) -> DataFrame:
     inner = F.regexp_extract(text, r"(?s)^[ \t\n\r]*\[(.*)\][ \t\n\r]*$", 1)
     json = F.when(F.col("form") == "epoch", text).when(F.col("form") == "array", inner).when(F.col("form") == "cut", F.col("finished"))
     known = dropped.withColumn("finished", cut(F.when(broken, text))).withColumn("form", form).where("form is not null")
-    read = payload.with_log_fields(known.withColumn("json", json.cast("binary")), value="json")
+    texts = known.select("partition", "offset", "form", "payload_text", json.cast("binary").alias("json"))
+    read = observed(payload.with_log_fields(observed(texts, "recoverable"), value="json"), "recoverable_fields")
 
     part = {name: _unless_dash(F.regexp_extract(text, SERVER_LINE, i)) for i, name in enumerate(("ip", "time", "endpoint", "status_code", "bytes_sent"), 1)}
     stamp = F.col("field_timestamp")
@@ -114,7 +116,8 @@ def recover_messages(dropped: DataFrame) -> DataFrame:
         F.when(line, part[name].try_cast(types[name]) if name in part else None).otherwise(F.col(f"field_{name}")).alias(name)
         for name in LOG_FIELDS[1:]
     ]
-    found = read.select("partition", "offset", "form", when.alias("timestamp"), *fields).where("timestamp is not null")
+    found = observed(read.select("partition", "offset", "form", when.alias("timestamp"), *fields), "recovered_times")
+    found = found.where("timestamp is not null")
     return found.withColumn("event_date", utc_date(F.col("timestamp")))
 
 

@@ -142,7 +142,7 @@ def recover_dropped_messages_job(spark: SparkSession, tables_dir: str, curated_d
     whole = F.coalesce(F.col("malformed_reason") != payload.REASON_NOT_OBJECT, F.lit(True))
     raw = parsed.select("partition", "offset", *payload.log_field_columns(), "payload_text", whole.alias("is_object"))
     # Stored once, so that curated and dropped messages are parsed together.
-    timed = raw.withColumn("timed", parse_event_time(F.col("timestamp")).isNotNull())
+    timed = ingest.observed(raw, "payload_checks").withColumn("timed", parse_event_time(F.col("timestamp")).isNotNull())
     timed = timed.withColumn("payload_text", F.when(~F.col("timed"), F.col("payload_text")))
     timed.write.partitionBy("timed").parquet(checked_dir)
     checked = spark.read.schema(timed.schema).parquet(checked_dir)
