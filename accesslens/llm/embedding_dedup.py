@@ -1,13 +1,15 @@
 """Near-duplicate embeddings through a pruned neighbour graph.
 
 Vectors of one label are spread over overlapping shards by their nearest
-centres. Each shard links a vector to few neighbours that lie in different
+centres. A shard compares each vector with those around the same pivots, not
+with all, and links it to few neighbours that lie in different
 directions (robust pruning); the lists of all shards are united. Searching
 the graph greedily from the shard's medoid, and from the vector's own node,
 then widening over everything in range, finds its links, which are verified
-by their exact cosine. A sample of vectors is compared with all others. If too
-few of their links are found, shards are compared pair by pair and overlap
-more, and in the end all vectors of a label are compared.
+by their exact cosine. A sample of vectors is compared with all others. Labels
+where too few of their links are found are searched again: their shards are
+compared pair by pair and overlap more, and in the end all vectors of such a
+label are compared.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from accesslens.llm.staging import stage
 
 _BLOCK = 256
 _MOST_SHARDS = 16
+_LINKS = "label long, node long, links long, partners long, other long"
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -72,10 +75,25 @@ def _robust_prune(vectors: np.ndarray, degree: int, least: float, alpha: float =
     return chosen
 
 
+def _neighbours(vectors: np.ndarray, degree: int, least: float, pivot_rows: int = 64, homes: int = 3) -> np.ndarray:
+    """Pruned neighbours of each vector among those that share one of its ``homes`` nearest pivots, -1 for none."""
+    pivots = vectors[::pivot_rows]
+    if len(pivots) <= 2 * homes:
+        return _robust_prune(vectors, degree, least)
+    nearest = np.argpartition(-(vectors @ pivots.T), homes - 1, axis=1)[:, :homes]
+    lists = np.full((len(vectors), homes, degree // 2 + degree // 4), -1)
+    for pivot in range(len(pivots)):
+        rows, home = np.nonzero(nearest == pivot)
+        found = _robust_prune(vectors[rows], degree // 2, least, pool=32)
+        if len(rows):
+            lists[rows, home] = np.where(found >= 0, rows[found], -1)
+    return lists.reshape(len(vectors), -1)
+
+
 def _build(table: pa.Table, degree: int, least: float) -> pa.Table:
     nodes = table.column("node").to_numpy()
-    neighbours = _robust_prune(_matrix(table.column("embedding")), degree, least)
-    lists = [nodes[row[row >= 0]] for row in neighbours]
+    neighbours = _neighbours(_matrix(table.column("embedding")), degree, least)
+    lists = [np.unique(nodes[row[row >= 0]]) for row in neighbours]
     return pa.table({"node": nodes, "neighbours": pa.array(lists, pa.list_(pa.int64()))})
 
 
@@ -165,7 +183,8 @@ def _search(table: pa.Table, least: float) -> pa.Table:
         joined = np.unique(group[np.append(found, place)])
         if len(joined) > 1:
             group[np.isin(group, joined)] = joined[0]
-    return pa.table({"node": nodes, "links": linked, "partners": partners, "other": nodes[group]})
+    label = table.column("label").cast(pa.int64())
+    return pa.table({"label": label, "node": nodes, "links": linked, "partners": partners, "other": nodes[group]})
 
 
 def _centres(vectors: DataFrame, shard_rows: int) -> dict[int, np.ndarray]:
@@ -197,7 +216,7 @@ def _assign(vectors: DataFrame, centres: dict[int, np.ndarray], overlap: int) ->
                     shards[row] = own
             yield batch.append_column("shards", pa.array(shards, pa.list_(pa.int64())))
 
-    schema = "node long, label int, embedding array<double>, copies long, shards array<long>"
+    schema = "node long, label long, embedding array<double>, copies long, shards array<long>"
     return vectors.mapInArrow(run, schema)
 
 
@@ -218,26 +237,38 @@ def _linked(placed: DataFrame, least: float, degree: int | None) -> DataFrame:
         lists = built.applyInArrow(lambda shard: _build(shard, degree, least), "node long, neighbours array<long>")
         graph = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
         members = members.join(graph, "node")
-    found = members.groupBy("label", "shard").applyInArrow(lambda shard: _search(shard, least), "node long, links long, partners long, other long")
+    found = members.groupBy("label", "shard").applyInArrow(lambda shard: _search(shard, least), _LINKS)
     return stage(found, "embedding-links")
 
 
 def _true_links(vectors: DataFrame, least: float, share: float) -> DataFrame:
-    """``node, expected``: how many distinct vectors each of a share of them links to, by comparing with all."""
+    """``node, label, expected``: how many distinct vectors each of a share of them links to, by comparing with all."""
     picked = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(1_000_000)) < F.lit(share * 1_000_000)
     sample = vectors.where(picked).select("node", "label", "embedding").toArrow()
+    labels = sample["label"].to_numpy()
+    queries = {}
+    for label in np.unique(labels):
+        own = sample.take(np.flatnonzero(labels == label))
+        queries[label] = own["node"].to_numpy(), _matrix(own["embedding"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others, owners, ids = _matrix(batch.column("embedding")), np.array(batch.column("label")), np.array(batch.column("node"))
-            for at in range(0, len(sample), _BLOCK):
-                part = sample.slice(at, _BLOCK)
-                nodes, labels = part["node"].to_numpy(), part["label"].to_numpy()
-                hit = _matrix(part["embedding"]) @ others.T >= least
-                hit &= (labels[:, None] == owners[None, :]) & (nodes[:, None] != ids[None, :])
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(hit.sum(axis=1))], ["node", "expected"])
-
-    return vectors.mapInArrow(run, "node long, expected long").groupBy("node").agg(F.sum("expected").alias("expected"))
+            owners, ids = np.array(batch.column("label")), np.array(batch.column("node"))
+            for label in np.unique(owners):
+                if label not in queries:
+                    continue
+                here = np.flatnonzero(owners == label)
+                others = _matrix(batch.column("embedding").take(pa.array(here)))
+                nodes, points = queries[label]
+                for at in range(0, len(nodes), _BLOCK):
+                    own = nodes[at : at + _BLOCK]
+                    hit = (points[at : at + _BLOCK] @ others.T >= least) & (own[:, None] != ids[here][None, :])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(own), pa.array(np.full(len(own), label)), pa.array(hit.sum(axis=1))], ["node", "label", "expected"]
+                    )
+
+    found = vectors.mapInArrow(run, "node long, label long, expected long")
+    return found.groupBy("node", "label").agg(F.sum("expected").alias("expected"))
 
 
 def _audit(vectors: DataFrame, least: float, queries: int, enough: int) -> tuple[DataFrame, bool]:
@@ -255,12 +286,18 @@ def _audit(vectors: DataFrame, least: float, queries: int, enough: int) -> tuple
         queries = min(4 * queries, most)
 
 
-def _recall(counts: DataFrame, true: DataFrame) -> float:
-    """Share of true links found, over all or as the mean of the vectors, whichever is less."""
+def _labels_short(counts: DataFrame, true: DataFrame, min_recall: float) -> list[int]:
+    """Labels to search again: none if enough true links are found over all, else those with too few.
+
+    Recall is the share of links found, over all or as the mean of the
+    vectors, whichever is less.
+    """
     both = true.where("expected > 0").join(counts, "node")
-    shares = both.agg(F.least(F.sum("partners") / F.sum("expected"), F.avg(F.col("partners") / F.col("expected"))))
-    found = shares.first()[0]
-    return 1.0 if found is None else found
+    recall = F.least(F.sum("partners") / F.sum("expected"), F.avg(F.col("partners") / F.col("expected")))
+    over_all = both.agg(recall).first()[0]
+    if over_all is None or over_all >= min_recall:
+        return []
+    return [row.label for row in both.groupBy("label").agg(recall.alias("recall")).where(F.col("recall") < min_recall).collect()]
 
 
 def near_duplicates(
@@ -286,15 +323,18 @@ def near_duplicates(
     are never reported; of the true ones, at least ``min_recall`` of those of
     the audited vectors are, each link between distinct vectors counted once.
     Where links are so rare that the audit meets fewer than ``audit_links``,
-    every vector is compared with all others in its 16 nearest shards.
+    every vector is compared with all others in its 16 nearest shards, and the
+    links that the audit did meet are still held against the result.
     Shards hold about ``shard_rows`` distinct vectors, or the square root of
     their number if that is more.
-    Vectors of one label must be equally long.
+    Vectors of different lengths do not link.
     """
     values = F.transform(F.col(vector_col), lambda x: x.cast("double"))
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists(values, lambda x: x != 0) & F.col(label_col).isNotNull(), F.lit(False))
-    rows = vectors.select(F.col(id_col).alias("id"), F.when(usable, F.col(label_col).cast("int")).alias("label"), F.when(usable, values).alias("embedding"))
+    # The label and the vector's length in one number.
+    group = F.col(label_col).cast("int").cast("long") * F.lit(1 << 32) + F.size(values)
+    rows = vectors.select(F.col(id_col).alias("id"), F.when(usable, group).alias("label"), F.when(usable, values).alias("embedding"))
     distinct = rows.where("label is not null and id is not null").groupBy("label", "embedding")
     distinct = stage(distinct.agg(F.min("id").alias("node"), F.count("*").alias("copies")), "embeddings").select("node", "label", "embedding", "copies")
 
@@ -305,13 +345,16 @@ def near_duplicates(
     if not judged:
         overlap, degree = max(overlap, _MOST_SHARDS), None
     placed = _assign(distinct, centres, overlap)
+    linked = _linked(placed, least, degree)
     while True:
-        linked = _linked(placed, least, degree)
         counts = linked.groupBy("node").agg(F.sum("links").alias("links"), F.sum("partners").alias("partners"))
-        if not judged or overlap > _MOST_SHARDS or _recall(counts, true) >= min_recall:
+        short = _labels_short(counts, true, min_recall) if overlap <= _MOST_SHARDS else []
+        if not short:
             break
         overlap, degree = 2 * overlap, None
-        placed = _assign(distinct, centres, overlap) if overlap <= _MOST_SHARDS else _assign_pairs(distinct, shard_rows)
+        again = distinct.where(F.col("label").isin(short))
+        placed = _assign(again, centres, overlap) if overlap <= _MOST_SHARDS else _assign_pairs(again, shard_rows)
+        linked = linked.where(~F.col("label").isin(short)).unionByName(_linked(placed, least, degree))
 
     groups = connected_components(linked, "node", "other")
     known = distinct.join(counts, "node").join(groups.withColumnRenamed("component", "root"), "node", "left")

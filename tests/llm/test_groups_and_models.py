@@ -122,6 +122,21 @@ def test_rare_embedding_links_are_found_though_few_are_audited(spark):
     assert 0.97 * len(links) <= sum(r.n_links for r in found) <= len(links)
 
 
+def test_only_labels_with_missed_links_are_searched_again(spark):
+    true = spark.createDataFrame([(1, 5, 4), (2, 5, 2), (3, 6, 3), (4, 7, 0)], "node long, label long, expected long")
+    counts = lambda *found: spark.createDataFrame(list(zip((1, 2, 3, 4), found)), "node long, partners long")
+    assert embedding_dedup._labels_short(counts(4, 2, 3, 0), true, 0.97) == []
+    assert embedding_dedup._labels_short(counts(4, 2, 1, 0), true, 0.97) == [6]
+
+
+def test_embeddings_of_different_lengths_do_not_link(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (3, [1.0, 0.0, 0.0], 0), (4, [1.0, 0.0, 0.01], 0), (5, [1.0], -1), (6, [2.0], -1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component) for r in embedding_dedup.near_duplicates(table).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (1, 5), 6: (1, 5)}
+    assert embedding_dedup.near_duplicates(table.limit(0)).collect() == []
+
+
 def test_every_pair_of_a_label_meets_where_shards_are_pairs_of_blocks(spark):
     rng = np.random.default_rng(6)
     vectors = (rng.normal(size=(40, 8)).repeat(5, axis=0) + rng.normal(scale=0.1, size=(200, 8))).tolist()
