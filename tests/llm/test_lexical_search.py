@@ -7,6 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from accesslens.llm import lexical_search
 
 
@@ -63,3 +65,13 @@ def test_without_documents_or_queries_nothing_is_ranked(spark):
     assert {tuple(r)[:3] for r in lexical_search.rank_documents(docs, asked).collect()} == {(1, 1, None), (1, 2, "a")}
     for some_docs, some_queries in [(docs.limit(0), asked), (docs, asked.limit(0))]:
         assert lexical_search.rank_documents(some_docs, some_queries).collect() == []
+
+
+def test_no_task_decodes_many_blocks_of_the_index_at_once(spark, monkeypatch):
+    """Blocks take megabytes each, and a file's rows are decoded together."""
+    monkeypatch.setattr(lexical_search, "_BLOCK_ROWS", 1)
+    docs = spark.createDataFrame([(i, f"w{i}") for i in range(20)], "doc_id long, text string").coalesce(1)
+    index = lexical_search.build_index(docs)
+    held = index.groupBy(F.input_file_name()).agg(F.count("*").alias("blocks")).collect()
+    assert sum(r.blocks for r in held) == 20 and max(r.blocks for r in held) <= 8
+    assert sum(map(len, index.first()["signatures"])) < 10_000
