@@ -10,15 +10,19 @@ a run of whole stretches, of which a client has few.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.ml.fpm import PrefixSpan
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accesslens.session import scratch_path
+
 DEFAULT_GAP_MINUTES = 30
 DEFAULT_MIN_SUPPORT = 0.005
-_ANY_LENGTH = 2**31 - 1
 
 
 def _stretch(gap_minutes: int) -> Column:
@@ -77,6 +81,51 @@ def client_sessions(logs: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) ->
     )
 
 
+def _tree(paths: list[tuple[str, ...]]) -> dict | int:
+    """Paths of one length as nested dictionaries by page, with each path's number at its end."""
+    if paths == [()]:
+        return 0
+    root: dict = {}
+    for number, path in enumerate(paths):
+        node = root
+        for page in path[:-1]:
+            node = node.setdefault(page, {})
+        node[path[-1]] = number
+    return root
+
+
+def _longer_paths(sequences: DataFrame, paths: list[tuple[str, ...]]) -> DataFrame:
+    """``path, page, visits``: how many visits follow a numbered path and then a further page."""
+    tree = sequences.sparkSession.sparkContext.broadcast(_tree(paths))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
+        for batch in batches:
+            for row in batch.to_pylist():
+                places = defaultdict(list)
+                for at, pages in enumerate(row["sequence"]):
+                    for page in pages:
+                        places[page].append(at)
+                # Each path is followed at the earliest instants, which leaves the most for further pages.
+                open_nodes = [(tree.value, -1)]
+                while open_nodes:
+                    node, last = open_nodes.pop()
+                    if isinstance(node, int):
+                        for page, own in places.items():
+                            if own[-1] > last:
+                                found[node, page] += row["visits"]
+                        continue
+                    for page in node.keys() & places.keys():
+                        own = places[page]
+                        if own[-1] > last:
+                            open_nodes.append((node[page], own[bisect_right(own, last)]))
+        columns = [[n for n, _ in found], [page for _, page in found], list(found.values())]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.string(), pa.int64()))], ["path", "page", "visits"])
+
+    counted = sequences.mapInArrow(run, "path long, page string, visits long")
+    return counted.groupBy("path", "page").agg(F.sum("visits").alias("visits"))
+
+
 def common_page_paths(
     logs: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT, gap_minutes: int = DEFAULT_GAP_MINUTES
 ) -> DataFrame:
@@ -89,7 +138,9 @@ def common_page_paths(
     without an endpoint are on no path, but their visits count.
 
     Pages that too few visits saw cannot be on a listed path and are left out
-    before visits are put in order. What remains of one visit is one record.
+    before visits are put in order. What remains of one visit is one record,
+    and visits with equal records are counted together. Paths grow by a page at
+    a time; those listed pass the driver.
     """
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be above 0 and at most 1")
@@ -104,11 +155,16 @@ def common_page_paths(
     kept = seen.join(pages.where(F.col("count") >= needed).select("endpoint"), "endpoint", "left_semi")
     instants = kept.groupBy("ip", "session_start", "timestamp").agg(F.sort_array(F.collect_set("endpoint")).alias("pages"))
     in_order = F.sort_array(F.collect_list(F.struct("timestamp", "pages")))
-    sequences = instants.groupBy("ip", "session_start").agg(in_order["pages"].alias("sequence")).select("sequence")
-    followed = sequences.count()
-    if not followed:
-        return sequences.select(F.flatten("sequence").alias("path"), F.lit(0).cast("long").alias("visits"), F.lit(0.0).alias("support")).limit(0)
-    # Half a visit less keeps the rounding of the share from asking for one too many.
-    miner = PrefixSpan(minSupport=(needed - 0.5) / followed, maxPatternLength=_ANY_LENGTH)
-    found = miner.findFrequentSequentialPatterns(sequences).where(F.forall("sequence", lambda pages: F.size(pages) == 1))
-    return found.select(F.flatten("sequence").alias("path"), F.col("freq").alias("visits"), (F.col("freq") / visits).alias("support"))
+    sequences = instants.groupBy("ip", "session_start").agg(in_order["pages"].alias("sequence"))
+    spark, stored = logs.sparkSession, scratch_path(logs.sparkSession, "visit-sequences")
+    sequences.groupBy("sequence").agg(F.count(F.lit(1)).alias("visits")).write.parquet(stored)
+    sequences = spark.read.parquet(stored)
+
+    listed: list[tuple] = []
+    paths: list[tuple[str, ...]] = [()]
+    while paths:
+        longer = _longer_paths(sequences, paths).where(F.col("visits") >= needed).collect()
+        found = [((*paths[row["path"]], row["page"]), row["visits"]) for row in longer]
+        listed += [(list(path), followed, followed / visits) for path, followed in found]
+        paths = [path for path, _ in found]
+    return spark.createDataFrame(listed, "path array<string>, visits long, support double")

@@ -66,6 +66,14 @@ def test_page_paths_equal_a_plain_count(spark):
         visits.common_page_paths(curated_logs(spark, rows), min_support=0)
 
 
+def test_equal_visits_are_searched_for_paths_once(spark, monkeypatch, scratch):
+    monkeypatch.setattr(visits, "scratch_path", lambda _, name: f"{scratch}/{name}")
+    rows = [(f"2026-03-02 10:0{t}:00", f"c{client}", page, 200, 0.1) for client in range(50) for t, page in enumerate(["/a", "/b"][client % 2 :])]
+    found = {tuple(r.path): r.visits for r in visits.common_page_paths(curated_logs(spark, rows)).collect()}
+    assert found == {("/a",): 25, ("/b",): 50, ("/a", "/b"): 25}
+    assert sorted(r.visits for r in spark.read.parquet(f"{scratch}/visit-sequences").collect()) == [25, 25]
+
+
 def test_incidents_join_neighbouring_windows_and_see_each_other(spark):
     def burst(minute, endpoint, failed, fine, client="c"):
         statuses = [500] * failed + [200] * fine
