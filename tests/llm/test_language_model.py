@@ -87,3 +87,17 @@ def test_models_of_nothing_and_tables_without_rows(spark):
     empty = language_model.train(docs.limit(0))
     assert {(r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 9), round(r.score, 9)) for r in language_model.score(docs, empty).collect()} == {(None, 3, 0, 0.0, 0.0), (1, 1, 0, 0.0, 0.0)}
     assert language_model.score(docs.limit(0), language_model.train(docs)).collect() == []
+
+
+@pytest.mark.parametrize("single_words", [0, 9])
+@pytest.mark.parametrize("part_bytes", [24_000_000, 700])
+def test_rare_words_keep_probabilities_of_their_own(spark, monkeypatch, part_bytes, single_words):
+    monkeypatch.setattr(language_model, "_PART_BYTES", part_bytes)
+    rng = np.random.default_rng(5)
+    learned, asked = prose(rng, 120), [*prose(rng, 30), None, "w7 never w2", "w41 w3 w41 w3"]
+    table = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    model, want = language_model.train(table(learned), single_words=single_words), ByHand(learned)
+    found = {r.doc_id: r.score for r in language_model.score(table(asked), model).collect()}
+    for i, text in enumerate(asked):
+        words = tokens_by_hand(text)
+        assert found[i] == pytest.approx(sum(math.log10(want.chance(v, w)) for v, w in zip(["<start>", *words], words)))
